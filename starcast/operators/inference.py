@@ -68,7 +68,7 @@ def answer_batches(pdfs: Iterator[pd.DataFrame], loader: ModelLoader, key, input
                         outputs[i] = _call(predict, [texts[i]], row_ctx)[0]
                     except Exception as exc:
                         outputs[i] = None
-                        errors[i] = f"{type(exc).__name__}: {exc}"
+                        errors[i] = str(exc) or type(exc).__name__
         out = pdf.copy()
         out["raw_output"] = [None if o is None else str(o) for o in outputs]
         out["error"] = errors
