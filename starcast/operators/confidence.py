@@ -14,17 +14,15 @@ def _bad_probabilities(p: Column) -> Column:
     return p.isNull() | (F.size(p) == 0) | F.exists(p, lambda x: x.isNull() | F.isnan(x))
 
 
-def prediction_confidence(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """Predicted class and confidence of each distinct scoring.
+def with_prediction(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ml_prediction and confidence to (already distinct) score rows.
 
     ml_prediction = first_class of the run + position of the largest
     probability (first on ties); confidence = that probability.  Null, empty
-    or NaN-holding probabilities give nulls.  Exact repeats (same score_id)
-    count once.  The run table is tiny and joins by broadcast when its size
-    estimate is under Spark's threshold.
+    or NaN-holding probabilities give nulls.  The run table is tiny and joins
+    by broadcast when its size estimate is under Spark's threshold.
     """
-    distinct = scores.dropDuplicates(["score_id"])
-    joined = distinct.join(runs.select("run_id", "first_class"), "run_id", "left")
+    joined = scores.join(runs.select("run_id", "first_class"), "run_id", "left")
     p = F.col("probability")
     top = F.array_max(p)
     bad = _bad_probabilities(p)
@@ -36,6 +34,11 @@ def prediction_confidence(scores: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def prediction_confidence(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Predicted class and confidence of each distinct scoring (repeats count once)."""
+    return with_prediction(scores.dropDuplicates(["score_id"]), runs)
+
+
 def route_column(confidence: str = "confidence", threshold: float = THRESHOLD) -> Column:
     """'high' when confidence >= threshold; null or NaN confidence is 'low'."""
     c = F.col(confidence)

@@ -74,7 +74,8 @@ def _parse_bodies(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for name, snake in zip(lowered, SNAKE_NAMES):
                     j = position.get(name)
                     out[f"raw_{snake}"].append(rec[j] if j is not None and j < len(rec) else None)
-        yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
+        if out["upload_id"]:
+            yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
 
 
 def parse_upload_records(uploads: DataFrame, id_col: str = "upload_id", body_col: str = "body") -> DataFrame:
