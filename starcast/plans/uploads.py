@@ -51,23 +51,30 @@ def upload_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_uploads.file_report(uploads(spark, tables_dir), done.valid, done.quarantine)
 
 
-def merge_upload_records(current: DataFrame, valid: DataFrame, upload_times: DataFrame) -> DataFrame:
-    """Upsert valid upload records into current reviews; the newer delivery wins.
-
-    An upload record is a delivery stamped with its file's upload time.  On
-    equal times the feed row wins, then the larger upload_id, then the larger
-    record_no.
+def merge_upload_records(table: DataFrame, valid: DataFrame, upload_times: DataFrame) -> DataFrame:
+    """Upsert valid upload records into the review table; the newer delivery wins.
+
+    ``table`` is either current reviews (feed rows) or an earlier result of
+    this merge (with ``origin`` and ``upload_id``).  An upload record is a
+    delivery stamped with its file's upload time.  On equal times a feed row
+    wins, then the larger upload_id, then the larger record_no; a stored
+    upload row already is the winner of its upload, so merging the same
+    uploads again changes nothing.
     """
-    feed_rows = current.select(*FEED_COLUMNS, F.lit("feed").alias("origin"),
-                               F.lit(None).cast("bigint").alias("upload_id"),
-                               F.lit(1).alias("__feed_first"), F.lit(None).cast("int").alias("__record_no"))
+    if "origin" in table.columns:
+        origin, upload_id = F.col("origin"), F.col("upload_id").cast("bigint")
+    else:
+        origin, upload_id = F.lit("feed"), F.lit(None).cast("bigint")
+    stored = table.select(*FEED_COLUMNS, origin.alias("origin"), upload_id.alias("upload_id")) \
+        .withColumn("__feed_first", F.when(F.col("origin") == "feed", 1).otherwise(0)) \
+        .withColumn("__record_no", F.when(F.col("origin") == "upload", F.lit(2**31 - 1)).cast("int"))
     up = valid.join(upload_times, "upload_id").select(
         "review_id", "product_id", "user_id", "profile_name", "helpfulness_numerator",
         "helpfulness_denominator", "score", "time", "summary", "text",
         F.lit(None).cast("string").alias("variant"), F.col("uploaded_at").alias("loaded_at"),
         F.lit("upload").alias("origin"), "upload_id", F.lit(0).alias("__feed_first"),
         F.col("record_no").alias("__record_no"))
-    merged = latest_per_key(feed_rows.unionByName(up), "review_id",
+    merged = latest_per_key(stored.unionByName(up), "review_id",
                             ["loaded_at", "__feed_first", "upload_id", "__record_no"])
     return merged.drop("__feed_first", "__record_no")
 
