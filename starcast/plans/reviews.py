@@ -27,9 +27,19 @@ def current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(cur, new_job_dir(spark, "current_reviews"))
 
 
-def current_reviews_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every review, lazily (for jobs that only read it)."""
-    return current_versions(feed(spark, tables_dir))
+def current_reviews_view(spark: SparkSession, tables_dir: str,
+                         columns: list[str] | None = None) -> DataFrame:
+    """Current version of every review, lazily (for jobs that only read it).
+
+    ``columns`` narrows the feed before versioning, so the scan reads only
+    what the caller needs (picking the latest delivery does not depend on the
+    other columns).
+    """
+    rows = feed(spark, tables_dir)
+    if columns is not None:
+        keep = ["review_id", "loaded_at"] + [c for c in columns if c not in ("review_id", "loaded_at")]
+        rows = rows.select(*keep)
+    return current_versions(rows)
 
 
 def cast_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,11 +91,13 @@ def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def helpfulness_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.helpfulness_problems(current_reviews_view(spark, tables_dir))
+    cur = current_reviews_view(spark, tables_dir, ["helpfulness_numerator", "helpfulness_denominator"])
+    return reports.helpfulness_problems(cur)
 
 
 def duplicate_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.duplicate_text_groups(current_reviews_view(spark, tables_dir))
+    cur = current_reviews_view(spark, tables_dir, ["user_id", "product_id", "score", "text"])
+    return reports.duplicate_text_groups(cur)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,11 +107,13 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_distribution_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.label_distribution_by_month(current_reviews_view(spark, tables_dir))
+    cur = current_reviews_view(spark, tables_dir, ["time", "score"])
+    return reports.label_distribution_by_month(cur)
 
 
 def product_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_label_counts(current_reviews_view(spark, tables_dir))
+    cur = current_reviews_view(spark, tables_dir, ["product_id", "score"])
+    return reports.product_label_counts(cur)
 
 
 def approx_distinct_reviewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,5 +121,6 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, tables_dir: str)
 
 
 def top_reviewers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return reports.top_reviewers(current_reviews_view(spark, tables_dir), k)
+    cur = current_reviews_view(spark, tables_dir, ["user_id", "product_id"])
+    return reports.top_reviewers(cur, k)
 

@@ -9,6 +9,7 @@ from starcast.functions.scores import cast_score, parse_classifier_label, parse_
 from starcast.operators import confidence, metrics, validation
 from starcast.operators.cascade import cascade_with_answers, latest_answers
 from starcast.operators.reports import review_month
+from starcast.operators.versions import latest_per_key
 from starcast.plans.reviews import current_reviews_view, feed
 from starcast.session import new_job_dir
 from starcast.sources.tables import MODEL_ANSWERS, MODEL_SCORES, SCORING_RUNS, read_table, write_table
@@ -46,7 +47,7 @@ def latest_scores_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    per_run = confidence.latest_per_run_review(predictions(spark, tables_dir))
+    per_run = run_predictions(spark, tables_dir, None)
     run_ids = [r[0] for r in per_run.select("run_id").distinct().limit(MAX_RUNS + 1).collect()]
     if len(run_ids) > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} scoring runs to compare")
@@ -55,7 +56,7 @@ def run_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confidence_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = confidence.confidence_split(predictions(spark, tables_dir))
-    cur = current_reviews_view(spark, tables_dir).select("review_id", "time")
+    cur = current_reviews_view(spark, tables_dir, ["time"]).select("review_id", "time")
     rows = routed.join(cur, "review_id").withColumn("month", review_month())
     return rows.groupBy("run_id", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("scored"),
@@ -64,16 +65,27 @@ def confidence_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_reviews_view(spark, tables_dir)
+    cur = current_reviews_view(spark, tables_dir, ["score"])
     return cur.select("review_id", cast_score("score").alias("label"))
 
 
 def run_predictions(spark: SparkSession, tables_dir: str, run_id: int | None) -> DataFrame:
-    """One scoring per (run, review): the latest, ties to the larger score_id."""
-    preds = predictions(spark, tables_dir)
+    """One scoring per (run, review): the latest, ties to the larger score_id.
+
+    Raw score rows are reduced first (copies of a score_id are identical, so
+    no separate dedup shuffle is needed); the row-wise prediction and the tiny
+    run table come after, on the reduced rows.  For a single run the reduction
+    is keyed by review_id alone, so the result is already partitioned for the
+    joins on review_id that follow.
+    """
+    scores = read_table(spark, tables_dir, MODEL_SCORES)
+    runs = read_table(spark, tables_dir, SCORING_RUNS)
     if run_id is not None:
-        preds = preds.filter(F.col("run_id") == run_id)
-    return confidence.latest_per_run_review(preds)
+        latest = latest_per_key(scores.filter(F.col("run_id") == run_id), "review_id",
+                                ["scored_at", "score_id"])
+    else:
+        latest = confidence.latest_per_run_review(scores)
+    return confidence.with_prediction(latest, runs)
 
 
 def cascade_frame(spark: SparkSession, tables_dir: str, mode: str, run_id: int = RUN_ID,
@@ -133,7 +145,7 @@ def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_cascade_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _labelled_cascade(spark, tables_dir)
-    products = current_reviews_view(spark, tables_dir).select("review_id", "product_id")
+    products = current_reviews_view(spark, tables_dir, ["product_id"]).select("review_id", "product_id")
     joined = rows.join(products, "review_id")
     agg = joined.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

@@ -71,7 +71,7 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary and text TF-IDF, each with its own weights, in one feature vector."""
     clean = clean_reviews_frame(spark, tables_dir)
-    summary = current_reviews_view(spark, tables_dir).select("review_id", "summary")
+    summary = current_reviews_view(spark, tables_dir, ["summary"]).select("review_id", "summary")
     rows = clean.join(summary, "review_id", "left")
     for c in ("summary", "text"):
         rows = preprocess(rows, c, min_tokens=None, prefix=f"{c}_")
@@ -134,7 +134,7 @@ def batch_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every current review with the saved model (loaded, never refitted)."""
     trained = train_and_score(spark, tables_dir)
     model = RatingModel.load(trained.model_path)
-    cur = current_reviews_view(spark, tables_dir).select("review_id", "text")
+    cur = current_reviews_view(spark, tables_dir, ["text"]).select("review_id", "text")
     prepared = preprocess(cur, "text", min_tokens=None)
     scored = model.transform(prepared).select("review_id", "prediction", "confidence")
     return write_table(scored, new_job_dir(spark, "batch_score_history"))
