@@ -49,13 +49,19 @@ def merge_predictions(high: DataFrame, low: DataFrame, rating_col: str = "rating
 
 def cascade_with_answers(predictions: DataFrame, answers: DataFrame, mode: str,
                          threshold: float = THRESHOLD, key: str = "review_id") -> DataFrame:
-    """Cascade whose second stage is a log of recorded answers keyed by review."""
+    """Cascade whose second stage is a log of recorded answers keyed by review.
+
+    One pass: the latest answers are joined on the key with the join itself
+    restricted to low rows, so confident rows never pick up an answer and
+    the predictions are not computed twice for two branches.
+    """
     routed = route(predictions, threshold)
-    high = routed.filter(F.col("route") == "high")
-    low = routed.filter(F.col("route") == "low")
-    ans = latest_answers(answers, mode).select(F.col("review_id").alias(key), "rating")
-    low = low.join(ans, key, "left")
-    return merge_predictions(high, low)
+    ans = latest_answers(answers, mode).select(F.col("review_id").alias("__answer_key"),
+                                                F.col("rating").alias("__rating"))
+    low = F.col("route") == "low"
+    joined = routed.join(ans, (F.col(key) == F.col("__answer_key")) & low, "left")
+    final = F.when(low, F.col("__rating")).otherwise(F.col("ml_prediction")).cast("int")
+    return joined.withColumn("final_prediction", final).drop("__answer_key", "__rating")
 
 
 def cascade_with_model(predictions: DataFrame, input_col: str, loader: ModelLoader, mode: str,
@@ -63,7 +69,8 @@ def cascade_with_model(predictions: DataFrame, input_col: str, loader: ModelLoad
                        context_cols: list[str] | None = None) -> DataFrame:
     """Cascade whose second stage is a live model; only low rows are sent to it.
 
-    A model is loaded only by workers that receive at least one low row, so
+    Both branches read ``predictions``, so pass a materialised table (for
+    example scored rows read back from storage).  A model is loaded only by workers that receive at least one low row, so
     with no low rows it is never loaded.  ``error`` keeps each failed call's
     message.
     """
