@@ -22,15 +22,17 @@ def current_versions(deliveries: DataFrame, key: str = "review_id",
                      loaded: str = "loaded_at") -> DataFrame:
     """Current version of every review, with its delivery count and first arrival.
 
-    A delivery is a distinct ``(key, loaded)``; exact repeats count once.  The
-    feed is hash-partitioned by ``key`` once; the per-delivery dedup and the
-    per-key reduction both reuse that partitioning, so there is one shuffle.
-    The result does not depend on the order or batching of the deliveries, and
-    feeding the same deliveries again changes nothing.
+    A delivery is a distinct ``(key, loaded)``; exact repeats count once.  Two
+    hash aggregates, each combined map-side before its shuffle: exact copies
+    collapse to one row per partition, then each key's deliveries reduce to
+    the latest.  A review (or a group of copies) holding a large share of the
+    rows therefore never lands whole in one task.  The result does not depend
+    on the order or batching of the deliveries, and feeding the same
+    deliveries again changes nothing.
     """
     cols = deliveries.columns
-    by_key = deliveries.repartition(key).dropDuplicates([key, loaded])
-    agg = by_key.groupBy(key).agg(
+    distinct = deliveries.dropDuplicates([key, loaded])
+    agg = distinct.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(loaded)).alias("r"),
         F.count(F.lit(1)).alias("versions"),
         F.min(loaded).alias("first_loaded_at"),

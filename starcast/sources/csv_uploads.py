@@ -160,7 +160,7 @@ def file_report(uploads: DataFrame, valid: DataFrame, quarantine: DataFrame) ->
         F.when(F.col("first_id") < F.col("upload_id"), F.col("first_id")).alias("repeat_of"))
 
 
-def write_reviews_csv(reviews: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
+def write_reviews_csv(reviews: DataFrame, path: str, max_records_per_file: int = 10_000) -> None:
     """Write reviews as CSV files in the upload format.
 
     Fields with a comma, quote, line break or outer space are quoted with
