@@ -177,6 +177,34 @@ def write_reviews_csv(reviews: DataFrame, path: str, max_records_per_file: int =
      .csv(path))
 
 
+# Spark's reader reports an unquoted empty field as its null value; a marker
+# that never occurs in text keeps a quoted empty field as ''.
+NULL_MARKER = "\u0000"
+# Declared schema of review CSV files, in header order.
+CSV_SCHEMA = ("Id bigint, ProductId string, UserId string, ProfileName string, "
+              "HelpfulnessNumerator bigint, HelpfulnessDenominator bigint, Score string, Time bigint, "
+              "Summary string, Text string")
+
+
+def read_reviews_csv(spark, path: str, schema: str | None = CSV_SCHEMA) -> DataFrame:
+    """Review CSV files on disk through Spark's own reader.
+
+    Header line, quote and escape '"', quoted fields spanning lines, outer
+    spaces kept, an unquoted empty field null and a quoted one ''.  Columns
+    are taken by position in ``schema`` (no inference pass); give
+    ``schema=None`` to infer types from the data instead.  Multi-line records
+    make each file a single split, so write many moderate files rather than
+    one large one.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", True)
+              .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", NULL_MARKER).option("emptyValue", "")
+              .option("mode", "PERMISSIVE"))
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def read_csv_folder(spark, path: str) -> DataFrame:
     """Every CSV file of a folder, parsed as an upload body (one file per row)."""
     files = spark.read.text(path, wholetext=True).select(

@@ -73,3 +73,15 @@ def test_ingest_law_on_real_uploads(spark, data_root):
     valid, quarantine = csv_uploads.validate_records(records)
     assert valid.count() + quarantine.count() == records.count()
     assert quarantine.filter(F.col("reason") == "truncated").count() >= 1
+
+
+def test_spark_reader_reads_exported_files(spark, tmp_path):
+    # Made-up reviews with quotes, line breaks and outer spaces.
+    rows = [(1, "P", "U", " n ", 0, 1, "5", 10, "", 'a "q",\nb '), (2, "P", "U", None, None, None, None, 20, None, "x")]
+    df = spark.createDataFrame(rows, "review_id long, product_id string, user_id string, profile_name string, "
+                                     "helpfulness_numerator int, helpfulness_denominator int, score string, "
+                                     "time bigint, summary string, text string")
+    path = str(tmp_path / "export")
+    csv_uploads.write_reviews_csv(df, path)
+    back = sorted(tuple(r) for r in csv_uploads.read_reviews_csv(spark, path).collect())
+    assert back == sorted(rows)
