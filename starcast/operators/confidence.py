@@ -111,3 +111,24 @@ def run_agreement(per_run: DataFrame, run_ids: list[int]) -> DataFrame:
     out = counts.select(rows).select("r.*")
     return out.withColumn("agreement", F.when(F.col("both_predicted") > 0,
                                               F.col("agree") / F.col("both_predicted")).cast("double"))
+
+
+def calibration(labelled: DataFrame, bins: int = 10, by: list[str] | None = None) -> DataFrame:
+    """Reliability of first-stage confidence: accuracy per confidence bin.
+
+    Rows need ``label``, ``ml_prediction`` and ``confidence``; rows without a
+    label or a confidence are left out.  Bin b holds confidences in
+    [b / bins, (b + 1) / bins), with 1.0 in the last bin.  A well-calibrated
+    model has accuracy close to the mean confidence in every bin, which is
+    what makes a fixed routing threshold meaningful.
+    """
+    by = list(by or [])
+    rows = labelled.filter(F.col("label").isNotNull() & F.col("confidence").isNotNull())
+    b = F.least(F.floor(F.col("confidence") * bins).cast("int"), F.lit(bins - 1))
+    agg = rows.groupBy(*by, b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg("confidence").cast("double").alias("mean_confidence"),
+        F.count_if(F.col("ml_prediction") == F.col("label")).cast("bigint").alias("correct"))
+    return agg.select(*by, "bin", (F.col("bin") / F.lit(float(bins))).alias("bin_low"), "rows",
+                      "mean_confidence", "correct",
+                      (F.col("correct") / F.col("rows")).cast("double").alias("accuracy"))

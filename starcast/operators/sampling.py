@@ -95,3 +95,21 @@ def undersample(df: DataFrame, label_col: str = "score", id_col: str = "review_i
     joined = df.join(fractions.select(F.col("label").alias("__label"), "keep_fraction"),
                      F.col(label_col) == F.col("__label"))
     return joined.filter(u < F.col("keep_fraction")).drop("__label", "keep_fraction")
+
+
+def split_leakage(rows: DataFrame, split_col: str = "split", text_col: str = "text",
+                  id_col: str = "review_id", label_col: str = "score") -> DataFrame:
+    """Test rows whose text also occurs among the train rows.
+
+    Train rows are first reduced to one row per text (a hash aggregate, so a
+    text copied many times is combined map-side), then joined to the test
+    rows on the text.  Columns: the test row's id and label, the smallest
+    train id with that text, its label, and how many train rows share it.
+    """
+    train = rows.filter(F.col(split_col) == "train").groupBy(text_col).agg(
+        F.min(id_col).alias("train_review_id"),
+        F.min_by(F.col(label_col), F.col(id_col)).alias("train_score"),
+        F.count(F.lit(1)).cast("bigint").alias("train_rows"))
+    test = rows.filter(F.col(split_col) == "test").select(id_col, label_col, text_col)
+    return test.join(train, text_col).select(id_col, label_col, "train_review_id", "train_score",
+                                             "train_rows")

@@ -244,3 +244,9 @@ def score_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, MODEL_SCORES), read_table(spark, tables_dir, SCORING_RUNS),
         feed(spark, tables_dir).select("review_id"))
     return write_table(problems, new_job_dir(spark, "score_quarantine"))
+
+
+def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy against mean confidence per run and tenth of confidence."""
+    labelled = predictions(spark, tables_dir).join(_labels(spark, tables_dir), "review_id")
+    return confidence.calibration(labelled, 10, ["run_id"])

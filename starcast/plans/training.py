@@ -153,3 +153,10 @@ def rate_reviews_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     )).alias("s")).select("label", "s.stage", "s.prediction")
     return metrics.stage_report(stages, "label", "prediction", by=["stage"])
 
+
+
+def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out reviews whose normalised text also occurs in train (optimistic accuracy)."""
+    pre = preprocess_reviews(spark, tables_dir).select(
+        "review_id", "score", "text", sampling.split_column("review_id", RATIO, SEED).alias("split"))
+    return sampling.split_leakage(pre)

@@ -52,6 +52,8 @@ JOBS = {
     "combine_text_columns": text.combine_text_columns_job,
     "score_row_validation": scoring.score_row_validation,
     "cascade_comparison_report": scoring.cascade_comparison_report,
+    "confidence_calibration": scoring.confidence_calibration,
+    "split_leakage": training.split_leakage,
 }
 
 SQL = oracle_queries()
