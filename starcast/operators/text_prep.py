@@ -23,7 +23,7 @@ def min_token_filter(df: DataFrame, tokens_col: str = "tokens", min_tokens: int
 
 def preprocess(df: DataFrame, text_col: str = "text", min_tokens: int | None = MIN_TOKENS,
                prefix: str = "") -> DataFrame:
-    """The reference text preparation on one text column.
+    """The standard text preparation on one text column.
 
     Adds ``{prefix}tokens``, ``{prefix}clean_tokens`` and ``{prefix}stems``;
     the text itself is trimmed and lower-cased in place.  With ``min_tokens``

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the exact queries return.
+"""Independent SQL statements (DuckDB dialect) of what the exact jobs return.
 
 Each ``sql/<query>.sql`` file is an independent statement of one job's result
 over the tables registered as views under their own names; the tests compare

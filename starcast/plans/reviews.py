@@ -74,7 +74,7 @@ def preview_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 
 
 def clean_reviews_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference cleaning: key, integer score and raw text; null policy; dedup.
+    """Standard cleaning: key, integer score and raw text; null policy; dedup.
 
     The null policy is measured once on the narrowed input.  Rows equal in
     (score, text) collapse to the one with the smallest review_id.

@@ -82,8 +82,10 @@ def test_upsert_is_order_independent_and_idempotent(spark):
     merged = versions.upsert_latest(versions.latest_per_key(second, "review_id", ["loaded_at"]), first,
                                     "review_id", ["loaded_at"])
     again = versions.upsert_latest(merged, first, "review_id", ["loaded_at"])
-    key = lambda r: r.review_id
-    assert sorted(whole.collect(), key=key) == sorted(merged.collect(), key=key) == sorted(again.collect(), key=key)
+    def by_id(rows):
+        return sorted(rows, key=lambda r: r.review_id)
+
+    assert by_id(whole.collect()) == by_id(merged.collect()) == by_id(again.collect())
 
 
 def test_split_is_disjoint_complete_and_stable(spark):
