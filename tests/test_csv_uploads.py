@@ -23,6 +23,7 @@ def test_quoting_rules_and_nulls(spark):
 
 
 def test_bom_crlf_reordered_and_lowercase_header(spark):
+    # Made-up upload with a byte-order mark, CRLF line ends and reordered columns.
     body = "﻿Text,Id,Score,Time\r\nhello,7,4,100\r\n\"x\r\ny\",8,5,200\r\n"
     rows = sorted(csv_uploads.scan_records(parse(spark, [body])).collect(), key=lambda r: r.record_no)
     assert [(r.id, r.score, r.text, r.time) for r in rows] == [(7, "4", "hello", 100), (8, "5", "x\r\ny", 200)]
@@ -30,6 +31,7 @@ def test_bom_crlf_reordered_and_lowercase_header(spark):
 
 
 def test_short_long_bad_and_truncated_records(spark):
+    # Deliberately corrupted upload, made up for the test: short, long, non-numeric and cut-off records.
     body = (HEADER + "\n1,P,U,N,0,0,5,10,s,t\n2,P,U\n3,P,U,N,0,0,5,10,s,t,extra\n"
             "x,P,U,N,0,0,5,10,s,t\n4,P,U,N,a,0,5,10,s,t\n5,P,U,N,0,0,5,10,s,\"cut off")
     records = parse(spark, [body])
@@ -42,6 +44,7 @@ def test_short_long_bad_and_truncated_records(spark):
 
 
 def test_file_report(spark):
+    # Made-up uploads: a CRLF file, a truncated file with a byte-order mark, and a re-upload.
     good = HEADER + "\r\n1,P,U,N,0,0,5,10,s,t\r\n"
     uploads = spark.createDataFrame([(1, "a.csv", good), (2, "b.csv", "﻿" + HEADER + '\n1,P,U,N,0,0,5,10,s,"t'),
                                      (3, "a.csv", good)], "upload_id long, file_name string, body string")

@@ -36,6 +36,7 @@ def test_parse_classifier_label(spark):
 
 
 def test_parse_generator_answer(spark):
+    # Made-up model answers.
     raw = ["4", "Rating: 4.", " 2", "3 stars", "4.5", "10", "6", "0", "positive", "I think 4", "3/5", "five",
            "", None, "a4 5", "x_3 2"]
     want = [4, 4, 2, 3, 4, None, None, None, None, 4, 3, None, None, None, 5, 2]
