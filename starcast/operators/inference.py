@@ -77,14 +77,17 @@ def answer_batches(pdfs: Iterator[pd.DataFrame], loader: ModelLoader, key, input
 
 def rate_with_model(df: DataFrame, input_col: str, loader: ModelLoader, mode: str,
                     model_key=None, context_cols: list[str] | None = None,
-                    batch_size: int = 32) -> DataFrame:
+                    batch_size: int = 32, min_partitions: int | None = None) -> DataFrame:
     """Ask a second model about every row of ``df``.
 
     Adds ``raw_output`` (null when the call failed), ``error`` and ``rating``
     (parsed JVM-side by ``mode``: 'classifier' or 'generator').  Only the rows
     of ``df`` reach the model, so filter first (see ``cascade``).  When
     ``context_cols`` are given, the predict function is called as
-    ``predict(texts, context)`` with those columns of the batch.
+    ``predict(texts, context)`` with those columns of the batch.  With
+    ``min_partitions`` the rows are first spread round-robin over that many
+    tasks, so that a few large input partitions do not serialise the model
+    calls.
     """
     make_importable(df.sparkSession)
     ctx = list(context_cols or [])
@@ -95,5 +98,6 @@ def rate_with_model(df: DataFrame, input_col: str, loader: ModelLoader, mode: st
     def run(pdfs):
         return answer_batches(pdfs, loader, key, input_col, ctx, batch_size)
 
-    answered = df.mapInPandas(run, schema)
+    source = df.repartition(min_partitions) if min_partitions else df
+    answered = source.mapInPandas(run, schema)
     return answered.withColumn("rating", parse_rating(F.col("raw_output"), mode))
