@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, IndexToString
+from pyspark.ml.feature import IDF, IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,6 @@ class RatingModel:
     """
 
     pipeline: PipelineModel
-    terms_col: str = "stems"
 
     @property
     def labels(self) -> list[int]:
@@ -33,7 +32,12 @@ class RatingModel:
 
     @property
     def idf(self):
-        return self.pipeline.stages[1]
+        """The fitted IDF model of the first text column."""
+        return self.idfs[0]
+
+    @property
+    def idfs(self) -> list:
+        return [s for s in self.pipeline.stages if type(s).__name__ == "IDFModel"]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Adds ``prediction`` (a train label), ``probability`` and ``confidence``."""
@@ -42,24 +46,29 @@ class RatingModel:
         out = scored.withColumn("prediction", F.col("__label").cast("int")) \
                     .withColumn("probability", prob) \
                     .withColumn("confidence", F.array_max(prob))
-        return out.drop("__tf", "__tfidf", "__raw", "__probability", "__index", "__label")
+        internal = [c for c in out.columns if c.startswith("__")]
+        return out.drop(*internal)
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(path)
 
     @classmethod
-    def load(cls, path: str, terms_col: str = "stems") -> "RatingModel":
-        return cls(PipelineModel.load(path), terms_col)
+    def load(cls, path: str) -> "RatingModel":
+        return cls(PipelineModel.load(path))
 
 
-def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str = "stems",
+def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str | list[str] = "stems",
                      num_buckets: int = NUM_BUCKETS, max_iter: int = 20) -> RatingModel:
     """Fit IDF and the classifier on ``train`` only.
 
+    ``terms_col`` is one token-array column or a list of them (one per text
+    column); each gets its own hashed TF and IDF, and the TF-IDF vectors are
+    concatenated in list order, column i's bucket b at i * num_buckets + b.
     Multinomial, intercept on, standardised features, no regularisation.  The
     labels seen in train are indexed in ascending order (one small aggregate
     reaches the driver: the label list).
     """
+    terms_cols = [terms_col] if isinstance(terms_col, str) else list(terms_col)
     labels = [r[0] for r in train.select(label_col).distinct().orderBy(label_col)
               .limit(MAX_CLASSES + 1).collect() if r[0] is not None]
     if not labels:
@@ -71,10 +80,17 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
         pairs += [F.lit(lab), F.lit(float(i))]
     indexed = train.filter(F.col(label_col).isNotNull()).withColumn(
         "__index_label", F.element_at(F.create_map(*pairs), F.col(label_col)))
-    stages = [
-        hashing_tf(terms_col, "__tf", num_buckets),
-        IDF(inputCol="__tf", outputCol="__tfidf", minDocFreq=0),
-        LogisticRegression(featuresCol="__tfidf", labelCol="__index_label", maxIter=max_iter,
+    stages = []
+    for i, c in enumerate(terms_cols):
+        stages += [hashing_tf(c, f"__tf{i}", num_buckets),
+                   IDF(inputCol=f"__tf{i}", outputCol=f"__tfidf{i}", minDocFreq=0)]
+    features = "__tfidf0"
+    if len(terms_cols) > 1:
+        features = "__features"
+        stages.append(VectorAssembler(inputCols=[f"__tfidf{i}" for i in range(len(terms_cols))],
+                                      outputCol=features))
+    stages += [
+        LogisticRegression(featuresCol=features, labelCol="__index_label", maxIter=max_iter,
                            regParam=0.0, elasticNetParam=0.0, standardization=True,
                            fitIntercept=True, family="multinomial",
                            predictionCol="__index", rawPredictionCol="__raw",
@@ -82,4 +98,4 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
     ]
     fitted = Pipeline(stages=stages).fit(indexed)
     to_label = IndexToString(inputCol="__index", outputCol="__label", labels=[str(x) for x in labels])
-    return RatingModel(PipelineModel(stages=fitted.stages + [to_label]), terms_col)
+    return RatingModel(PipelineModel(stages=fitted.stages + [to_label]))

@@ -38,6 +38,26 @@ def preprocess(df: DataFrame, text_col: str = "text", min_tokens: int | None = M
     return stem_tokens(out, clean, stems)
 
 
+def preprocess_columns(df: DataFrame, text_cols: list[str], min_tokens: int | None = MIN_TOKENS) -> DataFrame:
+    """The text preparation on several text columns at once.
+
+    Each column ``c`` is trimmed and lower-cased in place and gets
+    ``c_tokens``, ``c_tokens_clean`` and ``c_tokens_stemmed``.  With
+    ``min_tokens`` set, a row is kept only when every column has at least that
+    many tokens.
+    """
+    out = df
+    for c in text_cols:
+        out = normalise_text(out, c).withColumn(f"{c}_tokens", tokenize(c))
+    if min_tokens is not None:
+        for c in text_cols:
+            out = min_token_filter(out, f"{c}_tokens", min_tokens)
+    for c in text_cols:
+        out = out.withColumn(f"{c}_tokens_clean", remove_stop_words(f"{c}_tokens"))
+        out = stem_tokens(out, f"{c}_tokens_clean", f"{c}_tokens_stemmed")
+    return out
+
+
 def token_length_stats(df: DataFrame, label_col: str = "score", text_col: str = "text",
                        short_below: int = MIN_TOKENS) -> DataFrame:
     """Per label: rows, short rows, and min / max / mean token count."""
