@@ -90,3 +90,39 @@ def test_top_terms_by_brute_force(spark, data_root, pre):
         best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:k]
         mine = sorted((x for x in out if x.score == label), key=lambda x: x.rank)
         assert [(x.stem, x.docs) for x in mine] == best
+
+
+def murmur3_x86_32(data: bytes, seed: int) -> int:
+    """MurmurHash3 x86 32-bit, as published by its author, as a signed integer."""
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & mask
+
+    h = seed & mask
+    n_blocks = len(data) // 4
+    for i in range(n_blocks):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        k = rotl((k * c1) & mask, 15) * c2 & mask
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & mask
+    tail = data[4 * n_blocks:]
+    k = 0
+    for i, b in enumerate(tail):
+        k |= b << (8 * i)
+    if tail:
+        k = rotl((k * c1) & mask, 15) * c2 & mask
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def test_buckets_follow_murmur3_for_every_stem(spark, pre):
+    words = sorted({w for r in pre.select("stems").collect() for w in r.stems} | {"ünï", "✓", "a" * 7})
+    got = bucket(spark, words)
+    assert all(got[w] == murmur3_x86_32(w.encode("utf-8"), 42) % 2000 for w in words)
+    assert [murmur3_x86_32(w.encode(), 42) % 2000 for w in ("a", "ab", "abc", "good")] == [467, 919, 1976, 168]
