@@ -26,8 +26,19 @@ def split_column(id_col: str = "review_id", ratio: float = 0.8, seed: int = 42)
 
 
 def train_test_split(df: DataFrame, id_col: str = "review_id", ratio: float = 0.8,
-                     seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Disjoint, complete train and test sets, stable under any partitioning."""
+                     seed: int = 42, method: str = "hash") -> tuple[DataFrame, DataFrame]:
+    """Disjoint, complete train and test sets.
+
+    ``method="hash"`` (default) decides each row by a hash of (seed, key), so
+    the split is stable under any partitioning, row order or retry.
+    ``method="random"`` is Spark's seeded ``randomSplit``, whose assignment
+    depends on the partition layout of the input.
+    """
+    if method == "random":
+        train, test = df.randomSplit([ratio, 1.0 - ratio], seed)
+        return train, test
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     u = unit_hash(id_col, f"{seed}:")
     return df.filter(u < ratio), df.filter(u >= ratio)
 
@@ -63,14 +74,18 @@ def _collect_class_counts(df: DataFrame, label_col: str) -> dict | None:
 
 
 def undersample(df: DataFrame, label_col: str = "score", id_col: str = "review_id",
-                threshold: float = 20.0, seed: int = 42) -> DataFrame:
+                threshold: float = 20.0, seed: int = 42, method: str = "hash") -> DataFrame:
     """Thin large classes when largest / smallest class reaches ``threshold``.
 
     Each row of class c is kept with probability min / n_c, decided by a hash
     salted differently from the split.  The per-class fractions are inlined as
     a literal map when the class count is small (the usual case), so the rows
     are filtered in place with no shuffle; with more classes they are joined.
+    ``method="random"`` uses Spark's seeded ``sampleBy`` instead (its choice
+    depends on the partition layout).
     """
+    if method not in ("hash", "random"):
+        raise ValueError(f"unknown sampling method {method!r}")
     u = unit_hash(id_col, f"{seed}:undersample:")
     counts = _collect_class_counts(df, label_col)
     if counts is not None:
@@ -82,6 +97,9 @@ def undersample(df: DataFrame, label_col: str = "score", id_col: str = "review_i
         smallest, largest = min(present), max(present)
         if largest / smallest < threshold:
             return df
+        if method == "random":
+            fractions = {k: smallest / v for k, v in counts.items() if k is not None}
+            return df.sampleBy(label_col, fractions, seed)
         pairs = []
         for label, n in counts.items():
             if label is not None:

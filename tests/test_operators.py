@@ -247,3 +247,15 @@ def test_inference_runs_above_the_confidence_filter(spark):
     lines = plan.splitlines()
     python_at = next(i for i, line in enumerate(lines) if "MapInPandas" in line)
     assert any("Filter" in line and "confidence" in line for line in lines[python_at:])
+
+
+def test_random_methods_keep_their_contracts(spark):
+    df = spark.range(0, 2000).withColumnRenamed("id", "review_id").withColumn(
+        "score", F.when(F.col("review_id") < 50, 1).otherwise(5))
+    train, test = sampling.train_test_split(df, method="random")
+    assert train.count() + test.count() == 2000 and train.join(test, "review_id").count() == 0
+    kept = sampling.undersample(df, "score", "review_id", threshold=20, method="random")
+    counts = {r["score"]: r["count"] for r in kept.groupBy("score").count().collect()}
+    assert counts[1] == 50 and counts[5] < 200
+    with pytest.raises(ValueError):
+        sampling.train_test_split(df, method="stratified")
