@@ -44,23 +44,37 @@ def upsert_by_key(batch: DataFrame, table_path: str, key: list[str], order: list
                   buckets: int = 64) -> None:
     """Merge a micro-batch into a keyed table: per key the greatest ``order`` wins.
 
-    The table is partitioned by a hash bucket of the key; only the buckets the
-    batch touches are read, merged and rewritten (dynamic partition
-    overwrite).  The merge is idempotent, so replaying a batch is a no-op.
-    The merged rows are checkpointed first, so the overwrite never reads the
-    files it replaces.
+    The table is partitioned by a hash bucket of the key.  The batch is first
+    reduced to one row per key and compared with the stored rows of the
+    buckets it touches; only buckets where some key actually changes are
+    merged and rewritten (dynamic partition overwrite), so exact repeats,
+    stale deliveries and replayed batches write nothing.  The merged rows are
+    checkpointed first, so the overwrite never reads the files it replaces.
     """
     spark = batch.sparkSession
     _ensure_checkpoint_dir(spark)
-    keyed = batch.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
-    touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+    merge_key = "__key"
+    with_key = batch.withColumn(merge_key, F.struct(*[F.col(k) for k in key]))
+    latest = latest_per_key(with_key, merge_key, order).withColumn(
+        "bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
+    current = read_or_none(spark, table_path)
+    if current is None:
+        changed = latest
+    else:
+        stored = current.select(F.struct(*[F.col(k) for k in key]).alias(merge_key),
+                                F.struct(*[F.col(c) for c in order]).alias("__stored"))
+        changed = latest.join(stored, merge_key, "left").filter(
+            F.col("__stored").isNull() | (F.struct(*[F.col(c) for c in order]) > F.col("__stored"))
+        ).drop("__stored")
+    touched = [r[0] for r in changed.select("bucket").distinct().collect()]
     if not touched:
         return
-    current = read_or_none(spark, table_path)
-    merge_key = "__key"
-    both = keyed if current is None else current.filter(F.col("bucket").isin(touched)).unionByName(keyed)
-    both = both.withColumn(merge_key, F.struct(*[F.col(k) for k in key]))
-    merged = latest_per_key(both, merge_key, order).drop(merge_key).checkpoint()
+    rows = changed.drop(merge_key)
+    if current is not None:
+        kept = current.filter(F.col("bucket").isin(touched))
+        rows = kept.unionByName(rows).withColumn(merge_key, F.struct(*[F.col(k) for k in key]))
+        rows = latest_per_key(rows, merge_key, order).drop(merge_key)
+    merged = rows.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_path))
 
