@@ -48,7 +48,11 @@ def cast_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed without the columns the classifier does not use."""
+    """The feed without the columns the classifier does not use.
+
+    The list also names a column the feed lacks (``helpful_votes``, from an
+    older feed layout): unknown names are ignored, so one list serves both.
+    """
     return cleaning.drop_columns(feed(spark, tables_dir), UNUSED_COLUMNS + ["helpful_votes"])
 
 
