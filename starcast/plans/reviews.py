@@ -18,6 +18,7 @@ UNUSED_COLUMNS = [
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review feed: one row per delivery, repeats and corrections included."""
     return read_table(spark, tables_dir, REVIEW_FEED)
 
 
@@ -57,22 +58,27 @@ def drop_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count and ratio of every feed column, to decide the null policy."""
     return cleaning.null_profile(feed(spark, tables_dir))
 
 
 def drop_sparse_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed without columns that are more than 70% null."""
     return cleaning.drop_sparse_columns(feed(spark, tables_dir))
 
 
 def drop_null_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed without sparse columns and without rows holding a null."""
     return cleaning.drop_null_rows(cleaning.drop_sparse_columns(feed(spark, tables_dir)))
 
 
 def dedup_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed with exact repeats of a delivery collapsed."""
     return cleaning.dedup_rows(feed(spark, tables_dir))
 
 
 def preview_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first deliveries by review and arrival, for a quick look at the feed."""
     rows = feed(spark, tables_dir).select("review_id", "loaded_at", "score", "text")
     return cleaning.preview(rows, ["review_id", "loaded_at"], n)
 
@@ -95,36 +101,43 @@ def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def helpfulness_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews whose helpfulness votes are missing or impossible."""
     cur = current_reviews_view(spark, tables_dir, ["helpfulness_numerator", "helpfulness_denominator"])
     return reports.helpfulness_problems(cur)
 
 
 def duplicate_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts one user posted under several products (copies that inflate training data)."""
     cur = current_reviews_view(spark, tables_dir, ["user_id", "product_id", "score", "text"])
     return reports.duplicate_text_groups(cur)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late deliveries arrive after the review day, per review month."""
     deliveries = feed(spark, tables_dir).select("review_id", "loaded_at", "time").dropDuplicates(
         ["review_id", "loaded_at"])
     return reports.late_arrivals_by_month(deliveries)
 
 
 def label_distribution_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star label mix of current reviews per month, to watch the skew to five stars."""
     cur = current_reviews_view(spark, tables_dir, ["time", "score"])
     return reports.label_distribution_by_month(cur)
 
 
 def product_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star label profile of each product."""
     cur = current_reviews_view(spark, tables_dir, ["product_id", "score"])
     return reports.product_label_counts(cur)
 
 
 def approx_distinct_reviewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries and approximate distinct reviewers per product."""
     return reports.approx_reviewers_per_product(feed(spark, tables_dir))
 
 
 def top_reviewers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The users with most current reviews."""
     cur = current_reviews_view(spark, tables_dir, ["user_id", "product_id"])
     return reports.top_reviewers(cur, k)
 

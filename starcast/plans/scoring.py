@@ -26,27 +26,33 @@ def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded second-model answers, one row per call."""
     return read_table(spark, tables_dir, MODEL_ANSWERS)
 
 
 def prediction_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted class and confidence of every distinct first-stage scoring."""
     return predictions(spark, tables_dir).drop("scored_at")
 
 
 def confidence_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scoring routed to the high or the low branch at 0.80."""
     routed = confidence.confidence_split(predictions(spark, tables_dir))
     return routed.select("score_id", "run_id", "review_id", "confidence", "route")
 
 
 def routing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High and low rows per scoring run: how much work the second model gets."""
     return confidence.routing_counts(confidence.confidence_split(predictions(spark, tables_dir)), ["run_id"])
 
 
 def latest_scores_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent scoring of every review across runs."""
     return confidence.latest_scores_per_review(predictions(spark, tables_dir))
 
 
 def run_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two scoring runs predict the same star for the same review."""
     per_run = run_predictions(spark, tables_dir, None)
     run_ids = [r[0] for r in per_run.select("run_id").distinct().limit(MAX_RUNS + 1).collect()]
     if len(run_ids) > MAX_RUNS:
@@ -55,6 +61,7 @@ def run_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confidence_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean confidence and low share per run and review month."""
     routed = confidence.confidence_split(predictions(spark, tables_dir))
     cur = current_reviews_view(spark, tables_dir, ["time"]).select("review_id", "time")
     rows = routed.join(cur, "review_id").withColumn("month", review_month())
@@ -65,6 +72,7 @@ def confidence_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The integer label of every current review."""
     cur = current_reviews_view(spark, tables_dir, ["score"])
     return cur.select("review_id", cast_score("score").alias("label"))
 
@@ -90,6 +98,7 @@ def run_predictions(spark: SparkSession, tables_dir: str, run_id: int | None) ->
 
 def cascade_frame(spark: SparkSession, tables_dir: str, mode: str, run_id: int = RUN_ID,
                   threshold: float = confidence.THRESHOLD) -> DataFrame:
+    """One run's cascade with recorded answers of ``mode`` as the second model, with labels."""
     preds = run_predictions(spark, tables_dir, run_id).select("review_id", "ml_prediction", "confidence")
     merged = cascade_with_answers(preds, answers(spark, tables_dir), mode, threshold)
     labelled = merged.join(_labels(spark, tables_dir), "review_id", "left")
@@ -104,46 +113,56 @@ def cascade_with_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cascade_with_generator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cascade for run 102 with recorded generator answers; written and returned."""
     return write_table(cascade_frame(spark, tables_dir, "generator"),
                        new_job_dir(spark, "cascade_with_generator"))
 
 
 def merge_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run 102's confident and re-labelled branches recombined."""
     return cascade_frame(spark, tables_dir, "classifier").select(
         "review_id", "route", "ml_prediction", "final_prediction")
 
 
 def _labelled_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written classifier cascade of run 102, rows with a label only."""
     return cascade_with_classifier(spark, tables_dir).filter(F.col("label").isNotNull())
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and support-weighted F1, precision and recall after the cascade."""
     rep = metrics.classification_report(_labelled_cascade(spark, tables_dir), "label", "final_prediction")
     return rep.drop("tp")
 
 
 def classification_report_first_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same report for the first-stage predictions."""
     rep = metrics.classification_report(_labelled_cascade(spark, tables_dir), "label", "ml_prediction")
     return rep.drop("tp")
 
 
 def per_class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-label recall after the cascade."""
     return metrics.per_class_accuracy(_labelled_cascade(spark, tables_dir), "label", "final_prediction")
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of (label, final prediction) pairs after the cascade."""
     return metrics.confusion_counts(_labelled_cascade(spark, tables_dir), "label", "final_prediction")
 
 
 def confusion_matrix_first_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of (label, first-stage prediction) pairs."""
     return metrics.confusion_counts(_labelled_cascade(spark, tables_dir), "label", "ml_prediction")
 
 
 def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of every class after the cascade."""
     return metrics.per_class_metrics(_labelled_cascade(spark, tables_dir), "label", "final_prediction")
 
 
 def product_cascade_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-stage and cascade accuracy per product, to find badly served products."""
     rows = _labelled_cascade(spark, tables_dir)
     products = current_reviews_view(spark, tables_dir, ["product_id"]).select("review_id", "product_id")
     joined = rows.join(products, "review_id")
@@ -218,6 +237,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID,
 
 
 def answer_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per second model: failed calls, unparsable answers and each rating given."""
     ans = answers(spark, tables_dir)
     rating = F.when(F.col("mode") == "classifier", parse_rating(F.col("raw_output"), "classifier")) \
         .when(F.col("mode") == "generator", parse_rating(F.col("raw_output"), "generator"))
@@ -229,11 +249,13 @@ def answer_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_classifier_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer rating of every classifier answer."""
     ans = answers(spark, tables_dir).filter(F.col("mode") == "classifier")
     return ans.select("answer_id", "review_id", parse_classifier_label("raw_output").alias("rating"))
 
 
 def parse_generator_answer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1-5 rating of every generator answer."""
     ans = answers(spark, tables_dir).filter(F.col("mode") == "generator")
     return ans.select("answer_id", "review_id", parse_generator_answer("raw_output").alias("rating"))
 

@@ -22,46 +22,55 @@ IMBALANCE_THRESHOLD = 20.0
 
 
 def _split(pre: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows of the preprocessed reviews."""
     return sampling.train_test_split(pre, "review_id", RATIO, SEED)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each preprocessed review's side of the 80/20 split."""
     pre = preprocess_reviews(spark, tables_dir)
     return pre.select("review_id", sampling.split_column("review_id", RATIO, SEED).alias("split"))
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preprocessed reviews per star label."""
     return sampling.class_counts(preprocess_reviews(spark, tables_dir), "score")
 
 
 def imbalance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest over smallest class and each class's keep fraction."""
     return sampling.imbalance_ratio(sampling.class_counts(preprocess_reviews(spark, tables_dir), "score"))
 
 
 def undersample(spark: SparkSession, tables_dir: str,
                 threshold: float = IMBALANCE_THRESHOLD) -> DataFrame:
+    """Train rows kept by undersampling at ``threshold``."""
     train, _ = _split(preprocess_reviews(spark, tables_dir))
     kept = sampling.undersample(train, "score", "review_id", threshold, SEED)
     return kept.select("review_id", "score")
 
 
 def undersample_at_5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train rows kept by undersampling at threshold 5."""
     return undersample(spark, tables_dir, threshold=5.0)
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed term counts of every preprocessed review."""
     pre = preprocess_reviews(spark, tables_dir).select("review_id", "stems")
     tf = features.term_frequencies(pre, "stems", "tf")
     return features.explode_vector(tf, ["review_id"], "tf", "bucket", "tf")
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverse document frequencies fitted on all preprocessed reviews."""
     pre = preprocess_reviews(spark, tables_dir).select("review_id", "stems")
     model = features.fit_idf(features.term_frequencies(pre, "stems", "tf"))
     return spark.createDataFrame(features.idf_table(model), "bucket int, df bigint, idf double")
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashed term counts scaled by the fitted weights."""
     pre = preprocess_reviews(spark, tables_dir).select("review_id", "stems")
     tf = features.term_frequencies(pre, "stems", "tf")
     scaled = features.fit_idf(tf, "tf", "tfidf").transform(tf)
@@ -104,10 +113,12 @@ def train_and_score(spark: SparkSession, tables_dir: str,
 
 
 def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored test rows of a model fitted on the rebalanced train rows."""
     return train_and_score(spark, tables_dir).scored_test
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions and class probabilities of the fitted model for test rows."""
     return train_rating_model(spark, tables_dir).select("review_id", "prediction", "probability",
                                                         "confidence")
 

@@ -18,10 +18,12 @@ FEED_COLUMNS = ["review_id", "product_id", "user_id", "profile_name", "helpfulne
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded CSV files, one row per file with its whole body."""
     return read_table(spark, tables_dir, REVIEW_UPLOADS)
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every uploaded file, in typed columns."""
     records = csv_uploads.parse_upload_records(uploads(spark, tables_dir))
     return csv_uploads.scan_records(records)
 
@@ -43,10 +45,12 @@ def ingest(spark: SparkSession, tables_dir: str) -> Ingested:
 
 
 def ingest_review_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid upload records, written as a review table beside the quarantine."""
     return ingest(spark, tables_dir).valid
 
 
 def upload_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file: records parsed and rejected, and what was odd about it."""
     done = ingest(spark, tables_dir)
     return csv_uploads.file_report(uploads(spark, tables_dir), done.valid, done.quarantine)
 
