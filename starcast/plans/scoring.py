@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.scores import cast_score, parse_classifier_label, parse_generator_answer, parse_rating
+from starcast.functions.scores import (cast_score, parse_classifier_label, parse_generator_answer,
+                                      parse_rating, star_label)
 from starcast.operators import confidence, metrics, validation
 from starcast.operators.cascade import cascade_with_answers, latest_answers
 from starcast.operators.reports import review_month
@@ -272,3 +273,40 @@ def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy against mean confidence per run and tenth of confidence."""
     labelled = predictions(spark, tables_dir).join(_labels(spark, tables_dir), "review_id")
     return confidence.calibration(labelled, 10, ["run_id"])
+
+
+def confident_disagreements(spark: SparkSession, tables_dir: str, min_confidence: float = 0.95) -> DataFrame:
+    """Scorings at or above ``min_confidence`` that contradict the review's label.
+
+    Each run's latest scoring per review is compared with the current label
+    (1-5 only); these are the first places to look for label noise, since a
+    confident model and the review's own rating disagree.
+    """
+    preds = run_predictions(spark, tables_dir, None)
+    cur = current_reviews_view(spark, tables_dir, ["score", "product_id"]).select(
+        "review_id", "product_id", star_label("score").alias("label"))
+    rows = preds.join(cur, "review_id").filter(
+        (F.col("confidence") >= min_confidence) & F.col("label").isNotNull()
+        & F.col("ml_prediction").isNotNull() & (F.col("ml_prediction") != F.col("label")))
+    return rows.select("run_id", "review_id", "product_id", "label", "ml_prediction", "confidence",
+                       (F.col("ml_prediction") - F.col("label")).alias("gap"))
+
+
+def second_model_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per second model and UTC answer day: calls, failures and latency percentiles.
+
+    Retries count as calls.  Latency percentiles are approximate (mergeable
+    sketches, rank error at most 1/1000 of the day's calls) over calls that
+    returned.
+    """
+    ans = answers(spark, tables_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("answered_at") / 86_400).cast("int"))
+    agg = ans.groupBy("mode", "model_name", day.alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("calls"),
+        F.count_if(F.col("error").isNotNull()).cast("bigint").alias("failed"),
+        F.percentile_approx("latency_ms", [0.5, 0.9], 1000).alias("q"),
+        F.sum("latency_ms").cast("bigint").alias("total_latency_ms"))
+    return agg.select("mode", "model_name", "day", "calls", "failed",
+                      (F.col("failed") / F.col("calls")).cast("double").alias("failed_share"),
+                      F.col("q")[0].cast("int").alias("p50_latency_ms"),
+                      F.col("q")[1].cast("int").alias("p90_latency_ms"), "total_latency_ms")

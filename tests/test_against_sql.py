@@ -54,6 +54,7 @@ JOBS = {
     "cascade_comparison_report": scoring.cascade_comparison_report,
     "confidence_calibration": scoring.confidence_calibration,
     "split_leakage": training.split_leakage,
+    "confident_disagreements": scoring.confident_disagreements,
 }
 
 SQL = oracle_queries()

@@ -100,3 +100,24 @@ def test_cascade_keeps_confident_rows(spark, tables):
     rows = scoring.cascade_with_classifier(spark, tables).collect()
     assert all(r.final_prediction == r.ml_prediction for r in rows if r.route == "high")
     assert len({r.review_id for r in rows}) == len(rows)
+
+
+def test_second_model_cost_report(spark, tables):
+    got = {(r.mode, r.model_name, str(r.day)): r for r in scoring.second_model_cost_report(spark, tables).collect()}
+    rows = scoring.answers(spark, tables).select(
+        "mode", "model_name", F.date_format("answered_at", "yyyy-MM-dd").alias("day"), "error",
+        "latency_ms").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.mode, r.model_name, r.day)].append(r)
+    assert set(got) == set(groups)
+    for key, calls in groups.items():
+        g = got[key]
+        assert g.calls == len(calls) and g.failed == sum(c.error is not None for c in calls)
+        lat = sorted(c.latency_ms for c in calls if c.latency_ms is not None)
+        for q, value in [(0.5, g.p50_latency_ms), (0.9, g.p90_latency_ms)]:
+            if not lat:
+                assert value is None
+                continue
+            ranks = [i + 1 for i, x in enumerate(lat) if x == value]
+            assert ranks and min(abs(rk - q * len(lat)) for rk in ranks) <= 0.001 * len(lat) + 1
