@@ -1,8 +1,9 @@
 """Streaming jobs of the rating system.
 
 Each ``start_*`` function takes a streaming DataFrame (and static tables where
-needed), output and checkpoint folders, and returns the started query.  Use
-``run_until_caught_up`` to process everything available and stop.
+needed), output and checkpoint folders and an optional ``trigger`` (keyword
+arguments of ``DataStreamWriter.trigger``; by default it processes what has
+landed and stops), and returns the started query.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from starcast.streaming.sinks import upsert_by_key, write_batch
 
 # How far event time may run ahead of an arriving copy of the same row.
 DEDUP_DELAY = "1 day"
+# Process what has landed, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
+CATCH_UP = {"availableNow": True}
 
 
 def run_until_caught_up(query_starter: Callable[[], StreamingQuery]) -> None:
@@ -48,7 +51,8 @@ def distinct_scores(score_stream: DataFrame) -> DataFrame:
 
 
 def start_route_scores(score_stream: DataFrame, runs: DataFrame, high_path: str, low_path: str,
-                       checkpoint: str, threshold: float = THRESHOLD) -> StreamingQuery:
+                       checkpoint: str, threshold: float = THRESHOLD,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Route each distinct scoring to a high or a low sink table."""
     routed = with_prediction(distinct_scores(score_stream), runs) \
         .withColumn("route", route_column("confidence", threshold))
@@ -61,21 +65,23 @@ def start_route_scores(score_stream: DataFrame, runs: DataFrame, high_path: str,
         batch.unpersist()
 
     return (routed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or CATCH_UP)).start())
 
 
 def start_current_reviews(feed_stream: DataFrame, table_path: str, checkpoint: str,
-                          buckets: int = 64) -> StreamingQuery:
+                          buckets: int = 64,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Merge every micro-batch of deliveries into the keyed current-review table."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, table_path, ["review_id"], ["loaded_at"], buckets)
 
     return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or CATCH_UP)).start())
 
 
-def start_daily_label_counts(feed_stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_daily_label_counts(feed_stream: DataFrame, table_path: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
     """Running deliveries per (review day, star label); late deliveries still count.
 
     The counts are state keyed by day and label (bounded by calendar days x
@@ -90,11 +96,12 @@ def start_daily_label_counts(feed_stream: DataFrame, table_path: str, checkpoint
         upsert_by_key(batch, table_path, ["day", "label"], ["deliveries"], buckets=8)
 
     return (counts.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start())
 
 
 def start_routing_counts_by_hour(score_stream: DataFrame, runs: DataFrame, table_path: str,
-                                 checkpoint: str, threshold: float = THRESHOLD) -> StreamingQuery:
+                                 checkpoint: str, threshold: float = THRESHOLD,
+                                 trigger: dict | None = None) -> StreamingQuery:
     """High and low counts per run and UTC hour of scoring.
 
     Hourly windows on scored_at with a watermark, so finished hours leave the
@@ -112,21 +119,23 @@ def start_routing_counts_by_hour(score_stream: DataFrame, runs: DataFrame, table
         upsert_by_key(batch, table_path, ["run_id", "hour"], ["__total"], buckets=8)
 
     return (out.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start())
 
 
 def start_late_deliveries(feed_stream: DataFrame, path: str, checkpoint: str,
-                          late_days: float = 30.0) -> StreamingQuery:
+                          late_days: float = 30.0,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Append deliveries that arrive more than ``late_days`` after their review day."""
     lag_days = (F.unix_micros("loaded_at") - F.col("time") * 1_000_000) / F.lit(float(MICROS_PER_DAY))
     late = distinct_deliveries(feed_stream).select(
         "review_id", "loaded_at", "time", lag_days.alias("lag_days")).filter(F.col("lag_days") > late_days)
     return (late.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .option("path", path).outputMode("append").trigger(availableNow=True).start())
+            .option("path", path).outputMode("append").trigger(**(trigger or CATCH_UP)).start())
 
 
 def start_preprocess_reviews(feed_stream: DataFrame, path: str, checkpoint: str,
-                             min_tokens: int = text_prep.MIN_TOKENS) -> StreamingQuery:
+                             min_tokens: int = text_prep.MIN_TOKENS,
+                             trigger: dict | None = None) -> StreamingQuery:
     """Append every delivery's prepared tokens and stems as it arrives."""
     rows = distinct_deliveries(feed_stream).select(
         "review_id", "loaded_at", cast_score("score").alias("score"), "text") \
@@ -134,13 +143,14 @@ def start_preprocess_reviews(feed_stream: DataFrame, path: str, checkpoint: str,
     prepared = text_prep.preprocess(rows, "text", min_tokens).select(
         "review_id", "loaded_at", "score", "tokens", "stems")
     return (prepared.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .option("path", path).outputMode("append").trigger(availableNow=True).start())
+            .option("path", path).outputMode("append").trigger(**(trigger or CATCH_UP)).start())
 
 
 def start_cascade(score_stream: DataFrame, runs: DataFrame, path: str, checkpoint: str,
                   answers: DataFrame | None = None, mode: str = "classifier",
                   texts: DataFrame | None = None, loader: ModelLoader | None = None,
-                  threshold: float = THRESHOLD) -> StreamingQuery:
+                  threshold: float = THRESHOLD,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Run the confidence cascade on arriving scores.
 
     The second stage is either a log of recorded ``answers`` (joined on
@@ -163,11 +173,12 @@ def start_cascade(score_stream: DataFrame, runs: DataFrame, path: str, checkpoin
         write_batch(merged.select(*cols), batch_id, path)
 
     return (preds.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or CATCH_UP)).start())
 
 
 def start_ingest_uploads(file_stream: DataFrame, valid_path: str, quarantine_path: str,
-                         checkpoint: str, upload_id_pattern: str = r"upload_id=(\d+)") -> StreamingQuery:
+                         checkpoint: str, upload_id_pattern: str = r"upload_id=(\d+)",
+                         trigger: dict | None = None) -> StreamingQuery:
     """Parse and validate upload files as they land; each file is processed once.
 
     ``file_stream`` is a whole-text file stream (one row per file) with the
@@ -187,7 +198,7 @@ def start_ingest_uploads(file_stream: DataFrame, valid_path: str, quarantine_pat
         batch.unpersist()
 
     return (records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or CATCH_UP)).start())
 
 
 def current_model_path(spark, registry: str) -> str:
@@ -202,7 +213,8 @@ def publish_model(spark, registry: str, model_path: str) -> None:
 
 
 def start_score_new_reviews(feed_stream: DataFrame, registry: str, path: str,
-                            checkpoint: str) -> StreamingQuery:
+                            checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
     """Score arriving deliveries with the registry's current model.
 
     Each micro-batch reads the registry pointer; when it names a new model the
@@ -225,4 +237,4 @@ def start_score_new_reviews(feed_stream: DataFrame, registry: str, path: str,
         write_batch(scored, batch_id, path)
 
     return (distinct_deliveries(feed_stream).writeStream.foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start())

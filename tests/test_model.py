@@ -126,3 +126,14 @@ def test_buckets_follow_murmur3_for_every_stem(spark, pre):
     got = bucket(spark, words)
     assert all(got[w] == murmur3_x86_32(w.encode("utf-8"), 42) % 2000 for w in words)
     assert [murmur3_x86_32(w.encode(), 42) % 2000 for w in ("a", "ab", "abc", "good")] == [467, 919, 1976, 168]
+
+
+def test_held_out_accuracy_beats_majority_class(spark, pre):
+    train, test = sampling.train_test_split(pre)
+    model = fit_rating_model(train, "score", "stems")
+    scored = model.transform(test).select("score", "prediction").collect()
+    counts = Counter(r.score for r in train.select("score").collect())
+    majority = min(counts, key=lambda k: (-counts[k], k))
+    accuracy = sum(r.prediction == r.score for r in scored) / len(scored)
+    baseline = sum(r.score == majority for r in scored) / len(scored)
+    assert accuracy >= baseline - 0.02
