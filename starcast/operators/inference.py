@@ -101,3 +101,38 @@ def rate_with_model(df: DataFrame, input_col: str, loader: ModelLoader, mode: st
     source = df.repartition(min_partitions) if min_partitions else df
     answered = source.mapInPandas(run, schema)
     return answered.withColumn("rating", parse_rating(F.col("raw_output"), mode))
+
+
+class HuggingFaceLoader:
+    """Model loader for a local Hugging Face ``transformers`` pipeline.
+
+    ``mode="classifier"`` builds a text-classification pipeline and answers
+    with each input's top label (such as ``"4 stars"``); ``mode="generator"``
+    builds a text-to-text generation pipeline and answers with the generated
+    text.  Inputs longer than the model's window are truncated by the
+    tokenizer.  ``transformers`` is imported on the worker when the model is
+    first loaded, so it must be installed on the executors.
+    """
+
+    def __init__(self, model_name: str, mode: str, max_new_tokens: int = 1, device: int = -1):
+        if mode not in ("classifier", "generator"):
+            raise ValueError(f"unknown model mode {mode!r}")
+        self.model_name, self.mode = model_name, mode
+        self.max_new_tokens, self.device = max_new_tokens, device
+
+    def __call__(self) -> Predict:
+        import transformers
+
+        if self.mode == "classifier":
+            pipe = transformers.pipeline("text-classification", model=self.model_name, device=self.device)
+
+            def predict(texts):
+                return [r["label"] for r in pipe(list(texts), truncation=True)]
+        else:
+            pipe = transformers.pipeline("text2text-generation", model=self.model_name, device=self.device)
+
+            def predict(texts):
+                out = pipe(list(texts), max_new_tokens=self.max_new_tokens, truncation=True)
+                return [r["generated_text"] for r in out]
+
+        return predict
