@@ -26,3 +26,25 @@ def test_narrow_reports_read_only_their_columns(spark, data_root):
 def test_run_cascade_filters_the_run_at_the_scan(spark, data_root):
     p = plan(scoring.cascade_frame(spark, f"{data_root}/sf0.01", "classifier"))
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,102)]" in p
+
+
+def test_review_versions_combine_map_side(spark, data_root):
+    p = plan(reviews.current_reviews_view(spark, f"{data_root}/sf0.01"))
+    assert "REPARTITION_BY_COL" not in p
+    lines = p.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        assert any("partial_" in line for line in lines[i + 1:i + 4])
+
+
+def test_hot_review_collapses_to_one_row(spark):
+    # Made-up feed: one review delivered 5,000 times as exact copies plus one correction.
+    copies = spark.range(5000).selectExpr("7L AS review_id", "'old' AS text",
+                                          "timestamp'2024-01-01 00:00:00' AS loaded_at")
+    fix = spark.createDataFrame([(7, "new")], "review_id long, text string").selectExpr(
+        "review_id", "text", "timestamp'2024-02-01 00:00:00' AS loaded_at")
+    from starcast.operators.versions import current_versions
+
+    rows = current_versions(copies.unionByName(fix).repartition(16)).collect()
+    assert [(r.review_id, r.text, r.versions) for r in rows] == [(7, "new", 2)]
