@@ -139,18 +139,22 @@ def validate_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def file_report(uploads: DataFrame, valid: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Per upload: record counts and what was odd about the file."""
+    """Per upload: record counts and what was odd about the file.
+
+    Re-uploads are found by (file name, SHA-256 of the body), so only the
+    64-character digest, not the body, is shuffled for grouping and joining.
+    """
     body = F.col("body")
     first_line = F.substring_index(body, "\n", 1)
     files = uploads.select(
-        "upload_id", "file_name", "body",
+        "upload_id", "file_name", F.sha2(body, 256).alias("digest"),
         body.startswith(BOM).alias("bom"),
         (first_line.endswith("\r") & body.contains("\n")).alias("crlf"),
         (F.length(body) - F.length(F.replace(body, F.lit('"'), F.lit("")))).alias("quotes"))
-    first_copy = uploads.groupBy("file_name", "body").agg(F.min("upload_id").alias("first_id"))
+    first_copy = files.groupBy("file_name", "digest").agg(F.min("upload_id").alias("first_id"))
     counts_v = valid.groupBy("upload_id").agg(F.count(F.lit(1)).alias("valid"))
     counts_q = quarantine.groupBy("upload_id").agg(F.count(F.lit(1)).alias("quarantined"))
-    rep = (files.join(first_copy, ["file_name", "body"], "left")
+    rep = (files.join(first_copy, ["file_name", "digest"], "left")
            .join(counts_v, "upload_id", "left").join(counts_q, "upload_id", "left"))
     v = F.coalesce(F.col("valid"), F.lit(0)).cast("bigint")
     q = F.coalesce(F.col("quarantined"), F.lit(0)).cast("bigint")
@@ -160,23 +164,6 @@ def file_report(uploads: DataFrame, valid: DataFrame, quarantine: DataFrame) ->
         F.when(F.col("first_id") < F.col("upload_id"), F.col("first_id")).alias("repeat_of"))
 
 
-def write_reviews_csv(reviews: DataFrame, path: str, max_records_per_file: int = 10_000) -> None:
-    """Write reviews as CSV files in the upload format.
-
-    Fields with a comma, quote, line break or outer space are quoted with
-    quotes doubled; null is an empty field and '' a quoted empty field; outer
-    white space is kept.  Files are capped at ``max_records_per_file`` records
-    so that each one can be read back whole.
-    """
-    out = reviews.select(*[F.col(s).cast("string").alias(h) for s, h in
-                           zip(["review_id"] + SNAKE_NAMES[1:], CSV_HEADER)])
-    (out.write.mode("errorifexists")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("maxRecordsPerFile", max_records_per_file)
-     .csv(path))
-
-
 # Spark's reader reports an unquoted empty field as its null value; a marker
 # that never occurs in text keeps a quoted empty field as ''.
 NULL_MARKER = "\u0000"
