@@ -195,6 +195,6 @@ def read_reviews_csv(spark, path: str, schema: str | None = CSV_SCHEMA) -> DataF
 def read_csv_folder(spark, path: str) -> DataFrame:
     """Every CSV file of a folder, parsed as an upload body (one file per row)."""
     files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("body"))
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
     keyed = files.withColumn("upload_id", F.xxhash64("file_name"))
     return parse_upload_records(keyed)
