@@ -50,7 +50,7 @@ def undersample(spark: SparkSession, tables_dir: str,
     return kept.select("review_id", "score")
 
 
-def undersample_at_5(spark: SparkSession, tables_dir: str) -> DataFrame:
+def undersample_threshold_5(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train rows kept by undersampling at threshold 5."""
     return undersample(spark, tables_dir, threshold=5.0)
 

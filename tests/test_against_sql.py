@@ -46,6 +46,9 @@ JOBS = {
     "imbalance_ratio": training.imbalance_ratio,
     "majority_class_baseline": training.majority_class_baseline,
     "undersample": training.undersample,
+    "undersample_threshold_5": training.undersample_threshold_5,
+    "classification_report_first_stage": scoring.classification_report_first_stage,
+    "confusion_matrix_first_stage": scoring.confusion_matrix_first_stage,
     "token_length_stats": text.token_length_stats,
     "min_token_filter": text.min_token_filter_job,
     "tokenize": text.tokenize_job,
