@@ -53,11 +53,12 @@ def cascade_with_answers(predictions: DataFrame, answers: DataFrame, mode: str,
 
     One pass: the latest answers are joined on the key with the join itself
     restricted to low rows, so confident rows never pick up an answer and
-    the predictions are not computed twice for two branches.
+    the predictions are not computed twice for two branches.  ``error`` keeps
+    the message of a failed call.
     """
     routed = route(predictions, threshold)
     ans = latest_answers(answers, mode).select(F.col("review_id").alias("__answer_key"),
-                                                F.col("rating").alias("__rating"))
+                                                F.col("rating").alias("__rating"), "error")
     low = F.col("route") == "low"
     joined = routed.join(ans, (F.col(key) == F.col("__answer_key")) & low, "left")
     final = F.when(low, F.col("__rating")).otherwise(F.col("ml_prediction")).cast("int")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_BUCKETS = 2000
-_SPARSE = "struct<v:struct<indices:array<int>,values:array<double>>>"
 
 
 def hashing_tf(terms_col: str, out_col: str, num_buckets: int = NUM_BUCKETS) -> HashingTF:
@@ -21,14 +20,18 @@ def hashing_tf(terms_col: str, out_col: str, num_buckets: int = NUM_BUCKETS) ->
 
 
 def sparse_entries(vector_col: str) -> Column:
-    """Array of (index, value) structs of an ML vector, without a Python round trip."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE)
-    return F.arrays_zip(parsed["v"]["indices"].alias("index"), parsed["v"]["values"].alias("value"))
+    """Array of (index, value) structs of an ML vector, without a Python round trip.
+
+    A vector with many entries is stored densely: all its values, no indices.
+    """
+    stored = F.unwrap_udt(F.col(vector_col))
+    places = F.transform(stored["values"], lambda _, i: i)
+    return F.arrays_zip(F.coalesce(stored["indices"], places).alias("index"), stored["values"].alias("value"))
 
 
 def explode_vector(df: DataFrame, key_cols: list[str], vector_col: str,
                    index_name: str = "index", value_name: str = "value") -> DataFrame:
-    """One row per stored entry of a sparse vector."""
+    """One row per stored entry of a vector."""
     e = df.select(*key_cols, F.explode(sparse_entries(vector_col)).alias("e"))
     return e.select(*key_cols, F.col("e.index").cast("int").alias(index_name),
                     F.col("e.value").cast("double").alias(value_name))

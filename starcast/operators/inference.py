@@ -11,9 +11,12 @@ A failure to load the model fails the task, and so the job.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -43,36 +46,33 @@ def _call(predict: Predict, texts: list, context: pd.DataFrame | None) -> list:
     return out
 
 
-def answer_batches(pdfs: Iterator[pd.DataFrame], loader: ModelLoader, key, input_col: str,
-                   context_cols: list[str], batch_size: int) -> Iterator[pd.DataFrame]:
-    """Add ``raw_output`` and ``error`` to every pandas batch (see module doc)."""
+def answer_batches(batches: Iterator[pa.RecordBatch], loader: ModelLoader, key, input_col: str,
+                   context_cols: list[str], batch_size: int) -> Iterator[pa.RecordBatch]:
+    """Add ``raw_output`` and ``error`` to every batch (see module doc); other columns pass untouched."""
     predict = None
-    for pdf in pdfs:
-        if pdf.empty:
+    for batch in batches:
+        if not len(batch):
             continue
         if predict is None:
             predict = _model(loader, key)
-        texts = pdf[input_col].tolist()
-        ctx = pdf[context_cols].reset_index(drop=True) if context_cols else None
+        texts = batch[input_col].to_pylist()
+        context = batch.select(context_cols).to_pandas() if context_cols else None
+        part = lambda start, stop: None if context is None else context.iloc[start:stop].reset_index(drop=True)
         outputs: list = [None] * len(texts)
         errors: list = [None] * len(texts)
         for start in range(0, len(texts), batch_size):
             stop = min(start + batch_size, len(texts))
-            chunk_ctx = ctx.iloc[start:stop].reset_index(drop=True) if ctx is not None else None
             try:
-                outputs[start:stop] = _call(predict, texts[start:stop], chunk_ctx)
+                outputs[start:stop] = _call(predict, texts[start:stop], part(start, stop))
             except Exception:
                 for i in range(start, stop):
-                    row_ctx = ctx.iloc[i:i + 1].reset_index(drop=True) if ctx is not None else None
                     try:
-                        outputs[i] = _call(predict, [texts[i]], row_ctx)[0]
+                        outputs[i] = _call(predict, [texts[i]], part(i, i + 1))[0]
                     except Exception as exc:
-                        outputs[i] = None
                         errors[i] = str(exc) or type(exc).__name__
-        out = pdf.copy()
-        out["raw_output"] = [None if o is None else str(o) for o in outputs]
-        out["error"] = errors
-        yield out
+        answers = [None if o is None else str(o) for o in outputs]
+        yield pa.record_batch([*batch.columns, pa.array(answers, pa.string()), pa.array(errors, pa.string())],
+                              names=[*batch.schema.names, "raw_output", "error"])
 
 
 def rate_with_model(df: DataFrame, input_col: str, loader: ModelLoader, mode: str,
@@ -93,13 +93,14 @@ def rate_with_model(df: DataFrame, input_col: str, loader: ModelLoader, mode: st
     ctx = list(context_cols or [])
     schema = StructType(df.schema.fields + [StructField("raw_output", StringType()),
                                             StructField("error", StringType())])
-    key = model_key if model_key is not None else id(loader)
+    # Workers outlive jobs, so the key must tell the content of loaders apart.
+    key = model_key if model_key is not None else hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
 
-    def run(pdfs):
-        return answer_batches(pdfs, loader, key, input_col, ctx, batch_size)
+    def run(batches):
+        return answer_batches(batches, loader, key, input_col, ctx, batch_size)
 
     source = df.repartition(min_partitions) if min_partitions else df
-    answered = source.mapInPandas(run, schema)
+    answered = source.mapInArrow(run, schema)
     return answered.withColumn("rating", parse_rating(F.col("raw_output"), mode))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.scores import cast_score
 from starcast.operators import cleaning, reports
-from starcast.operators.versions import current_versions
+from starcast.operators.versions import current_versions, latest_per_key
 from starcast.session import new_job_dir
 from starcast.sources.tables import REVIEW_FEED, read_table, write_table
 
@@ -40,7 +40,7 @@ def current_reviews_view(spark: SparkSession, tables_dir: str,
     if columns is not None:
         keep = ["review_id", "loaded_at"] + [c for c in columns if c not in ("review_id", "loaded_at")]
         rows = rows.select(*keep)
-    return current_versions(rows)
+    return latest_per_key(rows, "review_id", ["loaded_at"])
 
 
 def cast_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:

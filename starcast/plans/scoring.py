@@ -97,26 +97,31 @@ def run_predictions(spark: SparkSession, tables_dir: str, run_id: int | None) ->
     return confidence.with_prediction(latest, runs)
 
 
+CASCADE_COLUMNS = ["review_id", "label", "ml_prediction", "confidence", "route", "final_prediction"]
+
+
 def cascade_frame(spark: SparkSession, tables_dir: str, mode: str, run_id: int = RUN_ID,
                   threshold: float = confidence.THRESHOLD) -> DataFrame:
     """One run's cascade with recorded answers of ``mode`` as the second model, with labels."""
     preds = run_predictions(spark, tables_dir, run_id).select("review_id", "ml_prediction", "confidence")
     merged = cascade_with_answers(preds, answers(spark, tables_dir), mode, threshold)
     labelled = merged.join(_labels(spark, tables_dir), "review_id", "left")
-    return labelled.select("review_id", "label", "ml_prediction", "confidence", "route",
-                           "final_prediction")
+    return labelled.select(*CASCADE_COLUMNS, "error")
+
+
+def written_cascade(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
+    """The cascade of run 102 as a table, each failed call with its error."""
+    return write_table(cascade_frame(spark, tables_dir, mode), new_job_dir(spark, f"cascade_with_{mode}"))
 
 
 def cascade_with_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cascade for run 102; the merged predictions are written and returned."""
-    return write_table(cascade_frame(spark, tables_dir, "classifier"),
-                       new_job_dir(spark, "cascade_with_classifier"))
+    return written_cascade(spark, tables_dir, "classifier").select(*CASCADE_COLUMNS)
 
 
 def cascade_with_generator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cascade for run 102 with recorded generator answers; written and returned."""
-    return write_table(cascade_frame(spark, tables_dir, "generator"),
-                       new_job_dir(spark, "cascade_with_generator"))
+    return written_cascade(spark, tables_dir, "generator").select(*CASCADE_COLUMNS)
 
 
 def merge_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +131,8 @@ def merge_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written classifier cascade of run 102, rows with a label only."""
-    return cascade_with_classifier(spark, tables_dir).filter(F.col("label").isNotNull())
+    """The classifier cascade of run 102, rows with a label only."""
+    return cascade_frame(spark, tables_dir, "classifier").filter(F.col("label").isNotNull())
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,12 +81,12 @@ def preprocess_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_training_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key, label, text and stems of the preprocessed reviews."""
-    return preprocess_reviews(spark, tables_dir).select("review_id", "score", "text", "stems")
+    return preprocess_reviews_frame(spark, tables_dir).select("review_id", "score", "text", "stems")
 
 
 def build_prompt_job(spark: SparkSession, tables_dir: str, max_chars: int = 2000) -> DataFrame:
     """The generator prompt of every preprocessed review."""
-    pre = preprocess_reviews(spark, tables_dir)
+    pre = preprocess_reviews_frame(spark, tables_dir)
     return pre.select("review_id", build_prompt("text", max_chars).alias("prompt"))
 
 

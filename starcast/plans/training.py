@@ -12,13 +12,14 @@ from starcast.operators.cascade import cascade_with_answers
 from starcast.operators.model import RatingModel, fit_rating_model
 from starcast.operators.text_prep import preprocess
 from starcast.plans.reviews import clean_reviews_frame, current_reviews_view
-from starcast.plans.text import preprocess_reviews
+from starcast.plans.text import preprocess_reviews, preprocess_reviews_frame
 from starcast.session import new_job_dir
 from starcast.sources.tables import MODEL_ANSWERS, read_table, write_table
 
 RATIO = 0.8
 SEED = 42
 IMBALANCE_THRESHOLD = 20.0
+STARS = (1, 2, 3, 4, 5)
 
 
 def _split(pre: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,18 +29,18 @@ def _split(pre: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each preprocessed review's side of the 80/20 split."""
-    pre = preprocess_reviews(spark, tables_dir)
+    pre = preprocess_reviews_frame(spark, tables_dir)
     return pre.select("review_id", sampling.split_column("review_id", RATIO, SEED).alias("split"))
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preprocessed reviews per star label."""
-    return sampling.class_counts(preprocess_reviews(spark, tables_dir), "score")
+    return sampling.class_counts(preprocess_reviews_frame(spark, tables_dir), "score")
 
 
 def imbalance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest over smallest class and each class's keep fraction."""
-    return sampling.imbalance_ratio(sampling.class_counts(preprocess_reviews(spark, tables_dir), "score"))
+    return sampling.imbalance_ratio(sampling.class_counts(preprocess_reviews_frame(spark, tables_dir), "score"))
 
 
 def undersample(spark: SparkSession, tables_dir: str,
@@ -57,7 +58,7 @@ def undersample_threshold_5(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed term counts of every preprocessed review."""
-    pre = preprocess_reviews(spark, tables_dir).select("review_id", "stems")
+    pre = preprocess_reviews_frame(spark, tables_dir).select("review_id", "stems")
     tf = features.term_frequencies(pre, "stems", "tf")
     return features.explode_vector(tf, ["review_id"], "tf", "bucket", "tf")
 
@@ -97,11 +98,16 @@ class TrainedRatingModel:
     scored_test: DataFrame
 
 
-def train_and_score(spark: SparkSession, tables_dir: str,
-                    threshold: float = IMBALANCE_THRESHOLD) -> TrainedRatingModel:
-    """Split, rebalance train, fit on train only, save the model, score and write test."""
+def train_and_score(spark: SparkSession, tables_dir: str, threshold: float = IMBALANCE_THRESHOLD,
+                    labels: tuple[int, ...] | None = None) -> TrainedRatingModel:
+    """Split, rebalance train, fit on train only, save the model, score and write test.
+
+    With ``labels`` only reviews with one of them take part.
+    """
     job_dir = new_job_dir(spark, "train_rating_model")
     pre = preprocess_reviews(spark, tables_dir).select("review_id", "score", "text", "stems")
+    if labels is not None:
+        pre = pre.filter(F.col("score").isin(*labels))
     train, test = _split(pre)
     train = sampling.undersample(train, "score", "review_id", threshold, SEED)
     model = fit_rating_model(train, "score", "stems")
@@ -117,6 +123,15 @@ def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_and_score(spark, tables_dir).scored_test
 
 
+def train_star_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored test rows of a model of ordinary 1 to 5 star reviews.
+
+    Stray scores (such as 0, 6 or -1) are so rare that rebalancing to them
+    would leave next to nothing to learn from.
+    """
+    return train_and_score(spark, tables_dir, labels=STARS).scored_test
+
+
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions and class probabilities of the fitted model for test rows."""
     return train_rating_model(spark, tables_dir).select("review_id", "prediction", "probability",
@@ -125,7 +140,7 @@ def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def majority_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of always predicting train's most frequent label (ties: smaller)."""
-    pre = preprocess_reviews(spark, tables_dir).select(
+    pre = preprocess_reviews_frame(spark, tables_dir).select(
         "review_id", "score", sampling.split_column("review_id", RATIO, SEED).alias("split"))
     per_label = pre.groupBy("score").agg(
         F.count_if(F.col("split") == "train").alias("train_n"),
@@ -151,9 +166,15 @@ def batch_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(scored, new_job_dir(spark, "batch_score_history"))
 
 
-def rate_reviews_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rate_stars_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole rating job for ordinary 1 to 5 star reviews."""
+    return rate_reviews_end_to_end(spark, tables_dir, STARS)
+
+
+def rate_reviews_end_to_end(spark: SparkSession, tables_dir: str,
+                            labels: tuple[int, ...] | None = None) -> DataFrame:
     """The whole rating job, with recorded classifier answers as the second model."""
-    scored = train_and_score(spark, tables_dir).scored_test.select(
+    scored = train_and_score(spark, tables_dir, labels=labels).scored_test.select(
         "review_id", F.col("score").alias("label"), F.col("prediction").alias("ml_prediction"),
         "confidence")
     answers = read_table(spark, tables_dir, MODEL_ANSWERS)
@@ -168,6 +189,6 @@ def rate_reviews_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out reviews whose normalised text also occurs in train (optimistic accuracy)."""
-    pre = preprocess_reviews(spark, tables_dir).select(
+    pre = preprocess_reviews_frame(spark, tables_dir).select(
         "review_id", "score", "text", sampling.split_column("review_id", RATIO, SEED).alias("split"))
     return sampling.split_leakage(pre)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,9 +37,10 @@ RECORD_SCHEMA = StructType(
     + [StructField(f"raw_{n}", StringType()) for n in SNAKE_NAMES])
 
 
-def ends_inside_quotes(body: str) -> bool:
-    """True when the body stops inside a quoted field (an odd number of quotes)."""
-    return body.count('"') % 2 == 1
+# Follows every body; it becomes a record of its own unless the body ends inside quotes.
+END_MARK = "\ue000end\ue000"
+# Stands for a carriage return without a line feed, which doesn't end a record.
+LONE_RETURN = "\ue001"
 
 
 def split_records(body: str) -> tuple[list[str], list[list[str | None]], bool]:
@@ -50,13 +53,19 @@ def split_records(body: str) -> tuple[list[str], list[list[str | None]], bool]:
     """
     if body.startswith(BOM):
         body = body[1:]
-    reader = csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
-    rows = [r for r in reader]
+    csv.field_size_limit(sys.maxsize)
+    body = re.sub(r"\r(?!\n)", LONE_RETURN, body)
+    reader = csv.reader(io.StringIO(f"{body}\n{END_MARK}", newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
+    rows = [[f and f.replace(LONE_RETURN, "\r") for f in r] for r in reader if r != []]
+    truncated = rows[-1] != [END_MARK]
+    if truncated:
+        rows[-1][-1] = rows[-1][-1].removesuffix(f"\n{END_MARK}")
+    else:
+        rows.pop()
     if not rows:
         return [], [], False
     header = [(h or "").strip().lower() for h in rows[0]]
-    records = [r for r in rows[1:] if r != []]
-    return header, records, ends_inside_quotes(body)
+    return header, rows[1:], truncated
 
 
 def _parse_bodies(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -24,8 +24,6 @@ from starcast.operators.reports import MICROS_PER_DAY, review_day
 from starcast.sources import csv_uploads
 from starcast.streaming.sinks import upsert_by_key, write_batch
 
-# How far event time may run ahead of an arriving copy of the same row.
-DEDUP_DELAY = "1 day"
 # Process what has landed, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
 
@@ -39,15 +37,17 @@ def run_until_caught_up(query_starter: Callable[[], StreamingQuery]) -> None:
 
 
 def distinct_deliveries(feed_stream: DataFrame) -> DataFrame:
-    """Feed deliveries with exact repeats removed, keeping state one watermark long."""
-    return (feed_stream.withWatermark("loaded_at", DEDUP_DELAY)
-            .dropDuplicates(["review_id", "loaded_at"]))
+    """Feed deliveries with exact repeats removed.
+
+    The keys met so far are kept as state without an end, because a row may
+    arrive any time after newer ones and must not be taken for a late repeat.
+    """
+    return feed_stream.dropDuplicates(["review_id", "loaded_at"])
 
 
 def distinct_scores(score_stream: DataFrame) -> DataFrame:
-    """Score rows with repeated score_ids removed (copies share scored_at)."""
-    return (score_stream.withWatermark("scored_at", DEDUP_DELAY)
-            .dropDuplicates(["score_id", "scored_at"]))
+    """Score rows with repeated score_ids removed, however late they arrive."""
+    return score_stream.dropDuplicates(["score_id", "scored_at"])
 
 
 def start_route_scores(score_stream: DataFrame, runs: DataFrame, high_path: str, low_path: str,
@@ -104,8 +104,7 @@ def start_routing_counts_by_hour(score_stream: DataFrame, runs: DataFrame, table
                                  trigger: dict | None = None) -> StreamingQuery:
     """High and low counts per run and UTC hour of scoring.
 
-    Hourly windows on scored_at with a watermark, so finished hours leave the
-    state store; updated counts are upserted (larger totals win).
+    Hours stay open for late scores; updated counts are upserted (larger totals win).
     """
     routed = with_prediction(distinct_scores(score_stream), runs) \
         .withColumn("route", route_column("confidence", threshold))

@@ -245,7 +245,7 @@ def test_inference_runs_above_the_confidence_filter(spark):
     preds = spark.createDataFrame([(1, 5, 0.5, "t")], "review_id long, ml_prediction int, confidence double, text string")
     plan = cascade_with_model(preds, "text", flaky_model, "classifier")._jdf.queryExecution().optimizedPlan().toString()
     lines = plan.splitlines()
-    python_at = next(i for i, line in enumerate(lines) if "MapInPandas" in line)
+    python_at = next(i for i, line in enumerate(lines) if "MapInArrow" in line)
     assert any("Filter" in line and "confidence" in line for line in lines[python_at:])
 
 

@@ -28,12 +28,12 @@ def test_run_cascade_filters_the_run_at_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,102)]" in p
 
 
-def test_review_versions_combine_map_side(spark, data_root):
+def test_current_reviews_take_one_shuffle(spark, data_root):
     p = plan(reviews.current_reviews_view(spark, f"{data_root}/sf0.01"))
     assert "REPARTITION_BY_COL" not in p
     lines = p.splitlines()
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 2
+    assert len(exchanges) == 1
     for i in exchanges:
         assert any("partial_" in line for line in lines[i + 1:i + 4])
 
