@@ -22,8 +22,10 @@ Without labelled texts of both classes, every score is 0.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -122,32 +124,42 @@ def kernel_features(words: list[str]) -> list[dict[int, float]]:
     return found
 
 
-def disguised(words: list[str]) -> list[str]:
-    """Each word as people hide it: with another character at one place, and between all letters."""
+def with_disguises(words: dict[str, float], most: int) -> dict[str, float]:
+    """The words, and the first ones also as people hide them, with half the weight in all.
+
+    A hidden word has another character at one place, or between all letters.
+    """
     marks = ".*1-x_"
-    return [form for i, w in enumerate(words) if len(w) >= 4 for mark in [marks[i % len(marks)]]
-            for form in (w[: 1 + i % (len(w) - 1)] + mark + w[1 + i % (len(w) - 1) :], mark.join(w))]
+    hidden = {form: weight / 4 for i, (w, weight) in enumerate(islice(words.items(), most)) if len(w) >= 4
+              for mark in [marks[i % len(marks)]]
+              for form in (w[: 1 + i % (len(w) - 1)] + mark + w[1 + i % (len(w) - 1) :], mark.join(w))}
+    return hidden | words
 
 
-def fit_machine(toxic: list[str], harmless: list[str]) -> tuple[np.ndarray, float]:
-    """A support vector machine on landmark similarities, as a table of subsequence weights and a bias."""
-    landmarks = toxic[: LANDMARKS * 2 // 3] + harmless[: LANDMARKS // 3]
+def fit_machine(toxic: dict[str, float], harmless: dict[str, float]) -> tuple[np.ndarray, float]:
+    """A support vector machine on landmark similarities, as a table of subsequence weights and a bias.
+
+    Both classes are words with their weights, the most telling first.
+    """
+    landmarks = [*islice(toxic, LANDMARKS * 2 // 3), *islice(harmless, LANDMARKS // 3)]
+    weights = with_disguises(toxic, DISGUISED), with_disguises(harmless, 10 * DISGUISED)
+    examples = [*weights[0], *weights[1]]
     own = kernel_features(landmarks)
     places = {code: i for i, code in enumerate(sorted({code for vector in own for code in vector}))}
     basis = np.zeros((len(places), len(landmarks)), np.float32)
     for j, vector in enumerate(own):
         for code, x in vector.items():
             basis[places[code], j] = x
-    similar = np.zeros((len(toxic) + len(harmless), len(landmarks)), np.float32)
-    for i, vector in enumerate(kernel_features(toxic + harmless)):
+    similar = np.zeros((len(examples), len(landmarks)), np.float32)
+    for i, vector in enumerate(kernel_features(examples)):
         if known := [(places[code], x) for code, x in vector.items() if code in places]:
             at, x = zip(*known)
             similar[i] = np.array(x, np.float32) @ basis[list(at)]
     values, vectors = np.linalg.eigh((basis.T @ basis).astype(np.float64))
     whiten = vectors * np.where(values > 1e-6, np.maximum(values, 1e-6) ** -0.5, 0) @ vectors.T
     x = similar @ whiten
-    y = np.r_[np.ones(len(toxic)), -np.ones(len(harmless))]
-    share = np.where(y > 0, 0.5 / len(toxic), 0.5 / len(harmless))
+    y = np.repeat([1.0, -1.0], [len(w) for w in weights])
+    share = np.concatenate([np.array(list(w.values())) / sum(w.values()) for w in weights]) / 2
     # Squared hinge loss, by Newton steps on the examples inside the margin.
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
@@ -184,16 +196,17 @@ def train_toxicity_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     if toxic.all() or not toxic.any():
         return model
     worst, best = telling_words(texts, toxic)
-    clean_words = sorted({w for text, label in zip(texts, toxic) if not label for w in text.lower().split()}, key=hash_order)
+    all_clean = {w for text, label in zip(texts, toxic) if not label for w in text.lower().split()}
+    clean_words = sorted(all_clean, key=hash_order)
     column = pa.array(texts, pa.string())
     for _ in range(fits):
-        common = lambda found: sorted(set(found), key=lambda w: (-found.count(w), w))
-        harmless = list(dict.fromkeys([*common(best), *clean_words]))[:HARMLESS_WORDS]
-        positive = [w for w in common(worst) if w not in set(harmless)]
+        harmless = dict(Counter(best).most_common(HARMLESS_WORDS))
+        harmless |= {w: 1 for w in islice(clean_words, HARMLESS_WORDS - len(harmless)) if w not in harmless}
+        # A word that clean texts hold too tells nothing, however many toxic texts it was chosen for.
+        positive = {w: n for w, n in Counter(worst).most_common() if w not in all_clean}
         if not positive:
             return model
-        model.table, model.bias = fit_machine(positive + disguised(positive[:DISGUISED]),
-                                              harmless + disguised(harmless[: 10 * DISGUISED]))
+        model.table, model.bias = fit_machine(positive, harmless)
         chosen = worst_words(column, model.table)
         worst = [w for w, label in zip(chosen, toxic) if label and w]
         best += [w for w, label in zip(chosen, toxic) if not label and w]
