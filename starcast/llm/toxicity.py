@@ -25,7 +25,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -151,7 +151,8 @@ def fit_machine(toxic: dict[str, float], harmless: dict[str, float]) -> tuple[np
         for code, x in vector.items():
             basis[places[code], j] = x
     similar = np.zeros((len(examples), len(landmarks)), np.float32)
-    for i, vector in enumerate(kernel_features(examples)):
+    parts = (kernel_features(examples[at : at + 1000]) for at in range(0, len(examples), 1000))
+    for i, vector in enumerate(chain.from_iterable(parts)):
         if known := [(places[code], x) for code, x in vector.items() if code in places]:
             at, x = zip(*known)
             similar[i] = np.array(x, np.float32) @ basis[list(at)]
@@ -174,7 +175,7 @@ def fit_machine(toxic: dict[str, float], harmless: dict[str, float]) -> tuple[np
 
 def telling_words(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[str]]:
     """First guess: for each toxic text the word whose beginning is most typical of toxic texts."""
-    held = [{w[:4] for w in text.lower().split() if len(w) >= 4} for text in texts]
+    held = ({w[:4] for w in text.lower().split() if len(w) >= 4} for text in texts)
     counts: dict[str, list[int]] = {}
     for stems, label in zip(held, toxic):
         for stem in stems:
