@@ -14,13 +14,14 @@ def _bad_probabilities(p: Column) -> Column:
     return p.isNull() | (F.size(p) == 0) | F.exists(p, lambda x: x.isNull() | F.isnan(x))
 
 
-def with_prediction(scores: DataFrame, runs: DataFrame) -> DataFrame:
+def with_prediction(scores: DataFrame, runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ml_prediction and confidence to (already distinct) score rows.
 
     ml_prediction = first_class of the run + position of the largest
     probability (first on ties); confidence = that probability.  Null, empty
     or NaN-holding probabilities give nulls.  The run table is tiny and joins
-    by broadcast when its size estimate is under Spark's threshold.
+    by broadcast when its size estimate is under Spark's threshold.  ``keep``
+    names further columns of either table to hand on.
     """
     joined = scores.join(runs.select("run_id", "first_class"), "run_id", "left")
     p = F.col("probability")
@@ -30,7 +31,7 @@ def with_prediction(scores: DataFrame, runs: DataFrame) -> DataFrame:
         "score_id", "run_id", "review_id", "scored_at",
         F.when(~bad, F.col("first_class") + F.array_position(p, top).cast("int") - 1)
         .cast("int").alias("ml_prediction"),
-        F.when(~bad, top).cast("double").alias("confidence"),
+        F.when(~bad, top).cast("double").alias("confidence"), *keep,
     )
 
 
@@ -78,37 +79,23 @@ def latest_scores_per_review(preds: DataFrame) -> DataFrame:
     return agg.select("review_id", *[F.col(f"r.{c}").alias(c) for c in cols], "runs")
 
 
-def run_agreement(per_run: DataFrame, run_ids: list[int]) -> DataFrame:
+def run_agreement(per_run: DataFrame) -> DataFrame:
     """Agreement of every ordered pair of runs on the reviews both scored.
 
-    Reviews are pivoted to one row with a prediction per run (one shuffle on
-    review_id), then each pair is a set of conditional counts in a single
-    aggregate; no review's scorings are ever paired up row by row.
+    Each review becomes the list of its (run, prediction) entries, one per run.
+    Reviews with equal lists are counted together first, so pairs of runs are
+    only formed once per distinct list and not once per review.
     """
-    runs = sorted(run_ids)
-    wide = per_run.groupBy("review_id").pivot("run_id", runs).agg(
-        F.first(F.struct(F.lit(True).alias("seen"), F.col("ml_prediction").alias("p"))))
-    aggs, pairs = [], []
-    for i, a in enumerate(runs):
-        for b in runs[i + 1:]:
-            ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
-            both = ca.isNotNull() & cb.isNotNull()
-            pred = both & ca["p"].isNotNull() & cb["p"].isNotNull()
-            tag = f"{a}_{b}"
-            aggs += [F.count_if(both).alias(f"c_{tag}"), F.count_if(pred).alias(f"p_{tag}"),
-                     F.count_if(pred & (ca["p"] == cb["p"])).alias(f"a_{tag}")]
-            pairs.append((a, b, tag))
-    if not pairs:
-        schema = "run_a bigint, run_b bigint, common bigint, both_predicted bigint, agree bigint, agreement double"
-        return per_run.sparkSession.createDataFrame([], schema)
-    counts = wide.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).cast("bigint").alias("run_a"), F.lit(b).cast("bigint").alias("run_b"),
-                 F.col(f"c_{t}").cast("bigint").alias("common"),
-                 F.col(f"p_{t}").cast("bigint").alias("both_predicted"),
-                 F.col(f"a_{t}").cast("bigint").alias("agree"))
-        for a, b, t in pairs])).alias("r")
-    out = counts.select(rows).select("r.*")
+    entry = F.struct("run_id", F.col("ml_prediction").alias("p"))
+    lists = per_run.groupBy("review_id").agg(F.array_sort(F.collect_list(entry)).alias("runs"))
+    counted = lists.groupBy("runs").agg(F.count(F.lit(1)).alias("n"))
+    a = counted.select("runs", "n", F.explode("runs").alias("a"))
+    pairs = a.select("n", "a", F.explode(F.filter("runs", lambda r: r["run_id"] > F.col("a.run_id"))).alias("b"))
+    both = F.col("a.p").isNotNull() & F.col("b.p").isNotNull()
+    out = pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.sum("n").alias("common"),
+        F.sum(F.when(both, F.col("n")).otherwise(0)).alias("both_predicted"),
+        F.sum(F.when(F.col("a.p") == F.col("b.p"), F.col("n")).otherwise(0)).alias("agree"))
     return out.withColumn("agreement", F.when(F.col("both_predicted") > 0,
                                               F.col("agree") / F.col("both_predicted")).cast("double"))
 

@@ -12,6 +12,7 @@ A failure to load the model fails the task, and so the job.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -104,14 +105,28 @@ def rate_with_model(df: DataFrame, input_col: str, loader: ModelLoader, mode: st
     return answered.withColumn("rating", parse_rating(F.col("raw_output"), mode))
 
 
+def text_windows(text: str, tokenizer) -> list[str]:
+    """``text`` in consecutive pieces that each fit the tokenizer's window; nothing is left out."""
+    size = tokenizer.model_max_length - tokenizer.num_special_tokens_to_add()
+    offsets = tokenizer(text, add_special_tokens=False, return_offsets_mapping=True)["offset_mapping"]
+    if len(offsets) <= size:
+        return [text]
+    # A piece can take a few tokens more alone than it takes within the text.
+    size -= size // 8
+    cuts = [0, *(start for start, _ in offsets[size::size]), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 class HuggingFaceLoader:
     """Model loader for a local Hugging Face ``transformers`` pipeline.
 
     ``mode="classifier"`` builds a text-classification pipeline and answers
-    with each input's top label (such as ``"4 stars"``); ``mode="generator"``
-    builds a text-to-text generation pipeline and answers with the generated
-    text.  Inputs longer than the model's window are truncated by the
-    tokenizer.  ``transformers`` is imported on the worker when the model is
+    with each input's top label (such as ``"4 stars"``); a text longer than the
+    model's window is rated piece by piece, each label's scores being added up
+    in proportion to the pieces' lengths.  ``mode="generator"`` builds a
+    text-to-text generation pipeline and answers with the generated text.  Its
+    prompts go in whole, as a cut would remove their closing cue; a prompt that
+    the model can't take fails its own row.  ``transformers`` is imported on the worker when the model is
     first loaded, so it must be installed on the executors.
     """
 
@@ -128,12 +143,17 @@ class HuggingFaceLoader:
             pipe = transformers.pipeline("text-classification", model=self.model_name, device=self.device)
 
             def predict(texts):
-                return [r["label"] for r in pipe(list(texts), truncation=True)]
+                pieces = [(i, piece) for i, text in enumerate(texts) for piece in text_windows(text, pipe.tokenizer)]
+                totals = [Counter() for _ in texts]
+                for (i, piece), scores in zip(pieces, pipe([piece for _, piece in pieces], top_k=None)):
+                    for r in scores:
+                        totals[i][r["label"]] += r["score"] * max(len(piece), 1)
+                return [total.most_common(1)[0][0] for total in totals]
         else:
             pipe = transformers.pipeline("text2text-generation", model=self.model_name, device=self.device)
 
             def predict(texts):
-                out = pipe(list(texts), max_new_tokens=self.max_new_tokens, truncation=True)
+                out = pipe(list(texts), max_new_tokens=self.max_new_tokens)
                 return [r["generated_text"] for r in out]
 
         return predict

@@ -34,15 +34,14 @@ def per_class_metrics(pairs: DataFrame, label_col: str = "label", prediction_col
     """
     by = list(by or [])
     conf = confusion_counts(pairs, label_col, prediction_col, by)
-    zero = F.lit(0).cast("bigint")
-    as_label = conf.select(*by, F.col("label").alias("class_label"), F.col("n").alias("support"),
-                           zero.alias("predicted"),
-                           F.when(F.col("label") == F.col("prediction"), F.col("n"))
-                           .otherwise(zero).alias("tp"))
-    as_pred = conf.filter(F.col("prediction").isNotNull()).select(
-        *by, F.col("prediction").alias("class_label"), zero.alias("support"),
-        F.col("n").alias("predicted"), zero.alias("tp"))
-    per_class = as_label.unionByName(as_pred).groupBy(*by, "class_label").agg(
+    n, zero = F.col("n"), F.lit(0).cast("bigint")
+    hit = F.when(F.col("label") == F.col("prediction"), n).otherwise(zero)
+    as_label = F.struct(F.col("label").alias("class_label"), n.alias("support"), zero.alias("predicted"),
+                        hit.alias("tp"))
+    as_pred = F.struct(F.col("prediction").alias("class_label"), zero.alias("support"), n.alias("predicted"),
+                       zero.alias("tp"))
+    parts = F.when(F.col("prediction").isNull(), F.array(as_label)).otherwise(F.array(as_label, as_pred))
+    per_class = conf.select(*by, F.explode(parts).alias("part")).select(*by, "part.*").groupBy(*by, "class_label").agg(
         F.sum("support").cast("bigint").alias("support"),
         F.sum("predicted").cast("bigint").alias("predicted"),
         F.sum("tp").cast("bigint").alias("tp"))
@@ -95,15 +94,15 @@ def stage_report(pairs: DataFrame, label_col: str = "label", prediction_col: str
 
     Columns: ``by``, label, total, correct, accuracy, weighted_f1,
     weighted_precision, weighted_recall; the weighted figures are set on the
-    overall rows only.
+    overall rows only.  All rows come from one evaluation of ``pairs``.
     """
     by = list(by or [])
-    none = F.lit(None).cast("double")
-    per_label = per_class_accuracy(pairs, label_col, prediction_col, by).select(
-        *by, "label", "total", "correct", "accuracy", none.alias("weighted_f1"),
-        none.alias("weighted_precision"), none.alias("weighted_recall"))
-    overall = classification_report(pairs, label_col, prediction_col, by).filter(F.col("n") > 0).select(
-        *by, F.lit(None).cast("int").alias("label"), F.col("n").alias("total"),
-        F.col("tp").alias("correct"), "accuracy", "weighted_f1", "weighted_precision",
-        "weighted_recall")
-    return per_label.unionByName(overall)
+    per_class = per_class_metrics(pairs, label_col, prediction_col, by).filter(F.col("support") > 0)
+    rows = per_class.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("overall")).groupBy(
+        *by, "overall", F.when(~F.col("overall"), F.col("class_label")).alias("label")).agg(
+        F.sum("support").alias("total"), F.sum("tp").alias("correct"),
+        *[F.sum(F.col("support") * F.col(c)).alias(c) for c in ("f1", "precision", "recall")])
+    total = F.col("total")
+    return rows.select(*by, "label", "total", "correct", (F.col("correct") / total).cast("double").alias("accuracy"),
+                       *[F.when(F.col("overall"), F.col(c) / total).alias(f"weighted_{c}")
+                         for c in ("f1", "precision", "recall")])

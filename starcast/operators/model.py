@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.features import NUM_BUCKETS, hashing_tf
+from starcast.sources.tables import read_if_there
 
-MAX_CLASSES = 10_000
+REGISTRY_SCHEMA = "published_ns bigint, model_path string"
 
 
 @dataclass
@@ -69,12 +71,10 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
     reaches the driver: the label list).
     """
     terms_cols = [terms_col] if isinstance(terms_col, str) else list(terms_col)
-    labels = [r[0] for r in train.select(label_col).distinct().orderBy(label_col)
-              .limit(MAX_CLASSES + 1).collect() if r[0] is not None]
+    labels = [r[0] for r in train.select(label_col).distinct().orderBy(label_col).collect()
+              if r[0] is not None]
     if not labels:
         raise ValueError("no labelled training rows")
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
     pairs = []
     for i, lab in enumerate(labels):
         pairs += [F.lit(lab), F.lit(float(i))]
@@ -99,3 +99,18 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
     fitted = Pipeline(stages=stages).fit(indexed)
     to_label = IndexToString(inputCol="__index", outputCol="__label", labels=[str(x) for x in labels])
     return RatingModel(PipelineModel(stages=fitted.stages + [to_label]))
+
+
+def publish_model(spark: SparkSession, registry: str, model_path: str) -> None:
+    """Make a saved model the registry's newest.
+
+    Entries are only ever added, so jobs that read the registry meanwhile go on undisturbed.
+    """
+    entry = spark.createDataFrame([(time.time_ns(), model_path)], REGISTRY_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(registry)
+
+
+def newest_model_path(spark: SparkSession, registry: str) -> str | None:
+    """The folder of the model published last, or None if there is none."""
+    entries = read_if_there(spark, registry, REGISTRY_SCHEMA)
+    return entries.agg(F.max_by("model_path", "published_ns")).first()[0]

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many classes the keep fractions are joined instead of inlined.
-MAX_INLINE_CLASSES = 10_000
 _TWO_POW_32 = 4294967296.0
 
 
@@ -64,55 +62,29 @@ def imbalance_ratio(counts: DataFrame) -> DataFrame:
     )
 
 
-def _collect_class_counts(df: DataFrame, label_col: str) -> dict | None:
-    """Per-class counts on the driver, or None when there are too many classes."""
-    counts = class_counts(df, label_col)
-    rows = counts.limit(MAX_INLINE_CLASSES + 1).collect()
-    if len(rows) > MAX_INLINE_CLASSES:
-        return None
-    return {r["label"]: r["reviews"] for r in rows}
-
-
 def undersample(df: DataFrame, label_col: str = "score", id_col: str = "review_id",
                 threshold: float = 20.0, seed: int = 42, method: str = "hash") -> DataFrame:
     """Thin large classes when largest / smallest class reaches ``threshold``.
 
     Each row of class c is kept with probability min / n_c, decided by a hash
-    salted differently from the split.  The per-class fractions are inlined as
-    a literal map when the class count is small (the usual case), so the rows
-    are filtered in place with no shuffle; with more classes they are joined.
-    ``method="random"`` uses Spark's seeded ``sampleBy`` instead (its choice
-    depends on the partition layout).
+    salted differently from the split.  The class counts come to the driver (a
+    classifier holds a row of weights per class there anyway), so the rows are
+    filtered in place with no shuffle.  Rows without a label don't count as a
+    class and go when classes are thinned.  ``method="random"`` uses Spark's
+    seeded ``sampleBy`` instead (its choice depends on the partition layout).
     """
     if method not in ("hash", "random"):
         raise ValueError(f"unknown sampling method {method!r}")
-    u = unit_hash(id_col, f"{seed}:undersample:")
-    counts = _collect_class_counts(df, label_col)
-    if counts is not None:
-        if not counts:
-            return df
-        present = [v for k, v in counts.items() if k is not None]
-        if not present:
-            return df
-        smallest, largest = min(present), max(present)
-        if largest / smallest < threshold:
-            return df
-        if method == "random":
-            fractions = {k: smallest / v for k, v in counts.items() if k is not None}
-            return df.sampleBy(label_col, fractions, seed)
-        pairs = []
-        for label, n in counts.items():
-            if label is not None:
-                pairs += [F.lit(label), F.lit(smallest / n)]
-        fraction = F.element_at(F.create_map(*pairs), F.col(label_col))
-        return df.filter(u < fraction)
-    fractions = imbalance_ratio(class_counts(df, label_col))
-    ratio = fractions.agg(F.max("ratio")).first()[0]
-    if ratio is None or ratio < threshold:
+    labelled = df.filter(F.col(label_col).isNotNull())
+    counts = {r["label"]: r["reviews"] for r in class_counts(labelled, label_col).collect()}
+    if not counts or max(counts.values()) / min(counts.values()) < threshold:
         return df
-    joined = df.join(fractions.select(F.col("label").alias("__label"), "keep_fraction"),
-                     F.col(label_col) == F.col("__label"))
-    return joined.filter(u < F.col("keep_fraction")).drop("__label", "keep_fraction")
+    fractions = {label: min(counts.values()) / n for label, n in counts.items()}
+    if method == "random":
+        return df.sampleBy(label_col, fractions, seed)
+    pairs = [F.lit(x) for pair in fractions.items() for x in pair]
+    return df.filter(unit_hash(id_col, f"{seed}:undersample:")
+                     < F.element_at(F.create_map(*pairs), F.col(label_col)))
 
 
 def split_leakage(rows: DataFrame, split_col: str = "split", text_col: str = "text",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple, unchanged.
 
     A hash aggregate of ``max_by`` over a struct, so a key's rows are reduced

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.functions.scores import cast_score
 from starcast.operators import cleaning, reports
 from starcast.operators.versions import current_versions, latest_per_key
-from starcast.session import new_job_dir
-from starcast.sources.tables import REVIEW_FEED, read_table, write_table
+from starcast.session import lasting_dir, new_job_dir
+from starcast.sources.tables import REVIEW_FEED, merge_new_rows, read_table, write_table
 
 # Columns the rating classifier does not use.
 UNUSED_COLUMNS = [
@@ -23,9 +23,18 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every review, written as the keyed review table."""
-    cur = current_versions(feed(spark, tables_dir))
-    return write_table(cur, new_job_dir(spark, "current_reviews"))
+    """Current version of every review, from the lasting table of deliveries."""
+    return current_versions(stored_deliveries(spark, tables_dir))
+
+
+def stored_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed into the lasting table of deliveries and return the table.
+
+    It keeps every delivery once, so that the number of a review's versions stays
+    right whatever is merged again; a run that brings nothing new changes nothing.
+    """
+    return merge_new_rows(feed(spark, tables_dir), lasting_dir(spark, "deliveries", tables_dir),
+                          ["review_id", "loaded_at"])
 
 
 def current_reviews_view(spark: SparkSession, tables_dir: str,

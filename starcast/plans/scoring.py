@@ -17,7 +17,6 @@ from starcast.sources.tables import MODEL_ANSWERS, MODEL_SCORES, SCORING_RUNS, r
 
 RUN_ID = 102
 SWEEP = [round(0.50 + 0.05 * i, 2) for i in range(10)]
-MAX_RUNS = 1_000
 
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +53,7 @@ def latest_scores_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often two scoring runs predict the same star for the same review."""
-    per_run = run_predictions(spark, tables_dir, None)
-    run_ids = [r[0] for r in per_run.select("run_id").distinct().limit(MAX_RUNS + 1).collect()]
-    if len(run_ids) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} scoring runs to compare")
-    return confidence.run_agreement(per_run, run_ids)
+    return confidence.run_agreement(run_predictions(spark, tables_dir, None))
 
 
 def confidence_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,13 +67,14 @@ def confidence_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.count_if(F.col("route") == "low") / F.count(F.lit(1))).cast("double").alias("low_share"))
 
 
-def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The integer label of every current review."""
     cur = current_reviews_view(spark, tables_dir, ["score"])
     return cur.select("review_id", cast_score("score").alias("label"))
 
 
-def run_predictions(spark: SparkSession, tables_dir: str, run_id: int | None) -> DataFrame:
+def run_predictions(spark: SparkSession, tables_dir: str, run_id: int | None,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One scoring per (run, review): the latest, ties to the larger score_id.
 
     Raw score rows are reduced first (copies of a score_id are identical, so
@@ -94,7 +90,7 @@ def run_predictions(spark: SparkSession, tables_dir: str, run_id: int | None) ->
                                 ["scored_at", "score_id"])
     else:
         latest = confidence.latest_per_run_review(scores)
-    return confidence.with_prediction(latest, runs)
+    return confidence.with_prediction(latest, runs, keep)
 
 
 CASCADE_COLUMNS = ["review_id", "label", "ml_prediction", "confidence", "route", "final_prediction"]
@@ -105,7 +101,7 @@ def cascade_frame(spark: SparkSession, tables_dir: str, mode: str, run_id: int =
     """One run's cascade with recorded answers of ``mode`` as the second model, with labels."""
     preds = run_predictions(spark, tables_dir, run_id).select("review_id", "ml_prediction", "confidence")
     merged = cascade_with_answers(preds, answers(spark, tables_dir), mode, threshold)
-    labelled = merged.join(_labels(spark, tables_dir), "review_id", "left")
+    labelled = merged.join(review_labels(spark, tables_dir), "review_id", "left")
     return labelled.select(*CASCADE_COLUMNS, "error")
 
 
@@ -193,7 +189,7 @@ def cascade_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame
     gen = latest_answers(ans, "generator").select("review_id", F.col("rating").alias("gen_rating"))
     rows = (routed.select("run_id", "review_id", "ml_prediction", "route")
             .join(cls, "review_id", "left").join(gen, "review_id", "left")
-            .join(_labels(spark, tables_dir), "review_id", "left")
+            .join(review_labels(spark, tables_dir), "review_id", "left")
             .filter(F.col("label").isNotNull()))
     high = F.col("route") == "high"
     stages = rows.select("run_id", "label", F.explode(F.array(
@@ -213,7 +209,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID,
     ts = thresholds or SWEEP
     preds = run_predictions(spark, tables_dir, run_id).select("review_id", "ml_prediction", "confidence")
     cls = latest_answers(answers(spark, tables_dir), "classifier").select("review_id", "rating")
-    rows = (preds.join(cls, "review_id", "left").join(_labels(spark, tables_dir), "review_id", "left")
+    rows = (preds.join(cls, "review_id", "left").join(review_labels(spark, tables_dir), "review_id", "left")
             .filter(F.col("label").isNotNull()))
     c = F.col("confidence")
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -276,7 +272,7 @@ def score_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy against mean confidence per run and tenth of confidence."""
-    labelled = predictions(spark, tables_dir).join(_labels(spark, tables_dir), "review_id")
+    labelled = predictions(spark, tables_dir).join(review_labels(spark, tables_dir), "review_id")
     return confidence.calibration(labelled, 10, ["run_id"])
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starcast.operators import features, metrics, sampling
 from starcast.operators.cascade import cascade_with_answers
-from starcast.operators.model import RatingModel, fit_rating_model
+from starcast.operators.model import RatingModel, fit_rating_model, newest_model_path, publish_model
 from starcast.operators.text_prep import preprocess
 from starcast.plans.reviews import clean_reviews_frame, current_reviews_view
 from starcast.plans.text import preprocess_reviews, preprocess_reviews_frame
-from starcast.session import new_job_dir
+from starcast.session import lasting_dir, new_job_dir
 from starcast.sources.tables import MODEL_ANSWERS, read_table, write_table
 
 RATIO = 0.8
@@ -119,8 +119,18 @@ def train_and_score(spark: SparkSession, tables_dir: str, threshold: float = IMB
 
 
 def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored test rows of a model fitted on the rebalanced train rows."""
-    return train_and_score(spark, tables_dir).scored_test
+    """Scored test rows of a model fitted on the rebalanced train rows, which is published."""
+    trained = train_and_score(spark, tables_dir)
+    publish_model(spark, lasting_dir(spark, "rating_models", tables_dir), trained.model_path)
+    return trained.scored_test
+
+
+def saved_rating_model(spark: SparkSession, tables_dir: str) -> RatingModel:
+    """The rating model published last; one is trained only if there is none."""
+    registry = lasting_dir(spark, "rating_models", tables_dir)
+    if newest_model_path(spark, registry) is None:
+        train_rating_model(spark, tables_dir)
+    return RatingModel.load(newest_model_path(spark, registry))
 
 
 def train_star_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,8 +168,7 @@ def majority_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every current review with the saved model (loaded, never refitted)."""
-    trained = train_and_score(spark, tables_dir)
-    model = RatingModel.load(trained.model_path)
+    model = saved_rating_model(spark, tables_dir)
     cur = current_reviews_view(spark, tables_dir, ["text"]).select("review_id", "text")
     prepared = preprocess(cur, "text", min_tokens=None)
     scored = model.transform(prepared).select("review_id", "prediction", "confidence")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.versions import latest_per_key
-from starcast.plans.reviews import current_reviews_view
-from starcast.session import new_job_dir
+from starcast.plans.reviews import current_reviews_view, stored_deliveries
+from starcast.session import lasting_dir, new_job_dir
 from starcast.sources import csv_uploads
-from starcast.sources.tables import REVIEW_UPLOADS, read_table, write_table
+from starcast.sources.tables import REVIEW_UPLOADS, merge_new_rows, read_table, write_table
 
 FEED_COLUMNS = ["review_id", "product_id", "user_id", "profile_name", "helpfulness_numerator",
                 "helpfulness_denominator", "score", "time", "summary", "text", "variant", "loaded_at"]
@@ -84,11 +84,16 @@ def merge_upload_records(table: DataFrame, valid: DataFrame, upload_times: DataF
 
 
 def merge_uploads_into_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The review table with upload records merged in, written and returned."""
-    done = ingest(spark, tables_dir)
+    """The review table with upload records merged in.
+
+    Feed deliveries and valid upload records each have a lasting table, to which a
+    run adds only what is new; the newest of both is a review's current row.
+    """
+    records = merge_new_rows(ingest(spark, tables_dir).valid, lasting_dir(spark, "upload_records", tables_dir),
+                             ["upload_id", "record_no"])
     times = uploads(spark, tables_dir).select("upload_id", "uploaded_at")
-    merged = merge_upload_records(current_reviews_view(spark, tables_dir), done.valid, times)
-    return write_table(merged, new_job_dir(spark, "reviews_with_uploads"))
+    current = latest_per_key(stored_deliveries(spark, tables_dir), "review_id", ["loaded_at"])
+    return merge_upload_records(current, records, times)
 
 
 def export_reviews_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

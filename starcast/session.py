@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,6 +37,12 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/starcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder that all runs of a job over the tables in ``tables_dir`` share."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/starcast/{name}/{source}"
+
+
 def make_importable(spark: SparkSession) -> None:
     """Let Python workers import this package.
 

@@ -218,9 +218,15 @@ def read_reviews_csv(spark, path: str, schema: str | None = CSV_SCHEMA) -> DataF
     return reader.csv(path)
 
 
-def read_csv_folder(spark, path: str) -> DataFrame:
-    """Every CSV file of a folder, parsed as an upload body (one file per row)."""
+def read_csv_folder(spark, path: str, upload_id_pattern: str | None = None) -> DataFrame:
+    """Every CSV file of a folder, parsed as an upload body (one file per row).
+
+    A file's upload_id is the first group of ``upload_id_pattern`` in its path,
+    or without a pattern a hash of the path.
+    """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
-    keyed = files.withColumn("upload_id", F.xxhash64("file_name"))
+    upload_id = F.xxhash64("file_name") if upload_id_pattern is None else \
+        F.regexp_extract("file_name", upload_id_pattern, 1).cast("bigint")
+    keyed = files.withColumn("upload_id", upload_id)
     return parse_upload_records(keyed)

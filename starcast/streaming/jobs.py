@@ -19,10 +19,10 @@ from starcast.operators import text_prep
 from starcast.operators.cascade import cascade_with_answers, cascade_with_model
 from starcast.operators.confidence import THRESHOLD, route_column, with_prediction
 from starcast.operators.inference import ModelLoader
-from starcast.operators.model import RatingModel
+from starcast.operators.model import RatingModel, newest_model_path
 from starcast.operators.reports import MICROS_PER_DAY, review_day
 from starcast.sources import csv_uploads
-from starcast.streaming.sinks import upsert_by_key, write_batch
+from starcast.streaming.sinks import write_batch, write_latest
 
 # Process what has landed, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
@@ -69,12 +69,14 @@ def start_route_scores(score_stream: DataFrame, runs: DataFrame, high_path: str,
 
 
 def start_current_reviews(feed_stream: DataFrame, table_path: str, checkpoint: str,
-                          buckets: int = 64,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Merge every micro-batch of deliveries into the keyed current-review table."""
+    """Merge every micro-batch of deliveries into the current-review table.
+
+    Read it with ``read_latest``, key review_id and order loaded_at.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_path, ["review_id"], ["loaded_at"], buckets)
+        write_latest(batch, batch_id, table_path, ["review_id"], ["loaded_at"])
 
     return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CATCH_UP)).start())
@@ -85,15 +87,15 @@ def start_daily_label_counts(feed_stream: DataFrame, table_path: str, checkpoint
     """Running deliveries per (review day, star label); late deliveries still count.
 
     The counts are state keyed by day and label (bounded by calendar days x
-    labels); every batch's updated counts are upserted into the sink, where a
-    larger count always wins, so replays are harmless.
+    labels); every batch's updated counts are added to the table, where the
+    largest count of a day and label is the current one.
     """
     counts = distinct_deliveries(feed_stream).groupBy(
         review_day().alias("day"), star_label("score").alias("label")).agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_path, ["day", "label"], ["deliveries"], buckets=8)
+        write_latest(batch, batch_id, table_path, ["day", "label"], ["deliveries"])
 
     return (counts.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start())
@@ -104,7 +106,8 @@ def start_routing_counts_by_hour(score_stream: DataFrame, runs: DataFrame, table
                                  trigger: dict | None = None) -> StreamingQuery:
     """High and low counts per run and UTC hour of scoring.
 
-    Hours stay open for late scores; updated counts are upserted (larger totals win).
+    Hours stay open for late scores; of an hour's written counts the one with the
+    largest total is current.
     """
     routed = with_prediction(distinct_scores(score_stream), runs) \
         .withColumn("route", route_column("confidence", threshold))
@@ -112,10 +115,10 @@ def start_routing_counts_by_hour(score_stream: DataFrame, runs: DataFrame, table
         F.count_if(F.col("route") == "high").cast("bigint").alias("high"),
         F.count_if(F.col("route") == "low").cast("bigint").alias("low"))
     out = counts.select("run_id", F.col("w.start").alias("hour"), "high", "low",
-                        (F.col("high") + F.col("low")).alias("__total"))
+                        (F.col("high") + F.col("low")).alias("total"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_path, ["run_id", "hour"], ["__total"], buckets=8)
+        write_latest(batch, batch_id, table_path, ["run_id", "hour"], ["total"])
 
     return (out.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start())
@@ -165,7 +168,8 @@ def start_cascade(score_stream: DataFrame, runs: DataFrame, path: str, checkpoin
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if answers is not None:
-            merged = cascade_with_answers(batch, answers, mode, threshold)
+            low = batch.filter(route_column("confidence", threshold) == "low").select("review_id").distinct()
+            merged = cascade_with_answers(batch, answers.join(low, "review_id", "left_semi"), mode, threshold)
         else:
             merged = cascade_with_model(batch.join(texts, "review_id", "left"), "text", loader, mode,
                                         threshold)
@@ -200,23 +204,12 @@ def start_ingest_uploads(file_stream: DataFrame, valid_path: str, quarantine_pat
             .trigger(**(trigger or CATCH_UP)).start())
 
 
-def current_model_path(spark, registry: str) -> str:
-    """The model folder the registry's pointer names (one small text file)."""
-    return spark.read.text(f"{registry}/current").first()[0]
-
-
-def publish_model(spark, registry: str, model_path: str) -> None:
-    """Point the registry at a newly saved model; running streams pick it up."""
-    spark.createDataFrame([(model_path,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{registry}/current")
-
-
 def start_score_new_reviews(feed_stream: DataFrame, registry: str, path: str,
                             checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Score arriving deliveries with the registry's current model.
 
-    Each micro-batch reads the registry pointer; when it names a new model the
+    Each micro-batch looks up the registry's newest model; when it is another, the
     model is loaded (never refitted) and used from that batch on, so a
     retrained model is swapped in while the stream runs.  Writes are per batch
     id, so a replayed batch replaces its own output.
@@ -225,7 +218,7 @@ def start_score_new_reviews(feed_stream: DataFrame, registry: str, path: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        model_path = current_model_path(spark, registry)
+        model_path = newest_model_path(spark, registry)
         if model_path not in loaded:
             loaded.clear()
             loaded[model_path] = RatingModel.load(model_path)

@@ -1,13 +1,15 @@
-"""Micro-batch sinks that are safe to replay after a failure."""
+"""Micro-batch sinks that are safe to replay after a failure.
+
+Every micro-batch has a folder of its own.  A replayed batch replaces its own
+folder and touches no other, so stopping at any point loses and repeats nothing.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.operators.versions import latest_per_key
-from starcast.session import storage_root
+from starcast.sources.tables import read_if_there
 
 BATCH_COLUMN = "batch_id"
 
@@ -18,66 +20,32 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All micro-batches written with :func:`write_batch`, without the batch column."""
-    try:
-        return spark.read.parquet(path).drop(BATCH_COLUMN)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{storage_root(spark)}/rdd-checkpoints")
-
-
-def upsert_by_key(batch: DataFrame, table_path: str, key: list[str], order: list[str],
-                  buckets: int = 64) -> None:
-    """Merge a micro-batch into a keyed table: per key the greatest ``order`` wins.
-
-    The table is partitioned by a hash bucket of the key.  The batch is first
-    reduced to one row per key and compared with the stored rows of the
-    buckets it touches; only buckets where some key actually changes are
-    merged and rewritten (dynamic partition overwrite), so exact repeats,
-    stale deliveries and replayed batches write nothing.  The merged rows are
-    checkpointed first, so the overwrite never reads the files it replaces.
+    """All micro-batches written with :func:`write_batch`, without the batch column.
+
+    With a ``schema``, a folder that doesn't exist yet reads as an empty table.
+    """
+    rows = spark.read.parquet(path) if schema is None else read_if_there(spark, path, schema)
+    return rows.drop(BATCH_COLUMN)
+
+
+def write_latest(batch: DataFrame, batch_id: int, path: str, key: list[str], order: list[str]) -> None:
+    """Add a micro-batch to a keyed table: per key the greatest ``order`` wins.
+
+    Only the batch itself is reduced and written; stored rows are neither read
+    nor rewritten.  :func:`read_latest` picks each key's winner.
+    """
+    write_batch(latest_per_key(batch, key, order), batch_id, path)
+
+
+def read_latest(spark: SparkSession, path: str, key: list[str], order: list[str]) -> DataFrame:
+    """The keyed table that :func:`write_latest` has written so far, one row per key."""
+    return latest_per_key(read_batches(spark, path), key, order)
+
+
+def compact(spark: SparkSession, path: str, new_path: str, key: list[str], order: list[str]) -> None:
+    """Write a keyed table to ``new_path`` without the rows that newer ones replace.
+
+    Run it while the stream is stopped, then start the stream again with its old
+    checkpoint and the new path.
     """
-    spark = batch.sparkSession
-    _ensure_checkpoint_dir(spark)
-    merge_key = "__key"
-    with_key = batch.withColumn(merge_key, F.struct(*[F.col(k) for k in key]))
-    latest = latest_per_key(with_key, merge_key, order).withColumn(
-        "bucket", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
-    current = read_or_none(spark, table_path)
-    if current is None:
-        changed = latest
-    else:
-        stored = current.select(F.struct(*[F.col(k) for k in key]).alias(merge_key),
-                                F.struct(*[F.col(c) for c in order]).alias("__stored"))
-        changed = latest.join(stored, merge_key, "left").filter(
-            F.col("__stored").isNull() | (F.struct(*[F.col(c) for c in order]) > F.col("__stored"))
-        ).drop("__stored")
-    touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    rows = changed.drop(merge_key)
-    if current is not None:
-        kept = current.filter(F.col("bucket").isin(touched))
-        rows = kept.unionByName(rows).withColumn(merge_key, F.struct(*[F.col(k) for k in key]))
-        rows = latest_per_key(rows, merge_key, order).drop(merge_key)
-    merged = rows.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
-
-
-def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("bucket")
+    write_batch(read_latest(spark, path, key, order), -1, new_path)
