@@ -60,13 +60,15 @@ class RatingModel:
 
 
 def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str | list[str] = "stems",
-                     num_buckets: int = NUM_BUCKETS, max_iter: int = 20) -> RatingModel:
+                     num_buckets: int = NUM_BUCKETS, max_iter: int = 20, reg_param: float = 0.0,
+                     weight_col: str | None = None) -> RatingModel:
     """Fit IDF and the classifier on ``train`` only.
 
     ``terms_col`` is one token-array column or a list of them (one per text
     column); each gets its own hashed TF and IDF, and the TF-IDF vectors are
     concatenated in list order, column i's bucket b at i * num_buckets + b.
-    Multinomial, intercept on, standardised features, no regularisation.  The
+    Multinomial, intercept on, standardised features, L2 regularisation by
+    ``reg_param``; ``weight_col`` weighs the rows in the classifier's loss.  The
     labels seen in train are indexed in ascending order (one small aggregate
     reaches the driver: the label list).
     """
@@ -91,10 +93,11 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
                                       outputCol=features))
     stages += [
         LogisticRegression(featuresCol=features, labelCol="__index_label", maxIter=max_iter,
-                           regParam=0.0, elasticNetParam=0.0, standardization=True,
+                           regParam=reg_param, elasticNetParam=0.0, standardization=True,
                            fitIntercept=True, family="multinomial",
                            predictionCol="__index", rawPredictionCol="__raw",
-                           probabilityCol="__probability"),
+                           probabilityCol="__probability",
+                           **({"weightCol": weight_col} if weight_col else {})),
     ]
     fitted = Pipeline(stages=stages).fit(indexed)
     to_label = IndexToString(inputCol="__index", outputCol="__label", labels=[str(x) for x in labels])

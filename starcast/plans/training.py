@@ -201,3 +201,51 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     pre = preprocess_reviews_frame(spark, tables_dir).select(
         "review_id", "score", "text", sampling.split_column("review_id", RATIO, SEED).alias("split"))
     return sampling.split_leakage(pre)
+
+
+def fit_balanced(train: DataFrame, balancing: str, regularisation: float) -> RatingModel:
+    """A rating model with classes as they are ('none'), thinned ('undersample') or weighted ('weights')."""
+    if balancing == "undersample":
+        train = sampling.undersample(train, threshold=1.0, seed=SEED)
+    if balancing != "weights":
+        return fit_rating_model(train, reg_param=regularisation)
+    counts = {r["label"]: r["reviews"] for r in sampling.class_counts(train).collect()}
+    total = sum(counts.values())
+    pairs = [F.lit(x) for label, n in counts.items() for x in (label, total / (len(counts) * n))]
+    weighted = train.withColumn("weight", F.element_at(F.create_map(*pairs), F.col("score"))) if pairs else train
+    return fit_rating_model(weighted, reg_param=regularisation, weight_col="weight")
+
+
+def tune_rating_model(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
+    """Compare ways to balance and regularise the star model on train rows, then test the best one.
+
+    Every train row is predicted by models that never saw its fold.  The setting
+    with the largest weighted F1 is fitted again on all train rows, saved, and
+    scored once on the test rows.
+    """
+    job_dir = new_job_dir(spark, "tune_rating_model")
+    fold = F.floor(sampling.unit_hash("review_id", f"{SEED}:fold:") * folds)
+    rows = write_table(preprocess_reviews_frame(spark, tables_dir).filter(F.col("score").isin(*STARS)).select(
+        "review_id", "score", "stems", fold.alias("fold")), f"{job_dir}/reviews")
+    train, test = _split(rows)
+    settings = [(b, r) for b in ("none", "undersample", "weights") for r in (0.0, 0.1)]
+    for balancing, regularisation in settings:
+        for k in range(folds):
+            model = fit_balanced(train.filter(F.col("fold") != k), balancing, regularisation)
+            model.transform(train.filter(F.col("fold") == k)).select(
+                F.lit(balancing).alias("balancing"), F.lit(regularisation).alias("regularisation"), "score",
+                "prediction").write.mode("append").parquet(f"{job_dir}/predicted")
+    by = ["balancing", "regularisation"]
+    predicted = spark.read.parquet(f"{job_dir}/predicted")
+    recalls = metrics.per_class_metrics(predicted, "score", "prediction", by).filter("support > 0").groupBy(*by).agg(
+        F.avg("recall").alias("macro_recall"))
+    report = write_table(metrics.classification_report(predicted, "score", "prediction", by).join(recalls, by),
+                         f"{job_dir}/settings")
+    f1 = {(r["balancing"], r["regularisation"]): r["weighted_f1"] for r in report.collect()}
+    best = max(settings, key=f1.get)
+    model = fit_balanced(train, *best)
+    model.save(f"{job_dir}/model")
+    tested = metrics.classification_report(model.transform(test), "score", "prediction").first()["weighted_f1"]
+    chosen = (F.col("balancing") == best[0]) & (F.col("regularisation") == best[1])
+    return report.select(*by, F.col("n").alias("rows"), "accuracy", "weighted_f1", "macro_recall",
+                         chosen.alias("chosen"), F.when(chosen, F.lit(tested).cast("double")).alias("test_weighted_f1"))

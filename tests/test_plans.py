@@ -38,6 +38,12 @@ def test_current_reviews_take_one_shuffle(spark, data_root):
         assert any("partial_" in line for line in lines[i + 1:i + 4])
 
 
+def test_cascade_comparison_reads_each_input_once(spark, data_root):
+    p = plan(scoring.cascade_comparison_report(spark, f"{data_root}/sf0.01"))
+    # Scores, runs, the feed, and the answer log once per second model.
+    assert p.count("FileScan parquet") == 5
+
+
 def test_hot_review_collapses_to_one_row(spark):
     # Made-up feed: one review delivered 5,000 times as exact copies plus one correction.
     copies = spark.range(5000).selectExpr("7L AS review_id", "'old' AS text",
