@@ -117,7 +117,7 @@ def rate_reviews_by_summary_and_text(spark: SparkSession, tables_dir: str, secon
     prepared = write_table(rows.select("review_id", "score", "summary", "text", "summary_stems", "text_stems"),
                            f"{job_dir}/prepared")
     train, test = sampling.train_test_split(prepared, "review_id", RATIO, SEED)
-    train = sampling.undersample(train, "score", "review_id", IMBALANCE_THRESHOLD, SEED)
+    train = sampling.undersample(train.filter(F.col("score").isin(*STARS)), "score", "review_id", IMBALANCE_THRESHOLD, SEED)
     model = fit_rating_model(train, "score", ["summary_stems", "text_stems"])
     model.save(f"{job_dir}/model")
     scored = write_table(model.transform(test).select(

@@ -99,17 +99,18 @@ class TrainedRatingModel:
 
 
 def train_and_score(spark: SparkSession, tables_dir: str, threshold: float = IMBALANCE_THRESHOLD,
-                    labels: tuple[int, ...] | None = None) -> TrainedRatingModel:
+                    stars_only: bool = False) -> TrainedRatingModel:
     """Split, rebalance train, fit on train only, save the model, score and write test.
 
-    With ``labels`` only reviews with one of them take part.
+    The model learns from 1 to 5 star reviews.  Stray scores (such as 0, 6 or -1)
+    are so rare that rebalancing to them would leave next to nothing to learn
+    from.  Test keeps them, unless ``stars_only`` is set.
     """
     job_dir = new_job_dir(spark, "train_rating_model")
     pre = preprocess_reviews(spark, tables_dir).select("review_id", "score", "text", "stems")
-    if labels is not None:
-        pre = pre.filter(F.col("score").isin(*labels))
-    train, test = _split(pre)
-    train = sampling.undersample(train, "score", "review_id", threshold, SEED)
+    stars = F.col("score").isin(*STARS)
+    train, test = _split(pre.filter(stars) if stars_only else pre)
+    train = sampling.undersample(train.filter(stars), "score", "review_id", threshold, SEED)
     model = fit_rating_model(train, "score", "stems")
     model_path = f"{job_dir}/model"
     model.save(model_path)
@@ -134,12 +135,8 @@ def saved_rating_model(spark: SparkSession, tables_dir: str) -> RatingModel:
 
 
 def train_star_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored test rows of a model of ordinary 1 to 5 star reviews.
-
-    Stray scores (such as 0, 6 or -1) are so rare that rebalancing to them
-    would leave next to nothing to learn from.
-    """
-    return train_and_score(spark, tables_dir, labels=STARS).scored_test
+    """Scored test rows with 1 to 5 stars only, so that a report on them holds no stray scores."""
+    return train_and_score(spark, tables_dir, stars_only=True).scored_test
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,14 +173,13 @@ def batch_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_stars_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole rating job for ordinary 1 to 5 star reviews."""
-    return rate_reviews_end_to_end(spark, tables_dir, STARS)
+    """The whole rating job, tested on 1 to 5 star reviews only."""
+    return rate_reviews_end_to_end(spark, tables_dir, stars_only=True)
 
 
-def rate_reviews_end_to_end(spark: SparkSession, tables_dir: str,
-                            labels: tuple[int, ...] | None = None) -> DataFrame:
+def rate_reviews_end_to_end(spark: SparkSession, tables_dir: str, stars_only: bool = False) -> DataFrame:
     """The whole rating job, with recorded classifier answers as the second model."""
-    scored = train_and_score(spark, tables_dir, labels=labels).scored_test.select(
+    scored = train_and_score(spark, tables_dir, stars_only=stars_only).scored_test.select(
         "review_id", F.col("score").alias("label"), F.col("prediction").alias("ml_prediction"),
         "confidence")
     answers = read_table(spark, tables_dir, MODEL_ANSWERS)
@@ -195,7 +191,6 @@ def rate_reviews_end_to_end(spark: SparkSession, tables_dir: str,
     return metrics.stage_report(stages, "label", "prediction", by=["stage"])
 
 
-
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out reviews whose normalised text also occurs in train (optimistic accuracy)."""
     pre = preprocess_reviews_frame(spark, tables_dir).select(

@@ -62,6 +62,18 @@ def test_saved_model_rescores_test_texts_identically(spark, tables):
     assert matched > 0
 
 
+def test_model_learns_stars_and_scores_every_test_row(spark, tables):
+    rows = training.train_rating_model(spark, tables).collect()
+    split = training.train_test_split(spark, tables).filter("split = 'test'").select("review_id").collect()
+    assert Counter(r.review_id for r in rows) == Counter(r.review_id for r in split)
+    assert {r.score for r in rows} - set(training.STARS)
+    assert {r.prediction for r in rows} <= set(training.STARS)
+    assert all(len(r.probability) == 5 and math.isclose(sum(r.probability), 1, abs_tol=1e-9) for r in rows)
+    stars = [r for r in rows if r.score in training.STARS]
+    commonest = Counter(r.score for r in stars).most_common(1)[0][1]
+    assert sum(r.score == r.prediction for r in stars) >= commonest - 0.02 * len(stars)
+
+
 def test_end_to_end_report_laws(spark, tables):
     rows = training.rate_reviews_end_to_end(spark, tables).collect()
     for stage in ("first", "cascade"):
