@@ -1,14 +1,16 @@
 """Quality rules whose cutoffs are chosen under a bound on wrongly rejected documents.
 
-A rule rejects a document when a signal of its text (the share of symbols, of
-repeated lines, ...) reaches a cutoff.  Cutoffs are not set by hand.  They are
-tested on documents labelled good or bad: a cutoff may be used in a stratum
-only if an exact binomial test shows that, among good documents of that
-stratum, the rule rejects no more than the allowed share.  The level of the
-test is divided by the number of cutoffs tried (Bonferroni), so the promise
-holds for all the cutoffs of a stratum together; the allowed share is divided
-by the number of rules, so it holds for the rules together.  With too few labels no cutoff
-can pass, and the stratum keeps every document that the fixed rules keep.
+A document is rejected when any signal of its text (the share of symbols, of
+repeated lines, ...) reaches a multiple of what edited prose shows now and then.
+That multiple is not set by hand.  It is tested on documents labelled good or
+bad: a cutoff may be used in a stratum only if an exact binomial test shows
+that it rejects no more than the allowed share of the good documents there.
+The cutoffs are tested in a fixed order, from the one that rejects least
+onwards, and the first failure ends the tests.  So a wrong cutoff can pass only
+if the first wrong one does, and each test has the full level and the full
+share, however many cutoffs there are.  About 150 good documents are enough for
+a stratum; with fewer no test can pass, and the stratum keeps every document
+that the fixed rules keep.
 
 Everything is a DataFrame expression.  Texts are read once, into a narrow table
 of signals.
@@ -25,18 +27,19 @@ from pyspark.sql import functions as F
 
 from starcast.llm.storage import job_dir, row_key, stored
 
-#: Largest share of good documents that all rules together may reject in a stratum.
+#: Largest share of good documents that the signals may reject in a stratum.
 FALSE_REJECTION = 0.02
 #: Largest chance that a stratum breaks that promise.
 ERROR_LEVEL = 0.05
-#: The cutoffs tried for every signal, all of which are shares of words, lines or characters.
-CUTOFFS = (0.01, 0.02, 0.03, 0.05, 0.075, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
+#: The signals, all of which are shares of words, lines or characters, and what edited prose shows now and then.
+USUAL_SHARES = {"symbol_share": 0.01, "capital_share": 0.1, "repeated_line_share": 0.1, "repeated_word_share": 0.1}
+#: The multiples of the usual shares that are tried as cutoffs, in this order: each rejects all that the one before does.
+CUTOFFS = (100.0, 75.0, 50.0, 40.0, 30.0, 20.0, 15.0, 10.0, 7.5, 5.0, 4.0, 3.0, 2.0, 1.5, 1.0)
 #: Shortest text, in words, and largest share of repeated words that the fixed rules accept.
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 
 SPACES = " \t\n\u000b\f\r"
-SIGNALS = ("symbol_share", "capital_share", "repeated_line_share", "repeated_word_share")
 
 
 def let(value: Column, body) -> Column:
@@ -136,34 +139,38 @@ def log_binomial_tail(n: Column, k: Column, share: float) -> Column:
     return log_choose + k * F.log(F.lit(share)) + (n - k) * F.log(F.lit(1 - share)) + F.log(ratios)
 
 
+def excess() -> Column:
+    """The most telling signal of a text, as a multiple of its usual share."""
+    return F.greatest(*[F.col(signal) / usual for signal, usual in USUAL_SHARES.items()])
+
+
 def choose_cutoffs(signals: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION,
                    error_level: float = ERROR_LEVEL) -> DataFrame:
-    """One row a stratum with a cutoff for each signal; null where no cutoff passes the test.
+    """One row a stratum with its ``cutoff``; null where no cutoff passes the test or is of use.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; the smallest if several).
     Of the cutoffs that pass, the one is taken that rejects the most bad
     documents less good ones, and the highest of equals.
     """
-    allowed = false_rejection / len(SIGNALS)
-    level = error_level / (len(SIGNALS) * len(CUTOFFS))
     known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
-    labelled = signals.filter(~F.col("base_failed")).join(known, "doc_id")
-    good, counts = F.col("quality") == 1, [F.count_if(F.col("quality") == 1).alias("n")]
-    for signal in SIGNALS:
-        for i, cutoff in enumerate(CUTOFFS):
-            over = F.col(signal) >= cutoff
-            counts += [F.count_if(over & good).alias(f"{signal}_good_{i}"),
-                       F.count_if(over & ~good).alias(f"{signal}_bad_{i}")]
-    tried = labelled.groupBy("stratum").agg(*counts).select("stratum", "n", F.explode(F.array(*[
-        F.struct(F.lit(signal).alias("signal"), F.lit(cutoff).alias("cutoff"),
-                 F.col(f"{signal}_good_{i}").alias("good"), F.col(f"{signal}_bad_{i}").alias("bad"))
-        for signal in SIGNALS for i, cutoff in enumerate(CUTOFFS)])).alias("rule")).select("stratum", "n", "rule.*")
-    passed = tried.filter((F.col("good") < allowed * F.col("n")) & (F.col("bad") > F.col("good"))).filter(
-        log_binomial_tail(F.col("n"), F.col("good"), allowed) <= F.log(F.lit(level)))
-    return passed.groupBy("stratum").agg(*[
-        F.max_by("cutoff", F.when(F.col("signal") == signal, F.struct(F.col("bad") - F.col("good"), "cutoff")))
-        .alias(f"{signal}_cutoff") for signal in SIGNALS])
+    labelled = signals.filter(~F.col("base_failed")).join(known, "doc_id").select(
+        "stratum", (F.col("quality") == 1).alias("is_good"), excess().alias("excess"))
+    counts = [F.count_if("is_good").alias("n")]
+    for i, cutoff in enumerate(CUTOFFS):
+        over = F.col("excess") >= cutoff
+        counts += [F.count_if(over & F.col("is_good")).alias(f"good_{i}"), F.count_if(over & ~F.col("is_good")).alias(f"bad_{i}")]
+    tried = labelled.groupBy("stratum").agg(*counts).select("stratum", "n", F.posexplode(F.array(*[
+        F.struct(F.lit(cutoff).alias("cutoff"), F.col(f"good_{i}").alias("good"), F.col(f"bad_{i}").alias("bad"))
+        for i, cutoff in enumerate(CUTOFFS)])).alias("step", "rule")).select("stratum", "n", "step", "rule.*")
+    passed = (F.col("good") < false_rejection * F.col("n")) & (
+        log_binomial_tail(F.col("n"), F.col("good"), false_rejection) <= F.log(F.lit(error_level)))
+    gain = F.col("bad") - F.col("good")
+    steps = tried.groupBy("stratum").agg(
+        F.min(F.when(~passed, F.col("step"))).alias("failed"),
+        F.collect_list(F.when(gain > 0, F.struct(gain.alias("gain"), "cutoff", "step"))).alias("useful"))
+    return steps.select("stratum", F.array_max(F.filter(
+        "useful", lambda rule: rule["step"] < F.coalesce("failed", F.lit(len(CUTOFFS)))))["cutoff"].alias("cutoff"))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION,
@@ -175,8 +182,5 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, false_rejection: flo
     signals = stored(text_signals(docs), job_dir(docs.sparkSession, "quality-signals"))
     # There are at most 26^2 + 26^3 + 1 strata, so the cutoffs are always small.
     cutoffs = F.broadcast(choose_cutoffs(signals, labels, false_rejection, error_level))
-    broken = [F.coalesce(F.col(s) >= F.col(f"{s}_cutoff"), F.lit(False)) for s in SIGNALS]
-    rejected = broken[0]
-    for rule in broken[1:]:
-        rejected = rejected | rule
+    rejected = F.coalesce(excess() >= F.col("cutoff"), F.lit(False))
     return signals.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~rejected)

@@ -76,6 +76,27 @@ def test_quality_counts_equal_plain_counts(spark, docs, rows, empty):
     assert quality_rules.apply_quality_rules(empty, labels).count() == 0
 
 
+def test_small_strata_get_a_cutoff(spark):
+    # Invented texts and labels: 160 good and 10 bad documents are enough, 140 good ones are not.
+    rng = random.Random(11)
+    text = lambda marks: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) + " #" * marks
+    rows = [(i, text(0), "de", 1) for i in range(160)] + [(200 + i, text(30), "de", 0) for i in range(10)]
+    rows += [(300 + i, text(0), "fr", 1) for i in range(140)] + [(500 + i, text(30), "fr", 0) for i in range(10)]
+    labelled = spark.createDataFrame(rows, f"{SCHEMA}, quality int")
+    found = quality_rules.apply_quality_rules(labelled.drop("quality"), labelled.select("doc_id", "quality")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(200, 210))
+
+
+def test_first_failure_ends_the_tests(spark):
+    # Of 300 good documents 20 have a tenth of symbols; a lower cutoff would reject them and more bad ones.
+    rows = [(i, "en", False, 0.1 if i < 20 else 0.0) for i in range(300)]
+    rows += [(300 + i, "en", False, 0.3 if i < 5 else 0.02) for i in range(100)]
+    signals = spark.createDataFrame(rows, "doc_id long, stratum string, base_failed boolean, symbol_share double").withColumns(
+        {s: F.lit(0.0) for s in quality_rules.USUAL_SHARES if s != "symbol_share"})
+    labels = signals.select("doc_id", (F.col("doc_id") < 300).cast("int").alias("quality"))
+    assert [tuple(r) for r in quality_rules.choose_cutoffs(signals, labels).collect()] == [("en", 30.0)]
+
+
 def test_binomial_tail_is_exact(spark):
     for n, k, share in ((50, 3, 0.1), (400, 0, 0.01), (30, 30, 0.5)):
         wanted = sum(math.comb(n, i) * share**i * (1 - share) ** (n - i) for i in range(k + 1))
