@@ -20,6 +20,9 @@ from starcast.llm.queries import piece_model, read
 from starcast.llm.sentencepiece_bpe import encode_texts
 from starcast.llm.storage import job_dir, row_key, sized, stored
 
+#: Per cent of common shingles from which on two documents are near-duplicates.
+NEAR = 80
+
 
 def _without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """``docs`` but for the rows with the doc_id and text_hash of ``rows``."""
@@ -35,7 +38,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_different(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of each repeated row."""
-    found = stored(find_near_duplicates(docs), job_dir(spark, "groups"))
+    found = stored(find_near_duplicates(docs, NEAR), job_dir(spark, "groups"))
     repeated = stored(found.filter("kept").groupBy("doc_id", "text_hash").count().filter("count > 1"),
                       job_dir(spark, "repeated"))
     others = _without(docs, found.filter("not kept").select("doc_id", "text_hash").unionAll(

@@ -17,7 +17,7 @@ def shingles(text):
     return frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset()
 
 
-def near_groups(rows):
+def near_groups(rows, similarity=85):
     """{(doc_id, text): smallest doc_id reachable by links}, comparing all pairs."""
     sets = {row: shingles(row[1]) for row in rows}
     group = {row: row for row in rows}
@@ -30,7 +30,7 @@ def near_groups(rows):
     for a in rows:
         for b in rows:
             shared = len(sets[a] & sets[b])
-            if shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
+            if shared and 100 * shared >= similarity * len(sets[a] | sets[b]):
                 group[root(a)] = root(b)
     least = {}
     for row in rows:

@@ -47,9 +47,10 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows, empty):
-    found = near_dedup.find_near_duplicates(docs).collect()
-    wanted = plain.near_groups(rows[0])
+@pytest.mark.parametrize("similarity", [85, 80, 60])
+def test_near_duplicates_equal_all_pairs(docs, rows, empty, similarity):
+    found = near_dedup.find_near_duplicates(docs, similarity).collect()
+    wanted = plain.near_groups(rows[0], similarity)
     assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == Counter(
         (i, len(plain.shingles(t)), wanted[i, t], wanted[i, t] == i) for i, t in rows[0])
     assert near_dedup.find_near_duplicates(empty).count() == 0
