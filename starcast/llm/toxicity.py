@@ -5,9 +5,11 @@ other character may stand between any two of them (each such gap lowers
 the weight a little).  So ``idiot``, ``id1iot`` and ``i.d.i.o.t`` are alike, and so are the
 inflected forms of one stem.  Letters spelled out with spaces are joined first.
 
-The machine is trained on sentences of documents labelled toxic or not.  A
-toxic document need not be toxic in every sentence, so its most telling word
-stands for it and is chosen anew after each fit.  The kernel is approximated
+The machine is trained on words of documents labelled toxic or not.  A toxic
+document need not be toxic in every word: its toxic words are those that, or
+whose stems, stand in a much larger share of toxic than of clean texts.  A few
+clean texts that quote a word, or are mislabelled, don't bar it.  Of the clean
+texts, the words that look worst are added after each fit.  The kernel is approximated
 by its values at landmark words (Nyström).  Because that is linear in the
 subsequences, the trained machine is one table of weights, and scoring a text
 takes a few look-ups a character.  A document's score is that of its worst
@@ -43,6 +45,10 @@ LANDMARKS = 300
 HARMLESS_WORDS = 20_000
 #: Most frequent toxic words that are also learned in disguise, with ten times as many harmless ones.
 DISGUISED = 200
+#: A word or stem is toxic if it stands in so many toxic texts at least, and in a share of them so many times that of clean ones.
+TOXIC_TEXTS, TOXIC_RATIO = 3, 25
+#: Shortest stem, in letters.
+STEM = 4
 #: Weight of a subsequence for every character that it skips.
 DECAY = 0.8
 #: Subsequences are hashed to this many weights.
@@ -187,6 +193,39 @@ def telling_words(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[
     return ([w for w, label in zip(best, toxic) if label and w], [w for w, label in zip(best, toxic) if not label and w])
 
 
+def toxic_words(texts: list[str], toxic: np.ndarray) -> dict[str, int]:
+    """The words that tell toxic texts from clean ones by themselves or by their stems, with the toxic texts that hold them."""
+    def stems(text: str) -> set[str]:
+        return {w[:end] for w in set(text.lower().split()) for end in range(STEM, len(w) + 1)}
+
+    held = Counter(chain.from_iterable(stems(text) for text, label in zip(texts, toxic) if label))
+    held = {stem: n for stem, n in held.items() if n >= TOXIC_TEXTS}
+    clean = Counter(chain.from_iterable(stems(text) & held.keys() for text, label in zip(texts, toxic) if not label))
+    n = int(toxic.sum()) + 1, int((~toxic).sum()) + 1
+    telling = {stem for stem, t in held.items() if (t + 0.5) / n[0] >= TOXIC_RATIO * (clean[stem] + 0.5) / n[1]}
+    words = Counter(chain.from_iterable(set(text.lower().split()) for text, label in zip(texts, toxic) if label))
+    return {w: t for w, t in sorted(words.items(), key=lambda item: (-item[1], item[0]))
+            if any(w[:end] in telling for end in range(STEM, len(w) + 1))}
+
+
+def train_words(texts: list[str], toxic: np.ndarray, fits: int) -> tuple[np.ndarray, float] | None:
+    """The table and bias of a machine that tells the toxic words of these texts from all others; None without any."""
+    worst, best = telling_words(texts, toxic)
+    all_clean = {w for text, label in zip(texts, toxic) if not label for w in text.lower().split()}
+    # In a few texts no word is frequent enough; then those that no clean text holds have to do.
+    positive = toxic_words(texts, toxic) or {w: n for w, n in Counter(worst).most_common() if w not in all_clean}
+    if not positive:
+        return None
+    clean_words = sorted(all_clean - positive.keys(), key=hash_order)
+    clean_texts = pa.array([text for text, label in zip(texts, toxic) if not label], pa.string())
+    for _ in range(fits):
+        harmless = {w: n for w, n in Counter(best).most_common(HARMLESS_WORDS) if w not in positive}
+        harmless |= {w: 1 for w in islice(clean_words, HARMLESS_WORDS - len(harmless)) if w not in harmless}
+        table, bias = fit_machine(positive, harmless)
+        best += [w for w in worst_words(clean_texts, table) if w]
+    return table, bias
+
+
 def train_toxicity_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, fits: int = 3) -> ToxicityModel:
     """Learn from ``labelled`` (text, toxic: 1 or 0)."""
     job_dir(labelled.sparkSession, "toxicity")
@@ -194,24 +233,10 @@ def train_toxicity_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     sample = sorted(text_sample(known, "toxic", 2 * sample_texts).collect())
     texts, toxic = [row["text"] for row in sample], np.array([row["toxic"] == 1 for row in sample], bool)
     model = ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 0.0, -50.0)
-    if toxic.all() or not toxic.any():
+    if toxic.all() or not toxic.any() or (machine := train_words(texts, toxic, fits)) is None:
         return model
-    worst, best = telling_words(texts, toxic)
-    all_clean = {w for text, label in zip(texts, toxic) if not label for w in text.lower().split()}
-    clean_words = sorted(all_clean, key=hash_order)
-    column = pa.array(texts, pa.string())
-    for _ in range(fits):
-        harmless = dict(Counter(best).most_common(HARMLESS_WORDS))
-        harmless |= {w: 1 for w in islice(clean_words, HARMLESS_WORDS - len(harmless)) if w not in harmless}
-        # A word that clean texts hold too tells nothing, however many toxic texts it was chosen for.
-        positive = {w: n for w, n in Counter(worst).most_common() if w not in all_clean}
-        if not positive:
-            return model
-        model.table, model.bias = fit_machine(positive, harmless)
-        chosen = worst_words(column, model.table)
-        worst = [w for w, label in zip(chosen, toxic) if label and w]
-        best += [w for w, label in zip(chosen, toxic) if not label and w]
-    model.slope, model.offset = fit_probability(model.margins(column), toxic)
+    model.table, model.bias = machine
+    model.slope, model.offset = fit_probability(model.margins(pa.array(texts, pa.string())), toxic)
     return model
 
 

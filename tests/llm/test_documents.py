@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,7 +159,13 @@ def tables():
 def test_held_out_toxicity(spark, tables):
     found = queries.toxicity(spark, tables).filter("held_out").join(queries.read(spark, tables, "labels"), "doc_id")
     right = {r.toxic: r.right for r in found.groupBy("toxic").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")).alias("right")).collect()}
-    assert right[0] > 0.98 and right[1] > 0.6  # a few hundred toxic texts teach only the common insults
+    assert right[0] > 0.98 and right[1] > 0.8
+
+
+def test_a_quoting_text_does_not_bar_a_toxic_word():
+    # Invented texts: one of 200 clean ones quotes the word that 20 toxic ones hold.
+    texts = [f"some plain words {i}" for i in range(199)] + ["someone wrote grobnik"] + ["you grobnik there"] * 20
+    assert "grobnik" in toxicity.toxic_words(texts, np.arange(220) >= 200)
 
 
 def test_held_out_languages(spark, tables):
