@@ -34,6 +34,8 @@ WORD = re.compile("[a-z]+")
 
 #: Elements whose text is never shown as part of a page.
 HIDDEN = frozenset("script style noscript template title textarea select option button svg iframe object".split())
+#: A value without quotes at the end of a tag; a slash there belongs to it and doesn't close the element.
+BARE_VALUE = re.compile(r"""=\s*[^\s"'>]+$""")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub "
@@ -98,6 +100,8 @@ def read_blocks(html: str) -> list[Block]:
             if tag == "br" and block is not None:
                 block.parts.append(" ")
             continue
+        if tag == "svg" and attributes.endswith("/") and not BARE_VALUE.search(attributes):
+            continue
         if tag in HIDDEN and not closing:
             end = html.lower().find(f"</{tag}", at) if tag not in ("option",) else at
             at = len(html) if end < 0 else end

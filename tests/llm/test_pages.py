@@ -37,6 +37,12 @@ def test_pages_without_telling_elements():
     assert main_text(f"<div><a href=x>One</a></div><div>{long}</div><div>{long}</div><div><a href=y>Two</a></div>") == f"{long} {long}"
 
 
+def test_text_after_a_closed_drawing():
+    long = "This sentence is long enough to be read as the content of a page, and it ends with a stop."
+    for drawing in ("<svg/>", '<svg class="icon" />', '<svg viewBox="0 0 1 1"/>', "<svg hidden/>", "<svg width=1/>M</svg>", "<svg>M</svg>"):
+        assert main_text(f"<article><p>{long}</p>{drawing}<p>{long}</p></article>") == f"{long} {long}"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (None, "u", "<p"), (4, "u", "</p></div><<>")],
                                   "page_id long, url string, html string")
