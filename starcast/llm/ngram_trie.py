@@ -6,7 +6,7 @@ rising sequence in Elias-Fano form: the upper bits of its keys in unary, the
 lower bits as they are.  A pair's key is its first word's number times the size
 of the vocabulary plus the second word's, so the successors of a word stand
 together, and a pair is looked up by a search relative to that context.  Pair
-counts are quantised to a byte; word counts stay exact.
+counts are quantised to two bytes; word counts stay exact.
 
 The probability of a word mixes its share among the successors of the word
 before it with its share of all tokens.  The weight of the first depends on how
@@ -45,12 +45,13 @@ MAGNITUDES = 48
 
 
 def pack_count(counts: np.ndarray) -> np.ndarray:
-    """Counts as a byte: exact up to 127, within 5 per cent beyond."""
-    large = 127 + np.round(8 * np.log2(np.maximum(counts, 128) / 128)) + 1
-    return np.where(counts < 128, counts, np.minimum(large, 255)).astype(np.uint8)
+    """Counts as two bytes: exact below 2^15, within 0.1 per cent beyond, for all 64-bit counts."""
+    large = 2**15 + np.round(512 * np.log2(np.maximum(counts, 2**15) / 2**15))
+    return np.where(counts < 2**15, counts, large).astype(np.uint16)
 
 
-UNPACKED = np.where(np.arange(256) < 128, np.arange(256), 128 * 2.0 ** ((np.arange(256) - 128) / 8))
+_CODES = np.arange(2**16)
+UNPACKED = np.where(_CODES < 2**15, _CODES, 2.0 ** (15 + (_CODES - 2**15) / 512))
 
 
 def rising_file(keys: np.ndarray, values: np.ndarray) -> list[bytes]:

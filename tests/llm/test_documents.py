@@ -106,6 +106,11 @@ def test_binomial_tail_is_exact(spark):
         assert math.exp(spark.range(1).select(tail).first()[0]) == pytest.approx(wanted)
 
 
+def test_packed_counts_keep_their_size():
+    counts = np.array([0, 1, 32_767, 32_768, 7_690_000, 14_000_000, 10**12, 2**62])
+    assert ngram_trie.UNPACKED[ngram_trie.pack_count(counts)] == pytest.approx(counts, rel=1e-3)
+
+
 def test_ngram_scores(docs, rows, empty):
     model = ngram_trie.train_ngram_model(docs, files=3)
     counts = Counter(w for _, t in rows[0] for w in [*plain.words(t), None])
