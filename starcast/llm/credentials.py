@@ -4,9 +4,11 @@ Three patterns find assignments (``password=...``), access key ids and long hex
 strings.  The values that they find are labelled credentials.  For each kind a
 probabilistic automaton is inferred from them: the values form a prefix tree,
 and states whose continuations are statistically alike are merged (the ALERGIA
-method).  Every other long token of a text is then scored by each automaton.
-One that is about as likely as the known credentials of a kind has their
-format, and is reported too, even where no keyword stands beside it.
+method).  Every other token of a text that is as long as the shortest of them is
+then scored by each automaton.  One that is at least about as likely as the
+known credentials of a kind has their format, and is reported too, even where
+no keyword stands beside it.  Plain words aren't scored: to an automaton, a
+password of letters looks like any word.
 
 Defined results: a null text has no secrets.  Repeated rows each get their own
 result.  Where the corpus has too few credentials of a kind, that kind adds
@@ -35,16 +37,16 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGNED_LENGTH = 6
 KINDS = ("assign", "access", "hex", "format")
 
-#: Tokens that are scored by their format: long ones that hold a digit.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
-DIGIT = re.compile("[0-9]")
+#: Tokens of so many characters, and those that are words in usual spelling, alone or joined by signs.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}"
+PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[+/_=-]+|$)|[+/_=-]+)+")
 
 #: Credentials of a kind that its automaton is learned from at most, and at least.
 SAMPLE_VALUES = 500
 LEAST_VALUES = 30
 #: Chance of keeping two states apart that are alike.
 MERGE_ERROR = 0.05
-#: How far beyond the known credentials' range of likelihood (bits a character) a token may lie.
+#: How far below the least likely known credential (bits a character) a token may lie.
 SLACK = 0.02
 
 #: Alphabets that credentials mix freely, the narrowest first; all their characters count as one symbol.
@@ -135,12 +137,12 @@ def infer_automaton(values: list[str]) -> State:
 
 @dataclass
 class Format:
-    """An automaton as plain tables, and how likely the credentials are that it was learned from."""
+    """An automaton as plain tables; the least likelihood and length of the credentials that it was learned from."""
 
     steps: list[dict[str, tuple[int, float]]]
     ends: list[float]
     least: float = 0.0
-    most: float = 0.0
+    shortest: int = ASSIGNED_LENGTH
 
     def bits(self, value: str) -> float:
         """log2 probability a character; minus infinity if the automaton can't make the value."""
@@ -153,7 +155,7 @@ class Format:
         return (total + self.ends[state]) / max(1, len(value))
 
     def fits(self, value: str) -> bool:
-        return self.least <= self.bits(value) <= self.most
+        return len(value) >= self.shortest and self.bits(value) >= self.least
 
 
 def learn_format(values: list[str]) -> Format:
@@ -168,8 +170,7 @@ def learn_format(values: list[str]) -> Format:
         [{s: (numbers[id(child)], math.log2(x.visits_by[s] / x.visits)) for s, child in x.next.items()}
          for x in states],
         [math.log2(x.ends / x.visits) if x.ends else -math.inf for x in states])
-    bits = [found.bits(value) for value in values]
-    found.least, found.most = min(bits) - SLACK, max(bits) + SLACK
+    found.least, found.shortest = min(map(found.bits, values)) - SLACK, min(map(len, values))
     return found
 
 
@@ -187,10 +188,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 def secret_spans(text: str, formats: list[Format]) -> list[tuple[int, int, int, str]]:
     """What the patterns find, and the other tokens with the format of a credential."""
     found = pattern_spans(text)
-    if formats and DIGIT.search(text):
+    if formats:
         taken = [(start, end) for start, _, end, _ in found]
-        for m in TOKEN.finditer(text):
-            if (DIGIT.search(m[0]) and any(f.fits(m[0]) for f in formats)
+        for m in re.finditer(TOKEN % min(f.shortest for f in formats), text):
+            if (not PLAIN_WORDS.fullmatch(m[0]) and any(f.fits(m[0]) for f in formats)
                     and not any(start < m.end() and m.start() < end for start, end in taken)):
                 found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)

@@ -156,6 +156,17 @@ def test_secrets(spark, empty):
     assert credentials.learn_formats(empty) == []
 
 
+def test_short_and_long_credentials_of_a_known_format():
+    # Invented credentials, made up for the test.
+    rng = random.Random(4)
+    key = lambda n: "".join(rng.choices("0123456789xyz", k=n - 2)) + "7x"
+    formats = [credentials.learn_format([key(rng.randint(8, 30)) for _ in range(300)])]
+    for value in (key(8), key(11), key(60)):
+        assert [s[3] for s in credentials.secret_spans(f"bare {value} end", formats)] == [value]
+    letters = [credentials.learn_format(["".join(rng.choices("abcdefghXYZ", k=10)) for _ in range(100)])]
+    assert [s[3] for s in credentials.secret_spans("Ordinary well-known sentences hold aXbYcZdXeY here", letters)] == ["aXbYcZdXeY"]
+
+
 @pytest.fixture(scope="module")
 def tables():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
