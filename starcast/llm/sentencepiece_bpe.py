@@ -35,8 +35,12 @@ from starcast.llm.storage import job_dir
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-#: Different words whose pieces a Python worker remembers; beyond that it starts anew.
-CACHED_WORDS = 1_000_000
+#: Bytes that the words remembered by a Python worker may take; beyond that it starts anew.
+CACHE_BYTES = 100_000_000
+#: About what a remembered word takes besides its characters.
+WORD_BYTES = 150
+#: Bytes of text encoded at once: the arrays made on the way take about a hundred times as much.
+SLICE_BYTES = 1_000_000
 
 
 class Vocabulary:
@@ -212,10 +216,11 @@ class WordCache:
         self.numbers: dict[str, int] = {}
         self.pieces = np.zeros(0, np.int32)
         self.first = np.zeros(1, np.int64)
+        self.size = 0
 
     def look_up(self, text: str, cuts: list[int]) -> np.ndarray:
         """The numbers of the words between the cuts; new ones are encoded together."""
-        if len(self.numbers) > CACHED_WORDS:
+        if self.size > CACHE_BYTES:
             self.clear()
         known, numbers = len(self.numbers), self.numbers
         found = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in zip(cuts, cuts[1:])], np.int64)
@@ -226,6 +231,7 @@ class WordCache:
     def _add(self, words: list[str]) -> None:
         vocab = self.vocab
         bounds = np.cumsum([0, *map(len, words)])
+        self.size += WORD_BYTES * len(words) + 4 * int(bounds[-1])
         letters = vocab.letters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         strange = letters[bounds[:-1]] == 0
         lengths = np.where(strange, 0, np.diff(bounds))
@@ -288,24 +294,24 @@ def decode(pieces: pa.ListArray, vocab: Vocabulary) -> pa.Array:
     return pc.if_else(pieces.is_null(), None, texts)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with the columns ``pieces`` (ids) and ``decoded`` (the text that they give again).
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", decoded: bool = True) -> DataFrame:
+    """``docs`` with the columns ``pieces`` (ids) and, if asked for, ``decoded`` (the text that they give again).
 
     ``model`` is the content of a SentencePiece model file.  Columns of
-    ``docs`` with these names are replaced.
+    ``docs`` with the names of added ones are replaced.
     """
     job_dir(docs.sparkSession, "sentencepiece")
-    docs = docs.drop("pieces", "decoded")
+    added = StructType.fromDDL("pieces array<int>, decoded string" if decoded else "pieces array<int>")
+    docs = docs.drop(*added.names)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = worker_cache(shared.value)
         for batch in batches:
-            for start, end in slices(batch[text]):
+            for start, end in slices(batch[text], SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 pieces = encode(part[text], cache)
-                yield pa.record_batch([*part.columns, pieces, decode(pieces, cache.vocab)],
-                                      names=[*part.schema.names, "pieces", "decoded"])
+                texts = [decode(pieces, cache.vocab)] if decoded else []
+                yield pa.record_batch([*part.columns, pieces, *texts], names=[*part.schema.names, *added.names])
 
-    added = StructType.fromDDL("pieces array<int>, decoded string").fields
     return docs.withColumn(text, F.col(text).cast("string")).mapInArrow(run, StructType([*docs.schema.fields, *added]))
