@@ -61,7 +61,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the SentencePiece ids of the texts."""
-    return encode_texts(docs, piece_model()).drop("decoded")
+    return encode_texts(docs, piece_model(), decoded=False)
 
 
 STAGES = [
