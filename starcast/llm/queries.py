@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.byte_bpe import encode_bytes
 from starcast.llm.credentials import find_secrets, learn_formats
 from starcast.llm.decontamination import find_contamination
 from starcast.llm.language_id import identify_language, train_language_model
@@ -104,6 +105,16 @@ def pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
 
 
+def byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many byte-pair tokens each document has, and digests of the ids and of the bytes that they give again."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    docs = encode_bytes(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks, packed=True)
+    digest = lambda c: F.sha2(F.coalesce(c, F.lit(b"")), 256)
+    return docs.select("doc_id", F.coalesce(F.floor(F.octet_length("ids") / 4), F.lit(0)).cast("bigint").alias("n_tokens"),
+                       digest("ids").alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page as read back from the WARC archives that it was written to."""
     return archive_pages(read(spark, tables_dir, "pages")).drop("url", "html")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm import credentials, decontamination, language_id, near_dedup, ngram_trie, quality_rules, queries
+from starcast.llm import byte_bpe, credentials, decontamination, language_id, near_dedup, ngram_trie, quality_rules, queries
 from starcast.llm import sentencepiece_bpe, toxicity
 from tests.llm import plain
 
@@ -138,6 +138,21 @@ def test_pieces_equal_the_library_and_decode_exactly(docs, empty):
     assert sentencepiece_bpe.encode_texts(empty, model).count() == 0
 
 
+def test_byte_pairs_equal_the_library(spark, docs, empty):
+    import tiktoken
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={})
+    rng = random.Random(8)
+    odd = ["", "  a", "a\u00a0\u3000 b", "日本 😀x", "a" * 5001, " " * 4097, "ab" * 777 + "c", "<|endoftext|>", "it's we'll", "\r\n\0",
+           *["".join(rng.choices("aehtrs 'ñ1!", k=60)) for _ in range(200)]]
+    table = docs.unionByName(spark.createDataFrame([(i, t, None) for i, t in enumerate(odd)], SCHEMA)).selectExpr("*", "lang as ids")
+    for row in byte_bpe.encode_bytes(table, ranks).collect():
+        assert row.ids == (None if row.text is None else library.encode_ordinary(row.text))
+        assert row.decoded == (None if row.text is None else row.text.encode())
+    assert byte_bpe.encode_bytes(empty, ranks, packed=True).count() == 0
+
+
 def test_secrets(spark, empty):
     # Invented credentials, made up for the test.
     rng = random.Random(3)
