@@ -37,51 +37,61 @@ RECORD_SCHEMA = StructType(
     + [StructField(f"raw_{n}", StringType()) for n in SNAKE_NAMES])
 
 
-# Follows every body; it becomes a record of its own unless the body ends inside quotes.
-END_MARK = "\ue000end\ue000"
-# Stands for a carriage return without a line feed, which doesn't end a record.
-LONE_RETURN = "\ue001"
+def unused_character(text: str) -> str:
+    """A private-use character that the text doesn't hold."""
+    return next(c for c in map(chr, range(0xE000, 0x10FFFF)) if c not in text)
 
 
-def split_records(body: str) -> tuple[list[str], list[list[str | None]], bool]:
-    """Header names and records of one CSV body.
+def parse_lines(text: str) -> list[list[str | None]]:
+    """The records of CSV text without a header.
 
     Quote and escape are both '"'; quoted fields may hold commas and line
     breaks; LF or CRLF ends a record; an unquoted empty field is None and a
-    quoted empty field is ''.  A leading byte-order mark is dropped.  The last
-    flag tells whether the last record was cut off inside quotes.
+    quoted empty field is ''.
     """
-    if body.startswith(BOM):
-        body = body[1:]
     csv.field_size_limit(sys.maxsize)
-    body = re.sub(r"\r(?!\n)", LONE_RETURN, body)
-    reader = csv.reader(io.StringIO(f"{body}\n{END_MARK}", newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
-    rows = [[f and f.replace(LONE_RETURN, "\r") for f in r] for r in reader if r != []]
-    truncated = rows[-1] != [END_MARK]
+    lone_return = unused_character(text)  # stands for a carriage return that doesn't end a record
+    text = re.sub(r"\r(?!\n)", lone_return, f"{text}\n")
+    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
+    return [[f and f.replace(lone_return, "\r") for f in r] for r in reader if r != []]
+
+
+def split_records(body: str) -> tuple[list[str], list[list[str | None]], bool]:
+    """Header names and records of one CSV body.
+
+    A leading byte-order mark is dropped.  The last flag tells whether the last
+    record was cut off inside quotes.
+    """
+    body = body.removeprefix(BOM)
+    end = unused_character(body)  # a record of its own unless the body ends inside quotes
+    rows = parse_lines(f"{body}\n{end}")
+    truncated = rows[-1] != [end]
     if truncated:
-        rows[-1][-1] = rows[-1][-1].removesuffix(f"\n{END_MARK}")
+        rows[-1][-1] = rows[-1][-1].removesuffix(f"\n{end}\n")
     else:
         rows.pop()
     if not rows:
         return [], [], False
-    header = [(h or "").strip().lower() for h in rows[0]]
-    return header, rows[1:], truncated
+    return [(h or "").strip().lower() for h in rows[0]], rows[1:], truncated
+
+
+def field_positions(header: list[str]) -> dict[str, int | None]:
+    """Where the review columns, by their snake-case names, stand in a file with this header."""
+    return {snake: header.index(name.lower()) if name.lower() in header else None for name, snake in zip(CSV_HEADER, SNAKE_NAMES)}
 
 
 def _parse_bodies(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lowered = [h.lower() for h in CSV_HEADER]
     for pdf in pdfs:
         out = {f.name: [] for f in RECORD_SCHEMA.fields}
         for upload_id, body in zip(pdf["upload_id"], pdf["body"]):
             header, records, truncated = split_records(body or "")
-            position = {name: header.index(name) for name in lowered if name in header}
+            position = field_positions(header)
             for i, rec in enumerate(records):
                 out["upload_id"].append(upload_id)
                 out["record_no"].append(i + 1)
                 out["n_fields"].append(len(rec))
                 out["truncated"].append(truncated and i == len(records) - 1)
-                for name, snake in zip(lowered, SNAKE_NAMES):
-                    j = position.get(name)
+                for snake, j in position.items():
                     out[f"raw_{snake}"].append(rec[j] if j is not None and j < len(rec) else None)
         if out["upload_id"]:
             yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
@@ -158,18 +168,18 @@ def file_report(uploads: DataFrame, valid: DataFrame, quarantine: DataFrame) ->
     files = uploads.select(
         "upload_id", "file_name", F.sha2(body, 256).alias("digest"),
         body.startswith(BOM).alias("bom"),
-        (first_line.endswith("\r") & body.contains("\n")).alias("crlf"),
-        (F.length(body) - F.length(F.replace(body, F.lit('"'), F.lit("")))).alias("quotes"))
+        (first_line.endswith("\r") & body.contains("\n")).alias("crlf"))
     first_copy = files.groupBy("file_name", "digest").agg(F.min("upload_id").alias("first_id"))
     counts_v = valid.groupBy("upload_id").agg(F.count(F.lit(1)).alias("valid"))
-    counts_q = quarantine.groupBy("upload_id").agg(F.count(F.lit(1)).alias("quarantined"))
+    counts_q = quarantine.groupBy("upload_id").agg(F.count(F.lit(1)).alias("quarantined"),
+                                                   F.max(F.col("reason") == "truncated").alias("truncated"))
     rep = (files.join(first_copy, ["file_name", "digest"], "left")
            .join(counts_v, "upload_id", "left").join(counts_q, "upload_id", "left"))
     v = F.coalesce(F.col("valid"), F.lit(0)).cast("bigint")
     q = F.coalesce(F.col("quarantined"), F.lit(0)).cast("bigint")
     return rep.select(
         "upload_id", "file_name", (v + q).alias("records"), v.alias("valid"), q.alias("quarantined"),
-        "bom", "crlf", (F.col("quotes") % 2 == 1).alias("truncated"),
+        "bom", "crlf", F.coalesce("truncated", F.lit(False)).alias("truncated"),
         F.when(F.col("first_id") < F.col("upload_id"), F.col("first_id")).alias("repeat_of"))
 
 

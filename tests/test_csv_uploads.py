@@ -88,3 +88,13 @@ def test_spark_reader_reads_exported_files(spark, tmp_path):
     csv_uploads.write_reviews_csv(df, path)
     back = sorted(tuple(r) for r in csv_uploads.read_reviews_csv(spark, path).collect())
     assert back == sorted(rows)
+
+
+def test_private_use_characters_and_stray_quotes(spark):
+    # A made-up upload with an icon-font character and an inch sign.
+    body = HEADER + '\n1,P,U,,0,0,5,10,5" pipe,end\n'
+    uploads = spark.createDataFrame([(1, "a.csv", body)], "upload_id long, file_name string, body string")
+    records = csv_uploads.parse_upload_records(uploads)
+    row = csv_uploads.scan_records(records).first()
+    assert (row.profile_name, row.summary, row.text) == ("", '5" pipe', "end")
+    assert not csv_uploads.file_report(uploads, *csv_uploads.validate_records(records)).first().truncated
