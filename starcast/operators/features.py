@@ -59,13 +59,11 @@ def idf_table(model: IDFModel) -> list[tuple[int, int, float]]:
 
 def text_features(columns: list[str], num_buckets: int = NUM_BUCKETS,
                   terms_suffix: str = "_stems", out_col: str = "features") -> Pipeline:
-    """Per text column hashed TF and its own IDF, then concatenated in column order.
+    """TF-IDF of several text columns, each with its own weights, concatenated in column order.
 
-    Column i's bucket b lands at feature index i * num_buckets + b.
+    Column i's bucket b lands at feature index i * num_buckets + b.  The counts are put together
+    first, so one pass over the rows finds the document frequencies of all columns.
     """
-    stages = []
-    for c in columns:
-        stages.append(hashing_tf(f"{c}{terms_suffix}", f"{c}_tf", num_buckets))
-        stages.append(IDF(inputCol=f"{c}_tf", outputCol=f"{c}_tfidf", minDocFreq=0))
-    stages.append(VectorAssembler(inputCols=[f"{c}_tfidf" for c in columns], outputCol=out_col))
-    return Pipeline(stages=stages)
+    counts = [hashing_tf(f"{c}{terms_suffix}", f"{c}_tf", num_buckets) for c in columns]
+    together = VectorAssembler(inputCols=[f"{c}_tf" for c in columns], outputCol=f"{out_col}_tf")
+    return Pipeline(stages=[*counts, together, IDF(inputCol=f"{out_col}_tf", outputCol=out_col, minDocFreq=0)])

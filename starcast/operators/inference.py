@@ -3,8 +3,7 @@
 The caller supplies a *model loader*: a picklable, argument-free callable that
 returns a predict function from a list of strings to a list of strings (for
 example a wrapper around a local transformer pipeline).  Each Python worker
-loads the model at most once and keeps it for every later task; texts are sent
-in batches; a failed batch is retried row by row so that one bad row gives a
+keeps the last models it used for later tasks; equal texts are sent once, in batches; a failed batch is retried row by row so that one bad row gives a
 null output and its own error message while its neighbours still get answers.
 A failure to load the model fails the task, and so the job.
 """
@@ -12,7 +11,7 @@ A failure to load the model fails the task, and so the job.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+from collections import Counter, OrderedDict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -28,15 +27,18 @@ from starcast.session import make_importable
 Predict = Callable[..., list]
 ModelLoader = Callable[[], Predict]
 
-_LOADED: dict[object, Predict] = {}
+#: Models that a Python worker keeps; beyond that, the one not used for longest goes before another is loaded.
+MODELS_KEPT = 2
+_LOADED: OrderedDict[object, Predict] = OrderedDict()
 
 
 def _model(loader: ModelLoader, key) -> Predict:
-    predict = _LOADED.get(key)
-    if predict is None:
-        predict = loader()
-        _LOADED[key] = predict
-    return predict
+    if key not in _LOADED:
+        while len(_LOADED) >= MODELS_KEPT:
+            _LOADED.popitem(last=False)
+        _LOADED[key] = loader()
+    _LOADED.move_to_end(key)
+    return _LOADED[key]
 
 
 def _call(predict: Predict, texts: list, context: pd.DataFrame | None) -> list:
@@ -83,26 +85,32 @@ def rate_with_model(df: DataFrame, input_col: str, loader: ModelLoader, mode: st
 
     Adds ``raw_output`` (null when the call failed), ``error`` and ``rating``
     (parsed JVM-side by ``mode``: 'classifier' or 'generator').  Only the rows
-    of ``df`` reach the model, so filter first (see ``cascade``).  When
-    ``context_cols`` are given, the predict function is called as
-    ``predict(texts, context)`` with those columns of the batch.  With
-    ``min_partitions`` the rows are first spread round-robin over that many
-    tasks, so that a few large input partitions do not serialise the model
-    calls.
+    of ``df`` reach the model, so filter first (see ``cascade``).  Each different text is
+    sent once, and its answer joined to all rows that have it.  When
+    ``context_cols`` are given, every row is sent, and the predict function is called as
+    ``predict(texts, context)`` with those columns of the batch.  The calls are
+    spread over ``min_partitions`` tasks, for texts without context by default as many as a shuffle has.
     """
     make_importable(df.sparkSession)
     ctx = list(context_cols or [])
-    schema = StructType(df.schema.fields + [StructField("raw_output", StringType()),
-                                            StructField("error", StringType())])
     # Workers outlive jobs, so the key must tell the content of loaders apart.
     key = model_key if model_key is not None else hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
 
     def run(batches):
         return answer_batches(batches, loader, key, input_col, ctx, batch_size)
 
-    source = df.repartition(min_partitions) if min_partitions else df
-    answered = source.mapInArrow(run, schema)
-    return answered.withColumn("rating", parse_rating(F.col("raw_output"), mode))
+    def answered(source: DataFrame) -> DataFrame:
+        added = [StructField("raw_output", StringType()), StructField("error", StringType())]
+        return source.mapInArrow(run, StructType(source.schema.fields + added))
+
+    if ctx:
+        rated = answered(df.repartition(min_partitions) if min_partitions else df)
+    else:
+        tasks = min_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.withColumn("__digest", F.coalesce(F.sha2(input_col, 256), F.lit("")))
+        texts = rows.select("__digest", input_col).dropDuplicates(["__digest"]).repartition(tasks)
+        rated = rows.join(answered(texts).drop(input_col), "__digest", "left").drop("__digest")
+    return rated.withColumn("rating", parse_rating(F.col("raw_output"), mode))
 
 
 def text_windows(text: str, tokenizer) -> list[str]:

@@ -73,10 +73,10 @@ def preprocess_reviews_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         "review_id", "score", "text", "tokens", "clean_tokens", "stems")
 
 
-def preprocess_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The preprocessed review table, written under the shared storage root."""
-    return write_table(preprocess_reviews_frame(spark, tables_dir),
-                       new_job_dir(spark, "preprocess_reviews"))
+def preprocess_reviews(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The preprocessed review table or only some of its columns, written under the shared storage root."""
+    rows = preprocess_reviews_frame(spark, tables_dir)
+    return write_table(rows.select(*columns) if columns else rows, new_job_dir(spark, "preprocess_reviews"))
 
 
 def select_training_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,5 +102,5 @@ def approx_token_length_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def top_terms_per_label(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The stems found in most reviews of each star label."""
-    return text_prep.top_terms_per_label(preprocess_reviews(spark, tables_dir), k)
+    return text_prep.top_terms_per_label(preprocess_reviews(spark, tables_dir, ["score", "stems"]), k)
 

@@ -45,8 +45,9 @@ def imbalance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def undersample(spark: SparkSession, tables_dir: str,
                 threshold: float = IMBALANCE_THRESHOLD) -> DataFrame:
-    """Train rows kept by undersampling at ``threshold``."""
-    train, _ = _split(preprocess_reviews(spark, tables_dir))
+    """Train rows kept by undersampling at ``threshold``; scores other than 1 to 5 are no classes."""
+    rows = preprocess_reviews(spark, tables_dir, ["review_id", "score"])  # so nothing is stemmed
+    train, _ = _split(rows.filter(F.col("score").isin(*STARS)))
     kept = sampling.undersample(train, "score", "review_id", threshold, SEED)
     return kept.select("review_id", "score")
 
@@ -65,14 +66,14 @@ def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse document frequencies fitted on all preprocessed reviews."""
-    pre = preprocess_reviews(spark, tables_dir).select("review_id", "stems")
+    pre = preprocess_reviews(spark, tables_dir, ["review_id", "stems"])
     model = features.fit_idf(features.term_frequencies(pre, "stems", "tf"))
     return spark.createDataFrame(features.idf_table(model), "bucket int, df bigint, idf double")
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed term counts scaled by the fitted weights."""
-    pre = preprocess_reviews(spark, tables_dir).select("review_id", "stems")
+    pre = preprocess_reviews(spark, tables_dir, ["review_id", "stems"])
     tf = features.term_frequencies(pre, "stems", "tf")
     scaled = features.fit_idf(tf, "tf", "tfidf").transform(tf)
     return features.explode_vector(scaled, ["review_id"], "tfidf", "bucket", "tfidf")
@@ -85,7 +86,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = clean.join(summary, "review_id", "left")
     for c in ("summary", "text"):
         rows = preprocess(rows, c, min_tokens=None, prefix=f"{c}_")
-    rows = rows.select("review_id", "summary_stems", "text_stems")
+    rows = write_table(rows.select("review_id", "summary_stems", "text_stems"), new_job_dir(spark, "assemble_features"))
     fitted = features.text_features(["summary", "text"]).fit(rows)
     out = features.explode_vector(fitted.transform(rows), ["review_id"], "features")
     return out.filter(F.col("value") != 0.0)
@@ -107,7 +108,7 @@ def train_and_score(spark: SparkSession, tables_dir: str, threshold: float = IMB
     from.  Test keeps them, unless ``stars_only`` is set.
     """
     job_dir = new_job_dir(spark, "train_rating_model")
-    pre = preprocess_reviews(spark, tables_dir).select("review_id", "score", "text", "stems")
+    pre = preprocess_reviews(spark, tables_dir, ["review_id", "score", "text", "stems"])
     stars = F.col("score").isin(*STARS)
     train, test = _split(pre.filter(stars) if stars_only else pre)
     train = sampling.undersample(train.filter(stars), "score", "review_id", threshold, SEED)

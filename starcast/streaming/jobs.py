@@ -167,6 +167,7 @@ def start_cascade(score_stream: DataFrame, runs: DataFrame, path: str, checkpoin
     cols = ["score_id", "run_id", "review_id", "route", "ml_prediction", "final_prediction"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if answers is not None:
             low = batch.filter(route_column("confidence", threshold) == "low").select("review_id").distinct()
             merged = cascade_with_answers(batch, answers.join(low, "review_id", "left_semi"), mode, threshold)
@@ -174,6 +175,7 @@ def start_cascade(score_stream: DataFrame, runs: DataFrame, path: str, checkpoin
             merged = cascade_with_model(batch.join(texts, "review_id", "left"), "text", loader, mode,
                                         threshold)
         write_batch(merged.select(*cols), batch_id, path)
+        batch.unpersist()
 
     return (preds.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CATCH_UP)).start())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators import cleaning, confidence, metrics, sampling, versions
 from starcast.operators.cascade import cascade_with_answers, cascade_with_model, latest_answers
+from starcast.operators import inference
 from starcast.operators.inference import rate_with_model
 
 
@@ -259,3 +260,31 @@ def test_random_methods_keep_their_contracts(spark):
     assert counts[1] == 50 and counts[5] < 200
     with pytest.raises(ValueError):
         sampling.train_test_split(df, method="stratified")
+
+
+def test_equal_texts_are_sent_once_and_old_models_go(spark, tmp_path):
+    # Made-up models that note in a file when they are loaded and what they are asked.
+    def noting(number):
+        def load():
+            with open(tmp_path / "log", "a") as log:
+                log.write(f"load {number}\n")
+
+            def predict(texts):
+                with open(tmp_path / "log", "a") as log:
+                    log.writelines(f"ask {t}\n" for t in texts)
+                return ["4 stars"] * len(texts)
+
+            return predict
+
+        return load
+
+    df = spark.createDataFrame([(i, f"text {i % 3}" if i % 4 else None) for i in range(40)], "id int, text string").repartition(5)
+    rated = rate_with_model(df, "text", noting(0), "classifier", min_partitions=1)
+    assert {(r.text is None, r.rating) for r in rated.collect()} == {(True, 4), (False, 4)} and rated.count() == 40
+    asked = [line for line in (tmp_path / "log").read_text().splitlines() if line.startswith("ask")]
+    assert set(asked) == {"ask None", "ask text 0", "ask text 1", "ask text 2"} and len(asked) <= 8  # once for each of two actions
+    inference._LOADED.clear()
+    for number in (1, 2, 3, 3, 2):
+        inference._model(noting(number), number)
+    assert len(inference._LOADED) == inference.MODELS_KEPT and (tmp_path / "log").read_text().count("load") >= 4
+    assert (tmp_path / "log").read_text().splitlines()[-3:] == ["load 1", "load 2", "load 3"]

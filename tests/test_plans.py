@@ -54,3 +54,8 @@ def test_hot_review_collapses_to_one_row(spark):
 
     rows = current_versions(copies.unionByName(fix).repartition(16)).collect()
     assert [(r.review_id, r.text, r.versions) for r in rows] == [(7, "new", 2)]
+
+
+def test_only_what_is_written_gets_stemmed(spark, data_root):
+    rows = text.preprocess_reviews_frame(spark, f"{data_root}/sf0.01")
+    assert "ArrowEvalPython" not in plan(rows.select("review_id", "score"))
