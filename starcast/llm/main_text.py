@@ -1,15 +1,19 @@
 """Extracting the main text of web pages by a minimum cut.
 
-A page is read as a row of text blocks.  Each block has a cost for calling it
-content and one for calling it boilerplate, from the elements around it, the
-names of their classes, the share of its text in links, and its length.
-Neighbouring blocks, and blocks of the same parent element, pay for getting
-different labels.  The labelling of least total cost is a minimum cut between
-two terminals, found by maximum flow.  Most blocks cost more than all their
-neighbours could pay; their label is settled before the flow is computed.
+A page is read as a row of text blocks.  A linear classifier over a block's share of
+linked text, length and end gives the costs of calling it content or boilerplate.  The
+elements around blocks are nodes of the same graph: those whose tag or class
+names tell what they are have costs of their own, the others have none.  Blocks pay for
+differing from the nearest telling element, from their parent and from the
+blocks beside them.  So a short paragraph stays with its article, and a long sentence in an advert goes.
+
+The labelling of least total cost is a minimum cut between two terminals, found by
+maximum flow.  Nodes that cost more than all their neighbours could pay are
+settled before the flow is computed.
 
 Defined results: a null or empty page has an empty text.  Markup that isn't
-closed, or is closed twice, is read as browsers do, as far as blocks go.
+closed, or is closed twice, is read as browsers do, as far as blocks go.  Time and
+memory grow in proportion to a page's length.  Each row is read by itself, repeated ones too.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^>"']++|
                  r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)([^>]*+)>|<[!?][^>]*+>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 WORD = re.compile("[a-z]+")
+#: Class names that say what a page has or does, not what the element is.
+PROPERTY = re.compile(r"(?:has|with|without|no|is|show|hide)[-_].*|.*[-_](?:enabled|disabled|open|closed|visible|hidden|on|off)")
 
 #: Elements whose text is never shown as part of a page.
 HIDDEN = frozenset("script style noscript template title textarea select option button svg iframe object".split())
@@ -50,38 +56,43 @@ OTHER_WORDS = frozenset(
     "promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "teaser toolbar widget alert disclaimer".split())
 
-#: Cost of going against the nearest telling element, of a text of links only, and of a long text as boilerplate.
-ELEMENT_COST, LINK_COST, LENGTH_COST = 6.0, 4.0, 0.5
-#: What neighbours, and blocks of one parent, pay for different labels.
-NEIGHBOUR_COST, SIBLING_COST = 0.6, 1.0
+#: What the text itself tells: the cost of a text of links only as content, and of a long text as boilerplate.
+LINK_COST, LENGTH_COST = 4.0, 0.5
+#: What different labels cost: of a block and the nearest telling element around it, of a block and its parent, of neighbours.
+ELEMENT_COST, PARENT_COST, NEIGHBOUR_COST = 6.0, 1.0, 0.6
 
 
 @dataclass
 class Block:
     parent: int
-    leaning: int
+    #: The nearest element around it that tells content (positive) from the rest of a page (negative); 0 if there is none.
+    telling: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def leaning_of(tag: str, attributes: str, around: int) -> int:
-    """1 inside content, -1 inside the rest of a page, 0 unknown; the nearest telling element decides."""
+def telling_of(tag: str, attributes: str, around: int, number: int) -> int:
+    """``number`` if the element marks content, ``-number`` if it marks the rest of a page, or else what is around it."""
     if tag in OTHER_TAGS and not (tag == "header" and around > 0):
-        return -1
-    names = {w for m in NAMES.finditer(attributes) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())}
-    if names & OTHER_WORDS and tag not in ("body", "html"):
-        return -1
-    if tag in CONTENT_TAGS or names & CONTENT_WORDS and around == 0:
-        return 1
-    return around
+        return -number
+    names = {n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+    if tag in CONTENT_TAGS:  # comments and teasers can be articles, too
+        return around if around < 0 else -number if names & OTHER_WORDS else number
+    words = {w for n in names if not PROPERTY.fullmatch(n) for w in WORD.findall(n)}
+    if words & OTHER_WORDS and tag not in ("body", "html"):
+        return -number
+    return number if words & CONTENT_WORDS and around == 0 else around
 
 
 def read_blocks(html: str) -> list[Block]:
     """The page's text blocks in order."""
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, number, leaning
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, number, telling element
     blocks, block, numbers, links, at = [], None, 0, 0, 0
+    end = html.rfind(">") + 1  # no tag ends after it
+    if (comment := html.find("<!--", end)) >= 0:
+        html = html[:comment]
     while True:
-        m = TAG.search(html, at)
+        m = TAG.search(html, at, end) if at < end else None
         if text := html[at : m.start() if m else len(html)]:
             if block is None:
                 block = Block(stack[-1][1], stack[-1][2])
@@ -91,6 +102,8 @@ def read_blocks(html: str) -> list[Block]:
         if m is None:
             return blocks
         at = m.end()
+        if at == end and html.startswith("<!--", m.start()) and not m[0].endswith("-->"):
+            return blocks
         tag = (m[2] or m[5] or "").lower()
         if not tag:
             continue
@@ -103,8 +116,9 @@ def read_blocks(html: str) -> list[Block]:
         if tag == "svg" and attributes.endswith("/") and not BARE_VALUE.search(attributes):
             continue
         if tag in HIDDEN and not closing:
-            end = html.lower().find(f"</{tag}", at) if tag not in ("option",) else at
-            at = len(html) if end < 0 else end
+            if tag != "option":
+                close = re.compile(f"</{tag}", re.IGNORECASE | re.ASCII).search(html, at)
+                at = close.start() if close else len(html)
             continue
         block, links = None, 0
         if closing:
@@ -118,13 +132,13 @@ def read_blocks(html: str) -> list[Block]:
             numbers += 1
             # Paragraphs count as children of what holds them.
             own = stack[-1][1] if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else numbers
-            stack.append((tag, own, leaning_of(tag, attributes, stack[-1][2])))
+            stack.append((tag, own, telling_of(tag, attributes, stack[-1][2], numbers)))
 
 
 def content_cost(block: Block, text: str) -> float:
-    """What calling the block boilerplate costs more than calling it content."""
+    """What calling the block boilerplate costs more than calling it content, judged by its text."""
     linked = min(1.0, block.linked / max(1, sum(map(len, block.parts))))
-    return (ELEMENT_COST * block.leaning - LINK_COST * linked + LENGTH_COST * (math.log2(1 + len(text)) - 5)
+    return (- LINK_COST * linked + LENGTH_COST * (math.log2(1 + len(text)) - 5)
             + (0.5 if text[-1] in ".!?…" else -0.5))
 
 
@@ -196,14 +210,19 @@ def main_text(html: str | None) -> str:
     """The page's content: references decoded, white space joined, blocks parted by one space."""
     blocks = [(block, text) for block in read_blocks(html or "")
               if (text := " ".join(unescape("".join(block.parts)).split()))]
-    edges, last = [], {}
+    costs = [content_cost(block, text) for block, text in blocks]
+    edges = [(i - 1, i, NEIGHBOUR_COST) for i in range(1, len(blocks))]
+    # Elements are nodes of the graph, too.  A telling one holds out against all its blocks together.
+    elements: dict[tuple[str, int], int] = {}
     for i, (block, _) in enumerate(blocks):
-        if i:
-            edges.append((i - 1, i, NEIGHBOUR_COST))
-        if block.parent in last:
-            edges.append((last[block.parent], i, SIBLING_COST))
-        last[block.parent] = i
-    labels = cheapest_labels([content_cost(block, text) for block, text in blocks], edges)
+        for kind, number, cost in (("telling", block.telling, ELEMENT_COST), ("parent", block.parent, PARENT_COST)):
+            if number:
+                at = elements.setdefault((kind, number), len(blocks) + len(elements))
+                if at == len(costs):
+                    costs.append(0.0)
+                costs[at] += (kind == "telling") * (cost if number > 0 else -cost)
+                edges.append((at, i, cost))
+    labels = cheapest_labels(costs, edges)
     return " ".join(text for (_, text), label in zip(blocks, labels) if label)
 
 

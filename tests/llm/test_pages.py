@@ -3,9 +3,10 @@
 import base64
 import hashlib
 import random
+import time
 from itertools import product
 
-from starcast.llm.main_text import cheapest_labels, extract_main_text, main_text
+from starcast.llm.main_text import cheapest_labels, content_cost, extract_main_text, main_text, read_blocks
 from starcast.llm.warc_archive import archive_pages
 
 
@@ -37,6 +38,33 @@ def test_pages_without_telling_elements():
     assert main_text(f"<div><a href=x>One</a></div><div>{long}</div><div>{long}</div><div><a href=y>Two</a></div>") == f"{long} {long}"
 
 
+LONG = "This sentence is long enough to be read as the content of a page, and it ends with a stop."
+
+
+def test_articles_whose_class_names_mention_other_parts():
+    for start, end in (('<main class="has-sidebar">', "</main>"), ('<article class="post share-enabled">', "</article>"),
+                       ('<div class="post-content no-comments">', "</div>"), ("<script>var a = 'İ';</script>" + "İ" * 60 + "<script>x</script>", "")):
+        found = main_text(f'{start}<p>{LONG}</p>{end}<div class="sidebar">{LONG}</div><div id="comments"><article>{LONG}</article></div>')
+        assert found.endswith(LONG) and found.count(LONG) == 1, start
+
+
+def test_neighbours_outweigh_a_blocks_own_text():
+    # By their texts alone, the short paragraph would go and the advert stay.
+    page = f'<article><p>{LONG}</p><p>Short</p></article><div class="ad">{LONG}</div>'
+    blocks = read_blocks(page)
+    assert [content_cost(b, "".join(b.parts)) > 0 for b in blocks] == [True, False, True]
+    assert main_text(page) == f"{LONG} Short"
+    # Without telling elements, a doubtful heading stays with the paragraphs of its parent.
+    assert main_text(f"<div><h2>Some doubtful line</h2><p>{LONG}</p></div>") == f"Some doubtful line {LONG}"
+
+
+def test_long_pages_take_time_in_proportion():
+    begin = time.process_time()
+    for page in ("<a" * 500_000, "<button>x</button>" * 100_000, f"<p>{LONG}</p>" * 50_000, "<a href='" * 200_000, "<!--" * 500_000):
+        main_text(page)
+    assert time.process_time() - begin < 60
+
+
 def test_text_after_a_closed_drawing():
     long = "This sentence is long enough to be read as the content of a page, and it ends with a stop."
     for drawing in ("<svg/>", '<svg class="icon" />', '<svg viewBox="0 0 1 1"/>', "<svg hidden/>", "<svg width=1/>M</svg>", "<svg>M</svg>"):
