@@ -43,10 +43,12 @@ SAMPLE_TEXTS = 3000
 #: Landmark words, and words without toxic meaning that each fit sees at most.
 LANDMARKS = 300
 HARMLESS_WORDS = 20_000
-#: Most frequent toxic words that are also learned in disguise, with ten times as many harmless ones.
+#: Most frequent toxic words that are also learned in disguise, with four times as many harmless ones.
 DISGUISED = 200
 #: A word or stem is toxic if it stands in so many toxic texts at least, and in a share of them so many times that of clean ones.
 TOXIC_TEXTS, TOXIC_RATIO = 3, 25
+#: Clean texts whose beginnings show what short clean texts look like.
+SHORT_TEXTS = 100
 #: Shortest stem, in letters.
 STEM = 4
 #: Weight of a subsequence for every character that it skips.
@@ -54,9 +56,30 @@ DECAY = 0.8
 #: Subsequences are hashed to this many weights.
 TABLE_BITS = 20
 
+#: ASCII marks, which are read as if they weren't there.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+WITHOUT_MARKS = str.maketrans("", "", MARKS)
+
 SKIPS = [(a, a + b, a + b + c, DECAY ** (a + b + c - 3)) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 
 
+def plain_words(text: str) -> list[str]:
+    """Lower-case words without marks."""
+    return text.lower().translate(WITHOUT_MARKS).split()
+
+
+def one_byte_each(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts without ASCII marks and with one byte a character; those beyond ASCII share 128 codes.
+
+    So gaps count in characters, and marks put into a word change nothing.
+    """
+    after = np.concatenate([data[1:], np.zeros(2, np.uint8)])
+    mixed = data * np.uint8(37) + after[:-1] * np.uint8(11) + np.where(data >= 0xE0, after[1:], 0).astype(np.uint8) * np.uint8(3)
+    keep = ((data & 0xC0) != 0x80) & ~IS_MARK[data]
+    return np.where(data < 0x80, data, mixed | 0x80)[keep], np.r_[0, np.cumsum(keep)][bounds]
+
+
 def joined_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes with spelled-out words joined; each byte's word; each word's text.
 
@@ -64,7 +87,7 @@ def joined_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     from the same letters elsewhere.
     """
     data, bounds = text_bytes(pc.binary_join_element_wise(" ", pc.fill_null(column.cast(pa.string()), ""), ""))
-    data = LOWER[data]
+    data, bounds = one_byte_each(LOWER[data], bounds)
     space = SPACE[data]
     # A space goes if a single character stands on both sides of it.
     around = np.ones(len(data) + 4, dtype=bool)
@@ -101,19 +124,25 @@ def word_scores(data: np.ndarray, word: np.ndarray, words: int, table: np.ndarra
 class ToxicityModel:
     table: np.ndarray
     bias: float
-    slope: float
-    offset: float
+    #: Weights of what ``evidence`` gives, and of 1.
+    weights: np.ndarray
 
-    def margins(self, column: pa.Array) -> np.ndarray:
-        """Each text's worst word, as its distance from the separating plane."""
-        worst = np.full(len(column), self.bias)
+    def evidence(self, column: pa.Array) -> np.ndarray:
+        """For each text how far its worst word, and all words on the toxic side together, are from the separating plane, and its length.
+
+        A single word that looks bad by chance is likelier in a long text.
+        """
+        worst, total, length = np.full(len(column), min(self.bias, 0.0)), np.zeros(len(column)), np.zeros(len(column))
         for start, end in slices(column):
             data, word, texts = joined_words(column.slice(start, end - start))
-            np.maximum.at(worst, start + texts, word_scores(data, word, len(texts), self.table) + self.bias)
-        return worst
+            margins = word_scores(data, word, len(texts), self.table) + self.bias
+            np.maximum.at(worst, start + texts, margins)
+            total[start:end] += np.bincount(texts, np.maximum(margins, 0), minlength=end - start)
+            length[start:end] += np.bincount(texts, minlength=end - start)
+        return np.column_stack([worst, np.log1p(total), np.log1p(length)])
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(column) + self.offset, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.evidence(column) @ self.weights[:-1] + self.weights[-1], -50, 50)))
 
 
 def kernel_features(words: list[str]) -> list[dict[int, float]]:
@@ -131,14 +160,16 @@ def kernel_features(words: list[str]) -> list[dict[int, float]]:
 
 
 def with_disguises(words: dict[str, float], most: int) -> dict[str, float]:
-    """The words, and the first ones also as people hide them, with half the weight in all.
+    """The words, and the first ones also as people hide them, with as much weight in all.
 
-    A hidden word has another character at one place, or between all letters.
+    A hidden word has another letter or digit between two of its own, or one left out or replaced.
     """
-    marks = ".*1-x_"
-    hidden = {form: weight / 4 for i, (w, weight) in enumerate(islice(words.items(), most)) if len(w) >= 4
-              for mark in [marks[i % len(marks)]]
-              for form in (w[: 1 + i % (len(w) - 1)] + mark + w[1 + i % (len(w) - 1) :], mark.join(w))}
+    hidden = {}
+    for i, (w, weight) in enumerate(islice(words.items(), most)):
+        if len(w) >= 5:
+            forms = [w[:at] + "x1o0e"[(i + at) % 5] + w[at:] for at in range(1, len(w))]
+            forms += [w[:at] + mark + w[at + 1 :] for at in range(1 + i % 2, len(w) - 1, 2) for mark in ("", "0")]
+            hidden |= {form: weight / len(forms) for form in forms}
     return hidden | words
 
 
@@ -148,7 +179,7 @@ def fit_machine(toxic: dict[str, float], harmless: dict[str, float]) -> tuple[np
     Both classes are words with their weights, the most telling first.
     """
     landmarks = [*islice(toxic, LANDMARKS * 2 // 3), *islice(harmless, LANDMARKS // 3)]
-    weights = with_disguises(toxic, DISGUISED), with_disguises(harmless, 10 * DISGUISED)
+    weights = with_disguises(toxic, DISGUISED), with_disguises(harmless, 4 * DISGUISED)
     examples = [*weights[0], *weights[1]]
     own = kernel_features(landmarks)
     places = {code: i for i, code in enumerate(sorted({code for vector in own for code in vector}))}
@@ -181,14 +212,14 @@ def fit_machine(toxic: dict[str, float], harmless: dict[str, float]) -> tuple[np
 
 def telling_words(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[str]]:
     """First guess: for each toxic text the word whose beginning is most typical of toxic texts."""
-    held = ({w[:4] for w in text.lower().split() if len(w) >= 4} for text in texts)
+    held = ({w[:4] for w in plain_words(text) if len(w) >= 4} for text in texts)
     counts: dict[str, list[int]] = {}
     for stems, label in zip(held, toxic):
         for stem in stems:
             counts.setdefault(stem, [0, 0])[int(label)] += 1
     n = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
     odds = {s: np.log((t + 0.5) / n[0]) - np.log((c + 0.5) / n[1]) for s, (c, t) in counts.items()}
-    best = [max((w for w in text.lower().split() if len(w) >= 4), key=lambda w: odds[w[:4]], default=None)
+    best = [max((w for w in plain_words(text) if len(w) >= 4), key=lambda w: odds[w[:4]], default=None)
             for text in texts]
     return ([w for w, label in zip(best, toxic) if label and w], [w for w, label in zip(best, toxic) if not label and w])
 
@@ -196,14 +227,14 @@ def telling_words(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[
 def toxic_words(texts: list[str], toxic: np.ndarray) -> dict[str, int]:
     """The words that tell toxic texts from clean ones by themselves or by their stems, with the toxic texts that hold them."""
     def stems(text: str) -> set[str]:
-        return {w[:end] for w in set(text.lower().split()) for end in range(STEM, len(w) + 1)}
+        return {w[:end] for w in set(plain_words(text)) for end in range(STEM, len(w) + 1)}
 
     held = Counter(chain.from_iterable(stems(text) for text, label in zip(texts, toxic) if label))
     held = {stem: n for stem, n in held.items() if n >= TOXIC_TEXTS}
     clean = Counter(chain.from_iterable(stems(text) & held.keys() for text, label in zip(texts, toxic) if not label))
     n = int(toxic.sum()) + 1, int((~toxic).sum()) + 1
     telling = {stem for stem, t in held.items() if (t + 0.5) / n[0] >= TOXIC_RATIO * (clean[stem] + 0.5) / n[1]}
-    words = Counter(chain.from_iterable(set(text.lower().split()) for text, label in zip(texts, toxic) if label))
+    words = Counter(chain.from_iterable(set(plain_words(text)) for text, label in zip(texts, toxic) if label))
     return {w: t for w, t in sorted(words.items(), key=lambda item: (-item[1], item[0]))
             if any(w[:end] in telling for end in range(STEM, len(w) + 1))}
 
@@ -211,7 +242,7 @@ def toxic_words(texts: list[str], toxic: np.ndarray) -> dict[str, int]:
 def train_words(texts: list[str], toxic: np.ndarray, fits: int) -> tuple[np.ndarray, float] | None:
     """The table and bias of a machine that tells the toxic words of these texts from all others; None without any."""
     worst, best = telling_words(texts, toxic)
-    all_clean = {w for text, label in zip(texts, toxic) if not label for w in text.lower().split()}
+    all_clean = {w for text, label in zip(texts, toxic) if not label for w in plain_words(text)}
     # In a few texts no word is frequent enough; then those that no clean text holds have to do.
     positive = toxic_words(texts, toxic) or {w: n for w, n in Counter(worst).most_common() if w not in all_clean}
     if not positive:
@@ -232,14 +263,21 @@ def train_toxicity_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     known = labelled.filter("text is not null and toxic in (0, 1)")
     sample = sorted(text_sample(known, "toxic", 2 * sample_texts).collect())
     texts, toxic = [row["text"] for row in sample], np.array([row["toxic"] == 1 for row in sample], bool)
-    model = ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, 0.0, -50.0)
+    model = ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, np.array([0.0, 0.0, 0.0, -50.0]))
     if toxic.all() or not toxic.any() or (machine := train_words(texts, toxic, fits)) is None:
         return model
     model.table, model.bias = machine
-    model.slope, model.offset = fit_probability(model.margins(pa.array(texts, pa.string())), toxic)
+    model.weights = fit_probability(*with_short_texts(model, texts, toxic))
     return model
 
 
+def with_short_texts(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' evidence and labels, with the beginnings of some clean texts and an empty text as further clean ones."""
+    clean = islice((text for text, label in zip(texts, toxic) if not label), SHORT_TEXTS)
+    short = ["", *(" ".join(text.split()[:n]) for text in clean for n in (1, 8))]
+    return model.evidence(pa.array([*texts, *short], pa.string())), np.r_[toxic, np.zeros(len(short), bool)]
+
+
 def hash_order(word: str) -> bytes:
     """An order that has nothing to do with the alphabet, the same in every run."""
     return hashlib.md5(word.encode()).digest()
@@ -259,16 +297,20 @@ def worst_words(column: pa.Array, table: np.ndarray) -> list[str | None]:
     return found
 
 
-def fit_probability(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through the labels (Platt)."""
-    x = np.column_stack([margins, np.ones(len(margins))])
+def fit_probability(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights of the logistic curve through the labels (Platt); the last one stands alone.
+
+    The rarer class counts more, by the root of how much rarer it is, as clean texts otherwise decide alone.
+    """
+    each = np.where(toxic, (~toxic).sum() / toxic.sum(), 1.0) ** 0.5
+    x = np.column_stack([evidence, np.ones(len(evidence))])
     y = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    w = np.zeros(2)
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (y - p) - 1e-3 * w)
+        step = np.linalg.solve((x * (each * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(w)), x.T @ (each * (y - p)) - 1e-3 * w)
         w += np.clip(step, -2, 2)
-    return float(w[0]), float(w[1])
+    return w
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
