@@ -189,10 +189,11 @@ def secret_spans(text: str, formats: list[Format]) -> list[tuple[int, int, int,
     """What the patterns find, and the other tokens with the format of a credential."""
     found = pattern_spans(text)
     if formats:
-        taken = [(start, end) for start, _, end, _ in found]
+        taken, at, reach = found[:], 0, 0  # reach: the furthest end of the spans that begin before a token's end
         for m in re.finditer(TOKEN % min(f.shortest for f in formats), text):
-            if (not PLAIN_WORDS.fullmatch(m[0]) and any(f.fits(m[0]) for f in formats)
-                    and not any(start < m.end() and m.start() < end for start, end in taken)):
+            while at < len(taken) and taken[at][0] < m.end():
+                reach, at = max(reach, taken[at][2]), at + 1
+            if reach <= m.start() and not PLAIN_WORDS.fullmatch(m[0]) and any(f.fits(m[0]) for f in formats):
                 found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 

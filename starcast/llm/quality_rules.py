@@ -54,18 +54,22 @@ def split_words(text: Column) -> Column:
         F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def repeated_words(window_keys: Column) -> Column:
+#: Longest text, in words, whose windows are sorted as single numbers.
+PACKED_WORDS = 50_000
+
+
+def repeated_words(window_keys: Column, packed: bool) -> Column:
     """Words inside three-word windows that occur twice or more.
 
-    ``window_keys`` holds one sorted number a window: the window's hash above
-    its position.  Equal windows are neighbours there, and the positions of
+    ``window_keys`` holds a sorted key for each window: its hash and position, or if
+    ``packed`` one number with the hash above the position.  Equal windows are neighbours there, and the positions of
     those that have an equal neighbour, in order, give the words they cover.
     """
     def covered(keys: Column) -> Column:
         size = F.size(keys)
         bits = F.length(F.bin(size))
-        window = lambda key: F.call_function("shiftright", key, bits)
-        position = lambda key: key - F.call_function("shiftleft", window(key), bits)
+        window = lambda key: F.call_function("shiftright", key, bits) if packed else key["hash"]
+        position = lambda key: key - F.call_function("shiftleft", window(key), bits) if packed else key["at"]
         repeated = F.filter(keys, lambda key, i: (
             ((i > 0) & (window(key) == window(F.get(keys, i - 1))))
             | ((i < size - 1) & (window(key) == window(F.get(keys, i + 1))))))
@@ -90,6 +94,13 @@ def window_keys(words: Column) -> Column:
     return let(words, keys)
 
 
+def long_window_keys(words: Column) -> Column:
+    """The same as hash and position apart, for texts so long that their positions would take too many bits of the hash; else null."""
+    return F.when(F.size(words) > PACKED_WORDS, let(words, lambda w: F.transform(
+        F.sequence(F.lit(0), F.size(w) - 3),
+        lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.cast("bigint").alias("at")))))
+
+
 def text_signals(docs: DataFrame) -> DataFrame:
     """One narrow row a document: doc_id, text_hash, stratum, the counts and the signals of its text."""
     text = F.coalesce("text", F.lit(""))
@@ -106,12 +117,14 @@ def text_signals(docs: DataFrame) -> DataFrame:
             (F.length("text") - F.length(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "")))
             .cast("bigint").alias("n_capitals"),
             lines.alias("lines"),
-            F.sort_array(window_keys(F.col("words"))).alias("keys"))
+            F.when(F.size("words") <= PACKED_WORDS, F.sort_array(window_keys(F.col("words")))).alias("keys"),
+            F.sort_array(long_window_keys(F.col("words"))).alias("long_keys"))
         .select(
             "row.*", "stratum", "n_words", "word_chars", "n_symbols", "n_capitals",
             F.size("lines").cast("bigint").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-            repeated_words(F.col("keys")).alias("n_repeat_words"))
+            F.when(F.col("keys").isNotNull(), repeated_words(F.col("keys"), True))
+            .otherwise(repeated_words(F.col("long_keys"), False)).alias("n_repeat_words"))
         .withColumns({
             "symbol_share": share("n_symbols", "word_chars"),
             "capital_share": share("n_capitals", "word_chars"),

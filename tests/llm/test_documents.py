@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,15 @@ def test_quality_counts_equal_plain_counts(spark, docs, rows, empty):
     assert quality_rules.apply_quality_rules(empty, labels).count() == 0
 
 
+def test_long_texts_keep_whole_hashes(spark, monkeypatch):
+    rng = random.Random(2)
+    text = " ".join(rng.choices("abcdefghij", k=3000)) + " x y z x y z"
+    docs = spark.createDataFrame([(1, text), (2, " ".join(map(str, range(100_000))))], "doc_id long, text string")
+    monkeypatch.setattr(quality_rules, "PACKED_WORDS", 1000)
+    found = {r.doc_id: r.n_repeat_words for r in quality_rules.text_signals(docs.withColumn("lang", F.lit("en"))).collect()}
+    assert found == {1: plain.quality_counts(text)[-1], 2: 0}
+
+
 def test_small_strata_get_a_cutoff(spark):
     # Invented texts and labels: 160 good and 10 bad documents are enough, 140 good ones are not.
     rng = random.Random(11)
@@ -171,6 +181,16 @@ def test_secrets(spark, empty):
     assert credentials.learn_formats(empty) == []
 
 
+def test_long_texts_full_of_hashes_take_seconds():
+    # Invented hashes, made up for the test.
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices("0123456789abcdef", k=32)) for _ in range(150_000))
+    formats = [credentials.learn_format(text[:33_000].split())]
+    begin = time.process_time()
+    assert len(credentials.secret_spans(text, formats)) == 150_000
+    assert time.process_time() - begin < 60
+
+
 def test_short_and_long_credentials_of_a_known_format():
     # Invented credentials, made up for the test.
     rng = random.Random(4)
