@@ -41,6 +41,8 @@ from starcast.llm.storage import job_dir, sized, stored
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent
 HASHES = 160
+#: Bytes of text whose shingles are hashed at once; the arrays made on the way take about a hundred times as much.
+SLICE_BYTES = 1_000_000
 #: Largest chance that a linked pair shares no block.
 MISSED = 1e-8
 BLOCK = 16
@@ -105,7 +107,7 @@ def _describer(rows: int):
     """Describes texts by their sets' sizes, digests, bands of so many rows, and signatures."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch["text"]):
+            for start, end in slices(batch["text"], SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 hashes, bounds = shingle_sets(part["text"])
                 sizes = np.diff(bounds)
@@ -123,7 +125,7 @@ def _describer(rows: int):
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in slices(batch["text"]):
+        for start, end in slices(batch["text"], SLICE_BYTES):
             hashes, bounds = shingle_sets(batch["text"].slice(start, end - start))
             yield pa.record_batch(
                 [pa.array(digests(hashes, bounds)),
