@@ -32,8 +32,8 @@ def latest_answers(answers: DataFrame, mode: str) -> DataFrame:
     return picked.select("review_id", "answer_id", "raw_output", "error", rating.alias("rating"))
 
 
-def route(predictions: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    return predictions.withColumn("route", route_column("confidence", threshold))
+def route(predictions: DataFrame, threshold: float = THRESHOLD, confidence: str = "confidence") -> DataFrame:
+    return predictions.withColumn("route", route_column(confidence, threshold))
 
 
 def merge_predictions(high: DataFrame, low: DataFrame, rating_col: str = "rating",
@@ -48,15 +48,16 @@ def merge_predictions(high: DataFrame, low: DataFrame, rating_col: str = "rating
 
 
 def cascade_with_answers(predictions: DataFrame, answers: DataFrame, mode: str,
-                         threshold: float = THRESHOLD, key: str = "review_id") -> DataFrame:
+                         threshold: float = THRESHOLD, key: str = "review_id",
+                         confidence: str = "confidence") -> DataFrame:
     """Cascade whose second stage is a log of recorded answers keyed by review.
 
     One pass: the latest answers are joined on the key with the join itself
     restricted to low rows, so confident rows never pick up an answer and
     the predictions are not computed twice for two branches.  ``error`` keeps
-    the message of a failed call.
+    the message of a failed call.  ``confidence`` names the column to route by.
     """
-    routed = route(predictions, threshold)
+    routed = route(predictions, threshold, confidence)
     ans = latest_answers(answers, mode).select(F.col("review_id").alias("__answer_key"),
                                                 F.col("rating").alias("__rating"), "error")
     low = F.col("route") == "low"

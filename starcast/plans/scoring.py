@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.scores import (cast_score, parse_classifier_label, parse_generator_answer,
                                       parse_rating, star_label)
 from starcast.operators import confidence, metrics, validation
+from starcast.operators.calibration import calibrate, fit_calibration
 from starcast.operators.cascade import cascade_with_answers, latest_answers
 from starcast.operators.reports import review_month
 from starcast.operators.versions import latest_per_key
@@ -120,6 +121,25 @@ def cascade_with_generator(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written_cascade(spark, tables_dir, "generator").select(*CASCADE_COLUMNS)
 
 
+def calibrated_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cascade of all runs in which a confidence of 0.80 means right four times out of five.
+
+    Confidences are calibrated for each run and predicted star on the reviews with 1 to 5
+    star labels.  The calibration is written beside the final predictions; ``calibrate``
+    applies it to later scorings.
+    """
+    job_dir, group = new_job_dir(spark, "calibrated_cascade"), ["run_id", "ml_prediction"]
+    scored = write_table(predictions(spark, tables_dir).drop("scored_at").join(
+        review_labels(spark, tables_dir), "review_id", "left"), f"{job_dir}/scored")
+    known = scored.filter(F.col("label").between(1, 5) & F.col("confidence").isNotNull())
+    calibration = write_table(fit_calibration(
+        known.withColumn("hit", (F.col("ml_prediction") == F.col("label")).cast("int")), group), f"{job_dir}/calibration")
+    final = cascade_with_answers(calibrate(scored, calibration, group), answers(spark, tables_dir), "classifier",
+                                 confidence="calibrated")
+    return write_table(final, f"{job_dir}/predictions").select(
+        "score_id", "run_id", "review_id", "label", "ml_prediction", "confidence", "calibrated", "route", "final_prediction")
+
+
 def merge_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run 102's confident and re-labelled branches recombined."""
     return cascade_frame(spark, tables_dir, "classifier").select(

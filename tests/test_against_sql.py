@@ -55,6 +55,7 @@ JOBS = {
     "combine_text_columns": text.combine_text_columns_job,
     "score_row_validation": scoring.score_row_validation,
     "cascade_comparison_report": scoring.cascade_comparison_report,
+    "calibrated_cascade": scoring.calibrated_cascade,
     "confidence_calibration": scoring.confidence_calibration,
     "split_leakage": training.split_leakage,
     "confident_disagreements": scoring.confident_disagreements,
