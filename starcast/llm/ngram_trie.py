@@ -1,23 +1,28 @@
-"""Scoring texts with a two-level n-gram trie in compact memory-mapped files.
+"""Scoring texts with a trie of up to three words, in compact memory-mapped files.
 
-The first level holds every word of the training texts, the second every pair
-of neighbours.  A level is spread evenly over files by hash.  A file is one
-rising sequence in Elias-Fano form: the upper bits of its keys in unary, the
-lower bits as they are.  A pair's key is its first word's number times the size
-of the vocabulary plus the second word's, so the successors of a word stand
-together, and a pair is looked up by a search relative to that context.  Pair
-counts are quantised to two bytes; word counts stay exact.
+The first level holds every word of the training texts with its count, as one
+rising sequence of hashes a file in Elias-Fano form: the upper bits in unary,
+the lower bits as they are.  A word's place in it is its number.
 
-The probability of a word mixes its share among the successors of the word
-before it with its share of all tokens.  The weight of the first depends on how
-often the word before it occurs, and is the one that predicts the training
-texts best when the pair in question is left out once.
+The other levels are dealt to files by the word before the one to predict, so
+a prediction needs one file.  There, monotone pointers in Elias-Fano form lead
+from that word to the words that followed it, and to the words before it; from
+each of the latter, pointers lead to what followed the two together.  A word is
+looked up by a search among the successors of its context alone.
 
-Nothing of the size of the vocabulary passes through the driver.  Workers map
-the files, so a model larger than their memory costs reads, not failures.
+Each successor has its smoothed probability, quantised to two bytes: its count
+less a discount, as a share of its context's count, plus what the discounts set
+free, dealt by the probabilities of the next shorter context.  The same share
+is stored with the context, for words that never followed it.
+
+Nothing of the size of the vocabulary passes through the driver.  Every worker
+maps the first level; of the others, it reads only the file at hand: texts send
+their words to the files, and get sums of log-probabilities back.  The number
+of files grows with the training texts.
 
 Defined results: a null text is empty; its only token is the end.  Repeated
 rows count as often as they occur.  Without training texts, no token is known.
+Very long texts are handled whole; they only take a batch of their own.
 """
 
 from __future__ import annotations
@@ -37,60 +42,79 @@ from starcast.llm.storage import job_dir, map_file, stored, write_file
 
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(0x656E64)
-#: Different keys that a task gathers before it passes their counts on.
+#: Different words that a task gathers before it passes their counts on.
 GATHERED_KEYS = 2_000_000
-#: Weights of a word's successors that are tried for each order of magnitude of its count.
-WEIGHTS = np.array([0.0, 0.001, 0.003, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99])
-MAGNITUDES = 48
+#: Training tokens for each file of contexts, about.
+FILE_TOKENS = 2_000_000
+#: Taken off every count in favour of successors that weren't met.
+DISCOUNT = 0.75
+#: Steps of a stored probability for each halving.
+STEPS = 1024
+
+
+def quantised(shares: np.ndarray) -> np.ndarray:
+    """Probabilities down to 2^-63 as two bytes, within 0.04 per cent."""
+    return np.round(-STEPS * np.log2(shares)).astype(np.uint16)
 
 
-def pack_count(counts: np.ndarray) -> np.ndarray:
-    """Counts as two bytes: exact below 2^15, within 0.1 per cent beyond, for all 64-bit counts."""
-    large = 2**15 + np.round(512 * np.log2(np.maximum(counts, 2**15) / 2**15))
-    return np.where(counts < 2**15, counts, large).astype(np.uint16)
+def log10_of(codes: np.ndarray) -> np.ndarray:
+    return codes * (-np.log10(2) / STEPS)
 
 
-_CODES = np.arange(2**16)
-UNPACKED = np.where(_CODES < 2**15, _CODES, 2.0 ** (15 + (_CODES - 2**15) / 512))
+def joined(arrays: list[np.ndarray]) -> list[bytes]:
+    """Arrays of unsigned numbers as a file that ``parted`` takes apart where it lies."""
+    head = np.array([len(arrays), *(x for a in arrays for x in (a.itemsize, len(a)))], np.int64)
+    return [head.tobytes(), *(a.tobytes() + bytes(-a.nbytes % 8) for a in arrays)]
 
 
-def rising_file(keys: np.ndarray, values: np.ndarray) -> list[bytes]:
-    """Ascending 64-bit keys in Elias-Fano form, with a value for each."""
+def parted(data: np.ndarray) -> list[np.ndarray]:
+    n = int(data[:8].view(np.int64)[0])
+    at, arrays = 8 + 16 * n, []
+    for size, length in data[8:at].view(np.int64).reshape(n, 2).tolist():
+        arrays.append(data[at : at + size * length].view(f"u{size}"))
+        at += -(-size * length // 8) * 8
+    return arrays
+
+
+def rising(keys: np.ndarray) -> list[np.ndarray]:
+    """Ascending 64-bit keys in Elias-Fano form, for ``Rising``."""
     n, top = len(keys), int(keys[-1]) if len(keys) else 0
     low_bytes = min(range(8), key=lambda b: n * 8 * b + (top >> 8 * b) if top >> 8 * b < 2**34 else 2**70)
     high = (keys >> np.uint64(8 * low_bytes)).astype(np.int64)
     bits = np.zeros((int(top >> 8 * low_bytes) + 1 + n) // 64 * 64 + 64, bool)
     bits[high + np.arange(n)] = True
     upper = np.packbits(bits, bitorder="little").view(np.uint64)
-    zeros = np.r_[0, np.cumsum(64 - np.bitwise_count(upper).astype(np.int64))[:-1]].astype(np.uint32)
+    ones = np.r_[0, np.cumsum(np.bitwise_count(upper).astype(np.int64))[:-1]]
     lows = [((keys >> np.uint64(8 * i)) & np.uint64(255)).astype(np.uint8) for i in range(low_bytes)]
-    head = np.array([n, top, low_bytes, len(upper), values.itemsize], np.uint64)
-    return [x.tobytes() for x in (head, upper, zeros, values, *lows)]
+    return [np.array([n, top, low_bytes], np.uint64), upper, ones.astype(np.uint32),
+            (64 * np.arange(len(upper)) - ones).astype(np.uint32), np.concatenate([np.zeros(0, np.uint8), *lows])]
 
 
-class RisingKeys:
-    """The keys of a file of ``rising_file``, searched where they lie."""
+class Rising:
+    """An ascending sequence made by ``rising``, read and searched where it lies."""
 
-    def __init__(self, data: np.ndarray):
-        self.n, self.top, low_bytes, words_, size = map(int, data[:40].view(np.uint64))
-        at = 40
-        self.upper, at = data[at : at + 8 * words_].view(np.uint64), at + 8 * words_
-        self.zeros, at = data[at : at + 4 * words_].view(np.uint32), at + 4 * words_
-        self.values, at = data[at : at + size * self.n].view(f"u{size}"), at + size * self.n
-        self.lows = [data[at + i * self.n : at + (i + 1) * self.n] for i in range(low_bytes)]
-
-    def _ones_before_zero(self, k: np.ndarray) -> np.ndarray:
-        """How many keys stand before the k-th zero of the upper bits."""
-        at = np.searchsorted(self.zeros, k.astype(np.uint32), side="right") - 1
-        left, word = (k - self.zeros[at]).astype(np.int64), ~self.upper[at]
+    def __init__(self, arrays: list[np.ndarray]):
+        head, self.upper, self.ones, self.zeros, lows = arrays
+        self.n, self.top, low_bytes = map(int, head)
+        self.lows = lows.reshape(low_bytes, self.n)
+
+    def _place(self, k: np.ndarray, bit: int) -> np.ndarray:
+        """Where the k-th one or zero of the upper bits stands."""
+        before = self.ones if bit else self.zeros
+        at = np.searchsorted(before, k.astype(np.uint32), side="right") - 1
+        left, word = (k - before[at]).astype(np.int64), self.upper[at] if bit else ~self.upper[at]
         place = at * 64
         for step in (32, 16, 8, 4, 2, 1):
             count = np.bitwise_count(word & np.uint64((1 << step) - 1)).astype(np.int64)
             on = left >= count
             left -= count * on
-            word >>= np.where(on, step, 0).astype(np.uint64)
+            word = word >> np.where(on, step, 0).astype(np.uint64)
             place += step * on
-        return place - k
+        return place
+
+    def at(self, i: np.ndarray) -> np.ndarray:
+        """The i-th keys."""
+        return ((self._place(i, 1) - i) << 8 * len(self.lows)) + self._low(i).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1."""
@@ -100,16 +124,9 @@ class RisingKeys:
             return found
         keys = keys[inside]
         high = (keys >> np.uint64(8 * len(self.lows))).astype(np.int64)
-        low = np.where(high > 0, self._ones_before_zero(np.maximum(high - 1, 0)), 0)
-        end = high_end = self._ones_before_zero(high)
-        wanted = keys & np.uint64((1 << 8 * len(self.lows)) - 1)
-        while (open_ := low < end).any():
-            middle = np.minimum((low + end) // 2, self.n - 1)
-            less = open_ & (self._low(middle) < wanted)
-            low, end = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, end)
-        hit = low < high_end
-        hit[hit] = self._low(low[hit]) == wanted[hit]
-        found[inside[hit]] = low[hit]
+        first = np.where(high > 0, self._place(np.maximum(high - 1, 0), 0) - high + 1, 0)
+        place = search(self._low, first, self._place(high, 0) - high, keys & np.uint64((1 << 8 * len(self.lows)) - 1))
+        found[inside] = place
         return found
 
     def _low(self, at: np.ndarray) -> np.ndarray:
@@ -119,9 +136,25 @@ class RisingKeys:
         return value
 
 
+def search(value_at, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value between ``first`` and ``end``, where values ascend, or -1."""
+    low, high = first.copy(), end.copy()
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) // 2
+        less = value_at(middle) < wanted[open_]
+        low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+        open_ = open_[low[open_] < high[open_]]
+    hit = np.flatnonzero(low < end)
+    hit = hit[value_at(low[hit]) == wanted[hit]]
+    place = np.full(len(first), -1, np.int64)
+    place[hit] = low[hit]
+    return place
+
+
 @dataclass(frozen=True)
 class Level:
-    """The files of a level; entry i of file f has the number first[f] + i."""
+    """The files of words; entry i of file f has the number first[f] + i."""
 
     files: tuple[str, ...]
     first: tuple[int, ...]
@@ -131,29 +164,43 @@ class Level:
         return self.first[-1]
 
 
-@lru_cache(maxsize=4)
-def _opened(level: Level) -> list[RisingKeys]:
-    return [RisingKeys(map_file(uri)) for uri in level.files]
+@lru_cache(maxsize=2)
+def _opened(level: Level) -> list[tuple[Rising, np.ndarray]]:
+    files = [parted(map_file(uri)) for uri in level.files]
+    return [(Rising(keys), counts) for *keys, counts in files]
 
 
 def file_of(keys: np.ndarray, files: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(files)).astype(np.int64)
+    return (mix(keys.astype(np.uint64)) % np.uint64(files)).astype(np.int64)
+
+
+def by_file(owner: np.ndarray, files: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places that belong to each file, if any do."""
+    order = np.argsort(owner.astype(np.uint16) if files < 2**16 else owner, kind="stable")
+    found, first = np.unique(owner[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, first[1:]))
 
 
 def look_up(level: Level, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number and the stored value of each key; -1 and 0 for unknown ones."""
-    numbers, values = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
-    if not level.size:
-        return numbers, values
-    owner = file_of(keys, len(level.files))
-    order = np.argsort(owner.astype(np.uint16) if len(level.files) < 2**16 else owner, kind="stable")
-    cuts = np.searchsorted(owner[order], np.arange(len(level.files) + 1))
-    for i, part in enumerate(_opened(level)):
-        own = order[cuts[i] : cuts[i + 1]]
-        place = part.find(keys[own])
-        own, place = own[place >= 0], place[place >= 0]
-        numbers[own], values[own] = place + level.first[i], part.values[place]
-    return numbers, values
+    """The number and the count of each word; -1 and 0 for unknown ones."""
+    numbers, counts = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
+    if level.size and len(keys):
+        for i, own in by_file(file_of(keys, len(level.files)), len(level.files)):
+            part, values = _opened(level)[i]
+            place = part.find(keys[own])
+            own, place = own[place >= 0], place[place >= 0]
+            numbers[own], counts[own] = place + level.first[i], values[place]
+    return numbers, counts
+
+
+def counts_of(level: Level, numbers: np.ndarray) -> np.ndarray:
+    """The counts of words by their numbers; 0 for numbers beyond the last."""
+    counts = np.zeros(len(numbers), np.int64)
+    known = np.flatnonzero(numbers < level.size)
+    if len(known):
+        for i, own in by_file(np.searchsorted(level.first, numbers[known], side="right") - 1, len(level.files)):
+            counts[known[own]] = _opened(level)[i][1][numbers[known[own]] - level.first[i]]
+    return counts
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,172 +217,275 @@ def known_tokens(column: pa.Array, level: Level) -> tuple[np.ndarray, np.ndarray
     return numbers[place], counts[place], bounds
 
 
-def pair_keys(numbers: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """The key of each token with the one before it; the greatest number where either is unknown."""
-    before = np.r_[-1, numbers[:-1]]
-    before[bounds[:-1]] = -1
-    known = (before >= 0) & (numbers >= 0)
-    return np.where(known, before.astype(np.uint64) * np.uint64(size) + numbers.astype(np.uint64), np.uint64(2**64 - 1))
+def in_context(numbers: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that follow a known word: their places, and rows of (word before, word before that, token).
 
+    ``size`` stands for the start of the text, and ``size`` + 1 for an unknown word.
+    """
+    numbers = np.where(numbers < 0, size + 1, numbers)
+    one, two = np.r_[size + 1, numbers[:-1]], np.r_[size + 1, size + 1, numbers[:-2]][: len(numbers)]
+    one[bounds[:-1]] = size
+    second = bounds[:-1] + 1
+    two[second[second < bounds[1:]]] = size
+    places = np.flatnonzero(one < size)
+    return places, np.stack([one[places], two[places], numbers[places]])
 
-def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys_, counts_ = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys_)
-    keys_, counts_ = keys_[order], counts_[order]
-    first = np.flatnonzero(np.r_[True, keys_[1:] != keys_[:-1]]) if len(keys_) else np.zeros(0, np.int64)
-    return keys_[first], np.add.reduceat(counts_, first) if len(first) else counts_
 
-
-def _squeezed(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Ascending keys as differences, byte planes together, so that they compress well."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    planes = np.concatenate([steps.view(np.uint8).reshape(-1, 8).T.ravel(),
-                             counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.ravel()])
+def _squeezed(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, byte planes together, so that they compress well."""
+    planes = np.stack([c.astype(np.uint64) for c in columns]).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def _unsqueezed(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(2, 8, -1)
-    steps, counts = (np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes)
-    return np.cumsum(steps, dtype=np.uint64), counts.astype(np.int64)
+def _unsqueezed(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``keys`` in ascending order, each once with the sum of its counts."""
+    if not len(counts):
+        return keys, counts
+    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+    keys, counts = keys[:, order], counts[order]
+    first = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+    return keys[:, first], np.add.reduceat(counts, first)
 
 
-def _counter(keys_of, files: int):
-    """Counts the keys that ``keys_of`` finds in a column of texts, and deals them to the files."""
+def _parts(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([i for i, _ in rows], pa.int64()), pa.array([p for _, p in rows], pa.binary())],
+                           names=["file", "counts"])
+
+
+def _count_words(files: int):
+    """Counts the tokens of texts, and deals them to the files of words."""
     def passed_on(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        owner = file_of(keys, files)
-        parts = [(i, _squeezed(keys[own], counts[own])) for i in range(files) if (own := owner == i).any()]
-        return pa.record_batch([pa.array([i for i, _ in parts], pa.int64()), pa.array([p for _, p in parts], pa.binary())],
-                               names=["file", "counts"])
+        return _parts([(i, _squeezed(np.diff(keys[0, own], prepend=np.uint64(0)), counts[own]))
+                       for i, own in by_file(file_of(keys[0], files), files)] if len(counts) else [])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        none = np.zeros((1, 0), np.uint64), np.zeros(0, np.int64)
+        gathered = [none]
         for batch in batches:
             for start, end in slices(batch["text"]):
-                found, n = np.unique(keys_of(batch["text"].slice(start, end - start)), return_counts=True)
-                keys.append(found)
-                counts.append(n)
-                if sum(map(len, keys)) > GATHERED_KEYS:
-                    merged = _added(keys, counts)
-                    keys, counts = [merged[0]], [merged[1]]
-                    if len(merged[0]) > GATHERED_KEYS // 2:
-                        yield passed_on(*merged)
-                        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        yield passed_on(*_added(keys, counts))
+                found, n = np.unique(tokens(batch["text"].slice(start, end - start))[0], return_counts=True)
+                gathered.append((found[None], n))
+                if sum(len(n) for _, n in gathered) > GATHERED_KEYS:
+                    gathered = [_merged(gathered)]
+                    if len(gathered[0][1]) > GATHERED_KEYS // 2:
+                        yield passed_on(*gathered[0])
+                        gathered = [none]
+        yield passed_on(*_merged(gathered))
 
     return count
 
 
-def _level(texts: DataFrame, keys_of, value_of, gain_of, files: int, folder: str) -> tuple[Level, int, np.ndarray]:
-    """Count keys over all texts and write them as a level; also the sum of counts and of ``gain_of``."""
-    def write(table: pa.Table) -> pa.Table:
-        parts = [_unsqueezed(part) for part in table["counts"].to_pylist()]
-        keys, counts = _added([k for k, _ in parts], [c for _, c in parts])
-        return pa.table({"file": table["file"][:1], "uri": [write_file(folder, rising_file(keys, value_of(counts)))],
-                         "entries": [len(keys)], "total": [int(counts.sum())],
-                         "gain": pa.array([gain_of(keys, counts).ravel().tolist()], pa.list_(pa.float64()))})
-
-    rows = stored(texts.mapInArrow(_counter(keys_of, files), "file bigint, counts binary").groupBy("file").applyInArrow(
-        write, "file bigint, uri string, entries bigint, total bigint, gain array<double>"), f"{folder}-index")
-    rows = {row["file"]: row for row in rows.collect()}  # one row a file
-    if not rows:
-        return Level((), (0,)), 0, np.zeros(0)
-    missing = [i for i in range(files) if i not in rows]
-    empty = write_file(folder, rising_file(np.zeros(0, np.uint64), value_of(np.zeros(0, np.int64)))) if missing else ""
-    entries = [rows[i]["entries"] if i in rows else 0 for i in range(files)]
-    return (Level(tuple(rows[i]["uri"] if i in rows else empty for i in range(files)),
-                  tuple(np.cumsum([0, *entries]).tolist())),
-            sum(row["total"] for row in rows.values()), np.sum([row["gain"] for row in rows.values()], axis=0))
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return _added(np.concatenate([k for k, _ in parts], axis=1), np.concatenate([n for _, n in parts]))
+
+
+def _count_contexts(level: Level, files: int):
+    """Counts tokens with the two words before them, and deals them to the files of contexts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch["text"]):
+                numbers, _, bounds = known_tokens(batch["text"].slice(start, end - start), level)
+                keys = in_context(numbers, bounds, level.size)[1]
+                keys, n = _added(keys, np.ones(keys.shape[1], np.int64))
+                yield _parts([(i, _squeezed(*keys[:, own], n[own])) for i, own in by_file(file_of(keys[0], files), files)]
+                             if len(n) else [])
+
+    return count
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where the values of sorted columns change, the first place included."""
+    return np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)])
+
+
+def context_file(keys: np.ndarray, n: np.ndarray, share_alone) -> list[np.ndarray]:
+    """The levels below the words ``keys[0]``, from sorted rows of (word before, word before that, token)."""
+    narrow = np.uint32 if keys.max() < 2**32 else np.uint64
+    one, two, token = keys
+
+    def smoothed(first: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's share for new successors, and the probabilities of those met."""
+        successors = np.diff(first, append=len(n))
+        total = np.add.reduceat(n, first)
+        free = DISCOUNT * successors / total
+        return free, (n - DISCOUNT) / np.repeat(total, successors) + np.repeat(free, successors) * shorter
+
+    # Pairs: the same rows without the word before the last.
+    order = np.lexsort((token, one))
+    pair = _starts(one[order], token[order])
+    pair_of = np.empty(len(n), np.int64)
+    pair_of[order] = np.repeat(np.arange(len(pair)), np.diff(pair, append=len(n)))
+    pair_one, pair_token = one[order][pair], token[order][pair]
+    words_ = _starts(pair_one)
+    free, pair_shares = smoothed(words_, np.add.reduceat(n[order], pair), share_alone(pair_token))
+    contexts = _starts(one, two)
+    context_free, shares = smoothed(contexts, n, pair_shares[pair_of])
+    pointers = lambda first, end: rising(np.r_[first, end].astype(np.uint64))
+    return [*rising(pair_one[words_].astype(np.uint64)), quantised(free),
+            *pointers(words_, len(pair)), pair_token.astype(narrow), quantised(pair_shares),
+            *pointers(_starts(one[contexts]), len(contexts)), two[contexts].astype(narrow), quantised(context_free),
+            *pointers(contexts, len(n)), token.astype(narrow), quantised(shares)]
+
+
+class Children:
+    """A level whose entries stand together by parent, in ascending order."""
+
+    def __init__(self, arrays: list[np.ndarray]):
+        *pointers, self.words, self.codes = arrays
+        self.pointers = Rising(pointers)
+
+    def find(self, parents: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted word among the children of its parent; -1 if missing, or if the parent is."""
+        place = np.full(len(parents), -1, np.int64)
+        there = np.flatnonzero(parents >= 0)
+        if len(there):
+            first, end = self.pointers.at(parents[there]), self.pointers.at(parents[there] + 1)
+            place[there] = search(lambda at: self.words[at], first, end, wanted[there])
+        return place
+
+
+class Contexts:
+    """A file of contexts."""
+
+    def __init__(self, data: np.ndarray):
+        arrays = parted(data)
+        self.words, self.free = Rising(arrays[:5]), arrays[5]
+        self.successors, self.before, self.after_two = (Children(arrays[i : i + 7]) for i in (6, 13, 20))
+
+    def log10(self, keys: np.ndarray, log10_alone) -> np.ndarray:
+        """The log-probability of each token after the two words before it."""
+        one, two, token = keys
+        word = self.words.find(one.astype(np.uint64))
+        context = self.before.find(word, two)
+        met = self.after_two.find(context, token)
+        result = np.zeros(len(token))
+        result[met >= 0] = log10_of(self.after_two.codes[met[met >= 0]])
+        rest = np.flatnonzero(met < 0)
+        wider = context[rest]
+        result[rest[wider >= 0]] = log10_of(self.before.codes[wider[wider >= 0]])
+        pair = self.successors.find(word[rest], token[rest])
+        result[rest[pair >= 0]] += log10_of(self.successors.codes[pair[pair >= 0]])
+        rest = rest[pair < 0]
+        result[rest] += log10_of(self.free[word[rest]]) + log10_alone(token[rest])
+        return result
+
+
+@lru_cache(maxsize=2)
+def _contexts(uri: str) -> Contexts:
+    return Contexts(map_file(uri))
 
 
 @dataclass(frozen=True)
 class NgramModel:
     words: Level
-    pairs: Level
+    #: Files of contexts; none where no word has a file.
+    contexts: tuple[str | None, ...]
     #: Tokens of the training texts.
     total: int
-    #: Weight of a word's successors, by the magnitude of its count.
-    weights: tuple[float, ...]
 
-    def token_shares(self, counts: np.ndarray) -> np.ndarray:
+    def share_alone(self, counts: np.ndarray) -> np.ndarray:
         """The smoothed share of a token among all; tokens that weren't met share half a count."""
         return (counts + 0.5) / (self.total + 0.5 * (self.words.size + 1))
 
-    def score(self, column: pa.Array) -> tuple[np.ndarray, ...]:
-        """For each text: tokens, known tokens, log10 by single tokens, log10 by the model."""
-        numbers, counts, bounds = known_tokens(column, self.words)
-        alone = self.token_shares(counts)
-        keys = pair_keys(numbers, bounds, self.words.size)
-        before = np.r_[0, counts[:-1]]
-        before[bounds[:-1]] = 0
-        pair = np.zeros(len(keys))
-        met = np.flatnonzero(keys != np.uint64(2**64 - 1))
-        pair[met] = UNPACKED[look_up(self.pairs, keys[met])[1]]
-        weight = np.where(before > 0, np.array(self.weights)[magnitude(before)], 0)
-        mixed = weight * np.minimum(pair / np.maximum(before, 1), 1) + (1 - weight) * alone
-        sums = lambda x: np.add.reduceat(x, bounds[:-1])
-        return np.diff(bounds), sums((counts > 0).astype(np.int64)), sums(np.log10(alone)), sums(np.log10(mixed))
-
 
-def magnitude(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), MAGNITUDES - 1)
+def _write_words(texts: DataFrame, files: int, folder: str) -> tuple[Level, int]:
+    """The level of words, and the number of all tokens."""
+    def write(table: pa.Table) -> pa.Table:
+        parts = [_unsqueezed(part, 2) for part in table["counts"].to_pylist()]
+        keys, counts = _merged([(np.cumsum(k.view(np.uint64), dtype=np.uint64)[None], n) for k, n in parts])
+        return pa.table({"file": table["file"][:1], "entries": [len(counts)], "total": [int(counts.sum())],
+                         "uri": [write_file(folder, joined([*rising(keys[0]), counts.astype(np.uint64)]))]})
+
+    found = stored(texts.mapInArrow(_count_words(files), "file bigint, counts binary").groupBy("file").applyInArrow(
+        write, "file bigint, entries bigint, total bigint, uri string"), f"{folder}-index")
+    rows = {row["file"]: row for row in found.collect()}  # one row a file
+    if not rows:
+        return Level((), (0,)), 0
+    none = joined([*rising(np.zeros(0, np.uint64)), np.zeros(0, np.uint64)])
+    empty = write_file(folder, none) if len(rows) < files else ""
+    entries = [rows[i]["entries"] if i in rows else 0 for i in range(files)]
+    return (Level(tuple(rows[i]["uri"] if i in rows else empty for i in range(files)),
+                  tuple(np.cumsum([0, *entries]).tolist())), sum(row["total"] for row in rows.values()))
 
 
 def train_ngram_model(texts: DataFrame, files: int | None = None) -> NgramModel:
-    """Learn from every row of ``texts`` (text).  ``files`` a level: as many as shuffle partitions, if not given."""
+    """Learn from every row of ``texts`` (text).  ``files`` a level: at least as many as shuffle partitions, if not given."""
     spark = texts.sparkSession
     folder = job_dir(spark, "ngram-trie")
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select("text")
-    none = lambda keys, counts: np.zeros(0)
-    vocabulary, total, _ = _level(texts, lambda column: tokens(column)[0], lambda counts: counts.astype(np.uint64),
-                                  none, files, f"{folder}/words")
+    vocabulary, total = _write_words(texts, least, f"{folder}/words")
+    alone = NgramModel(vocabulary, (), total)
     if not total:
-        return NgramModel(vocabulary, vocabulary, 0, (0.0,) * MAGNITUDES)
-    alone = NgramModel(vocabulary, vocabulary, total, ())
-
-    def pairs_of(column: pa.Array) -> np.ndarray:
-        numbers, _, bounds = known_tokens(column, vocabulary)
-        keys = pair_keys(numbers, bounds, vocabulary.size)
-        return keys[keys != np.uint64(2**64 - 1)]
-
-    def count_of(numbers: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(numbers), np.int64)
-        owner = np.searchsorted(vocabulary.first, numbers, side="right") - 1
-        for i, part in enumerate(_opened(vocabulary)):
-            own = np.flatnonzero(owner == i)
-            counts[own] = part.values[numbers[own] - vocabulary.first[i]]
-        return counts
-
-    def gain(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log-likelihood of the pairs by magnitude and weight, each left out of its own count once."""
-        result = np.zeros((MAGNITUDES, len(WEIGHTS)))
-        for at in range(0, len(keys), 200_000):
-            part, n = keys[at : at + 200_000], counts[at : at + 200_000]
-            before = count_of((part // np.uint64(vocabulary.size)).astype(np.int64))
-            single = alone.token_shares(count_of((part % np.uint64(vocabulary.size)).astype(np.int64)))
-            share = (n - 1) / np.maximum(before - 1, 1)
-            for j, weight in enumerate(WEIGHTS):
-                result[:, j] += np.bincount(magnitude(before), n * np.log(weight * share + (1 - weight) * single),
-                                            minlength=MAGNITUDES)
-        return result
+        return alone
+    files = files or max(least, total // FILE_TOKENS)
 
-    pairs, _, gains = _level(texts, pairs_of, pack_count, gain, files, f"{folder}/pairs")
-    best = WEIGHTS[gains.reshape(MAGNITUDES, -1).argmax(axis=1)] if len(gains) else np.zeros(MAGNITUDES)
-    return NgramModel(vocabulary, pairs, total, tuple(best.tolist()))
+    def write(table: pa.Table) -> pa.Table:
+        parts = [_unsqueezed(part, 4) for part in table["counts"].to_pylist()]
+        keys, n = _merged([(part[:3], part[3]) for part in parts])
+        levels = context_file(keys, n, lambda numbers: alone.share_alone(counts_of(vocabulary, numbers)))
+        return pa.table({"file": table["file"][:1], "uri": [write_file(f"{folder}/contexts", joined(levels))]})
+
+    found = stored(texts.mapInArrow(_count_contexts(vocabulary, files), "file bigint, counts binary").groupBy(
+        "file").applyInArrow(write, "file bigint, uri string"), f"{folder}/contexts-index")
+    uris = {row["file"]: row["uri"] for row in found.collect()}  # one row a file
+    return NgramModel(vocabulary, tuple(uris.get(i) for i in range(files)), total)
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score and score of every row of ``docs`` (doc_id, text)."""
-    job_dir(docs.sparkSession, "ngram-trie")
+    """doc_id, n_tokens, n_known, base_score and score of every row of ``docs`` (doc_id, text).
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Tokens that follow a known word are sent to the file of that word, which sends
+    back a sum for each text.
+    """
+    job_dir(docs.sparkSession, "ngram-trie")
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "file", "tokens"]
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = (f"row bigint, doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double, "
+              "file bigint, tokens binary")
+
+    def filled(n: int, ids: pa.DataType, **columns) -> pa.RecordBatch:
+        """A batch of ``n`` rows with nulls for the columns that aren't given."""
+        types = [pa.int64(), ids, pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.binary()]
+        return pa.record_batch([pa.array(columns[name], t) if name in columns and name != "doc_id"
+                                else columns.get(name, pa.nulls(n, t)) for name, t in zip(names, types)], names=names)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
                 part = batch.slice(start, end - start)
-                yield pa.record_batch([part["doc_id"], *map(pa.array, model.score(part["text"]))],
-                                      names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    schema = docs.select("doc_id").schema.add("n_tokens", "long").add("n_known", "long").add(
-        "base_score", "double").add("score", "double")
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+                rows = part["row"].to_numpy()
+                numbers, counts, bounds = known_tokens(part["text"], model.words)
+                alone = np.log10(model.share_alone(counts))
+                places, keys = in_context(numbers, bounds, model.words.size)
+                sums = lambda x: np.add.reduceat(x, bounds[:-1])
+                first = alone.copy()
+                first[places] = 0
+                yield filled(len(rows), part["doc_id"].type, row=rows, doc_id=part["doc_id"], n_tokens=np.diff(bounds),
+                             n_known=sums((counts > 0).astype(np.int64)), base_score=sums(alone), score=sums(first),
+                             file=-1 - np.arange(len(rows)))
+                if len(places):
+                    owner = rows[np.searchsorted(bounds, places, side="right") - 1]
+                    sent = [(i, _squeezed(owner[own], *keys[:, own]))
+                            for i, own in by_file(file_of(keys[0], len(model.contexts)), len(model.contexts))]
+                    yield filled(len(sent), part["doc_id"].type, file=[i for i, _ in sent], tokens=[p for _, p in sent])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log10_alone = lambda numbers: np.log10(model.share_alone(counts_of(model.words, numbers)))
+        for batch in batches:
+            sent = batch["tokens"].is_valid()
+            yield batch.filter(batch["tokens"].is_null())
+            for file, data in zip(batch["file"].filter(sent).to_pylist(), batch["tokens"].filter(sent)):
+                owner, *keys = _unsqueezed(data.as_py(), 4)
+                rows, place = np.unique(owner, return_inverse=True)
+                scores = np.bincount(place, _contexts(model.contexts[file]).log10(np.stack(keys), log10_alone))
+                yield filled(len(rows), batch["doc_id"].type, row=rows, score=scores)
+
+    sent = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(deal, schema)
+    return sent.repartition("file").mapInArrow(find, schema).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *[F.sum(name).alias(name) for name in names[2:6]]).drop("row")

@@ -58,14 +58,20 @@ def row_key():
 def text_sample(labelled: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` different texts with their labels, evenly over the labels, the same in every run.
 
-    Only hashes are ranked, so that texts outside the sample are never moved.
+    The texts with the smallest hashes are taken.  Hashes are only counted by their
+    magnitude, in steps of about one per cent, so no label's texts are ever ranked in
+    one task, and texts outside the sample are never moved.  A label whose texts
+    don't all fit can get up to a step less than its part.
     """
-    hashed = labelled.select("text", label, F.xxhash64("text").alias("hash"))
-    first = Window.partitionBy(label).orderBy("hash")
-    limits = (hashed.select(label, "hash").distinct().withColumn("rank", F.row_number().over(first))
-              .filter(F.col("rank") <= size).orderBy("rank", label).limit(size)
-              .groupBy(label).agg(F.max("hash").alias("limit")))  # a row for each label in the sample
-    return (hashed.join(F.broadcast(limits), label).filter("hash <= limit")
+    step = F.floor(64 * F.log2(F.shiftrightunsigned("hash", 1) + F.lit(1.0)))
+    hashed = labelled.select("text", label, F.xxhash64("text").alias("hash")).withColumn("step", step)
+    # At most 4,033 rows a label from here on.
+    counts = hashed.select(label, "hash", "step").distinct().groupBy(label, "step").agg(F.count(F.lit(1)).alias("n"))
+    up_to = counts.withColumn("up_to", F.sum("n").over(Window.partitionBy(label).orderBy("step")))
+    taken = up_to.withColumn("all", F.sum("n").over(Window.orderBy("up_to", label).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))).filter(F.col("all") <= size)
+    limits = taken.groupBy(label).agg(F.max("step").alias("limit"))  # a row for each label in the sample
+    return (hashed.join(F.broadcast(limits), label).filter("step <= limit")
             .groupBy(label, "hash").agg(F.min("text").alias("text")).select("text", label))
 
 

@@ -1,5 +1,6 @@
 """Plain versions of what the operators compute, for comparison on small tables."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -67,3 +68,36 @@ def contamination(text, index):
                 hit |= set(range(i, i + n))
                 items |= found
     return len(w), len(hit), tuple(sorted(items))
+
+
+class TokenShares:
+    """The smoothed share of each token among all tokens of ``texts``; None ends a text."""
+
+    def __init__(self, texts):
+        self.counts = Counter(w for t in texts for w in [*words(t), None])
+        self.total, self.different = sum(self.counts.values()), len(self.counts)
+
+    def __call__(self, word):
+        return (self.counts[word] + 0.5) / (self.total + 0.5 * (self.different + 1))
+
+
+def ngram_model(texts, discount=0.75):
+    """Token shares, and a function that gives the log10 probability of tokens after up to two others."""
+    share, after = TokenShares(texts), defaultdict(Counter)
+    for t in texts:
+        tokens = [*words(t), None]
+        for i in range(1, len(tokens)):
+            after[tokens[i - 1],][tokens[i]] += 1
+            after["<start>" if i == 1 else tokens[i - 2], tokens[i - 1]][tokens[i]] += 1
+
+    def probability(word, context):
+        shorter = probability(word, context[1:]) if context else share(word)
+        if not context or not (met := after.get(context)):
+            return shorter
+        return (max(met[word] - discount, 0) + discount * len(met) * shorter) / sum(met.values())
+
+    def likelihood(tokens):
+        ahead = ["<start>", *tokens]
+        return sum(math.log10(probability(w, tuple(ahead[max(i - 1, 0) : i + 1]) if i else ())) for i, w in enumerate(tokens))
+
+    return share, likelihood

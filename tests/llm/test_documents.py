@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import byte_bpe, credentials, decontamination, language_id, near_dedup, ngram_trie, quality_rules, queries
 from starcast.llm import sentencepiece_bpe, toxicity
+from starcast.llm.storage import text_sample
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -116,24 +117,46 @@ def test_binomial_tail_is_exact(spark):
         assert math.exp(spark.range(1).select(tail).first()[0]) == pytest.approx(wanted)
 
 
-def test_packed_counts_keep_their_size():
-    counts = np.array([0, 1, 32_767, 32_768, 7_690_000, 14_000_000, 10**12, 2**62])
-    assert ngram_trie.UNPACKED[ngram_trie.pack_count(counts)] == pytest.approx(counts, rel=1e-3)
+def test_rising_sequences_are_read_and_searched_where_they_lie():
+    rng = np.random.default_rng(4)
+    for top in (5, 1000, 2**40, 2**63):
+        keys = np.unique(rng.integers(0, top, 3000, dtype=np.uint64))
+        file = np.frombuffer(b"".join(ngram_trie.joined(ngram_trie.rising(keys))), np.uint8)
+        there = ngram_trie.Rising(ngram_trie.parted(file))
+        assert (there.at(np.arange(len(keys))) == keys.astype(np.int64)).all()
+        wanted = np.r_[keys, rng.integers(0, top, 500, dtype=np.uint64), np.uint64(top)]
+        places = {int(k): i for i, k in enumerate(keys)}
+        assert there.find(wanted).tolist() == [places.get(int(k), -1) for k in wanted]
+    repeated = np.sort(rng.integers(0, 300, 2000)).astype(np.uint64)  # pointers of parents without children repeat
+    assert (ngram_trie.Rising(ngram_trie.rising(repeated)).at(np.arange(2000)) == repeated.astype(np.int64)).all()
 
 
-def test_ngram_scores(docs, rows, empty):
+def test_ngram_scores_equal_a_plain_model(spark, docs, rows, empty):
     model = ngram_trie.train_ngram_model(docs, files=3)
-    counts = Counter(w for _, t in rows[0] for w in [*plain.words(t), None])
-    total = sum(counts.values())
-    assert (model.total, model.words.size) == (total, len(counts))
-    share = {w: (n + 0.5) / (total + 0.5 * (len(counts) + 1)) for w, n in counts.items()}
-    found = sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in ngram_trie.score_texts(docs, model).collect())
-    for got, (i, t) in zip(found, sorted(rows[0], key=lambda r: r[0])):
+    share, likelihood = plain.ngram_model([t for _, t in rows[0]])
+    assert (model.total, model.words.size) == (share.total, share.different)
+    new = [(900, f"unmet {rows[0][0][1]} unmet a b unmet"), (901, "unmet"), (902, " ".join(reversed(rows[0][5][1].split())))]
+    found = ngram_trie.score_texts(docs.unionByName(spark.createDataFrame([(*r, "en") for r in new], SCHEMA)), model)
+    got = sorted(map(tuple, found.collect()))
+    wanted = []
+    for i, t in [*rows[0], *new]:
         tokens = [*plain.words(t), None]
-        assert got[:3] == (i, len(tokens), len(tokens))
-        assert got[3] == pytest.approx(sum(math.log10(share[w]) for w in tokens))
+        wanted.append((i, len(tokens), sum(w in share.counts for w in tokens), sum(math.log10(share(w)) for w in tokens),
+                       likelihood(tokens)))
+    for a, b in zip(got, sorted(wanted), strict=True):
+        assert a[:3] == b[:3]
+        assert a[3] == pytest.approx(b[3]) and a[4] == pytest.approx(b[4], abs=5e-4 * a[1])
     nothing = ngram_trie.train_ngram_model(empty, files=2)
     assert {r.n_known for r in ngram_trie.score_texts(docs, nothing).collect()} == {0}
+    assert ngram_trie.score_texts(empty, model).count() == 0
+
+
+def test_samples_share_their_places_among_labels(spark):
+    texts = spark.range(20_000).selectExpr("CAST(id % 15000 AS STRING) AS text", "IF(id % 15000 < 300, 'fr', 'en') AS lang")
+    taken = Counter(r.lang for r in text_sample(texts, "lang", 2000).collect())
+    assert taken["fr"] == 300 and 1600 < taken["en"] <= 1700
+    assert text_sample(texts, "lang", 20_000).count() == 15_000
+    assert text_sample(texts.limit(0), "lang", 10).count() == 0
 
 
 def test_pieces_equal_the_library_and_decode_exactly(docs, empty):
