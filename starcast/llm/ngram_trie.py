@@ -33,9 +33,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.llm.batches import mix, slices, words
 from starcast.llm.storage import job_dir, map_file, stored, write_file
@@ -440,52 +442,61 @@ def train_ngram_model(texts: DataFrame, files: int | None = None) -> NgramModel:
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row of ``docs`` (doc_id, text).
 
-    Tokens that follow a known word are sent to the file of that word, which sends
-    back a sum for each text.
+    Tokens that follow a known word are sent to the file of that word, all those of a
+    slice of texts together.  The file sends back their sums, which are added up slice by slice.
     """
     job_dir(docs.sparkSession, "ngram-trie")
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "file", "tokens"]
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = (f"row bigint, doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double, "
-              "file bigint, tokens binary")
+    result = docs.select("doc_id").schema.add("n_tokens", "long").add("n_known", "long").add(
+        "base_score", "double").add("score", "double")
+    # A row is a text of a slice, or (with data) tokens for a file and their sums.
+    schema = StructType([*result.fields]).add("slice", "long").add("place", "long").add("file", "long").add("data", "binary")
+    names, types = schema.names, [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
-    def filled(n: int, ids: pa.DataType, **columns) -> pa.RecordBatch:
+    def rows_of(n: int, ids: pa.DataType, **columns) -> pa.RecordBatch:
         """A batch of ``n`` rows with nulls for the columns that aren't given."""
-        types = [pa.int64(), ids, pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.binary()]
-        return pa.record_batch([pa.array(columns[name], t) if name in columns and name != "doc_id"
-                                else columns.get(name, pa.nulls(n, t)) for name, t in zip(names, types)], names=names)
+        return pa.record_batch([columns.get("doc_id", pa.nulls(n, ids)), *[
+            pa.array(columns[name], t) if name in columns else pa.nulls(n, t) for name, t in zip(names[1:], types)]], names=names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
                 part = batch.slice(start, end - start)
-                rows = part["row"].to_numpy()
+                n, ids, number = len(part), part["doc_id"].type, part["row"][0].as_py()
                 numbers, counts, bounds = known_tokens(part["text"], model.words)
                 alone = np.log10(model.share_alone(counts))
                 places, keys = in_context(numbers, bounds, model.words.size)
                 sums = lambda x: np.add.reduceat(x, bounds[:-1])
                 first = alone.copy()
                 first[places] = 0
-                yield filled(len(rows), part["doc_id"].type, row=rows, doc_id=part["doc_id"], n_tokens=np.diff(bounds),
-                             n_known=sums((counts > 0).astype(np.int64)), base_score=sums(alone), score=sums(first),
-                             file=-1 - np.arange(len(rows)))
+                yield rows_of(n, ids, doc_id=part["doc_id"], n_tokens=np.diff(bounds), n_known=sums((counts > 0).astype(np.int64)),
+                              base_score=sums(alone), score=sums(first), slice=np.full(n, number), place=np.arange(n),
+                              file=-1 - number - np.arange(n))
                 if len(places):
-                    owner = rows[np.searchsorted(bounds, places, side="right") - 1]
+                    owner = np.searchsorted(bounds, places, side="right") - 1
                     sent = [(i, _squeezed(owner[own], *keys[:, own]))
                             for i, own in by_file(file_of(keys[0], len(model.contexts)), len(model.contexts))]
-                    yield filled(len(sent), part["doc_id"].type, file=[i for i, _ in sent], tokens=[p for _, p in sent])
+                    yield rows_of(len(sent), ids, slice=[number] * len(sent), file=[i for i, _ in sent], data=[d for _, d in sent])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log10_alone = lambda numbers: np.log10(model.share_alone(counts_of(model.words, numbers)))
         for batch in batches:
-            sent = batch["tokens"].is_valid()
-            yield batch.filter(batch["tokens"].is_null())
-            for file, data in zip(batch["file"].filter(sent).to_pylist(), batch["tokens"].filter(sent)):
-                owner, *keys = _unsqueezed(data.as_py(), 4)
-                rows, place = np.unique(owner, return_inverse=True)
-                scores = np.bincount(place, _contexts(model.contexts[file]).log10(np.stack(keys), log10_alone))
-                yield filled(len(rows), batch["doc_id"].type, row=rows, score=scores)
+            sent = batch["data"].is_valid()
+            yield batch.filter(batch["data"].is_null())
+            asked, sums = batch.filter(sent), []
+            for file, data in zip(asked["file"].to_pylist(), asked["data"]):
+                owner, *keys = _unsqueezed(data.as_py(), 4)  # owners ascend
+                first = _starts(owner)
+                scores = np.add.reduceat(_contexts(model.contexts[file]).log10(np.stack(keys), log10_alone), first)
+                sums.append(_squeezed(owner[first], scores.view(np.int64)))
+            yield rows_of(len(sums), batch["doc_id"].type, slice=asked["slice"], data=sums)
+
+    def add(table: pa.Table) -> pa.Table:
+        texts = table.filter(pc.is_null(table["data"])).sort_by("place")
+        scores = texts["score"].to_numpy().copy()
+        for data in table["data"].drop_null():
+            places, sums = _unsqueezed(data.as_py(), 2)
+            scores[places] += np.ascontiguousarray(sums).view(np.float64)
+        return texts.select(result.names[:-1]).append_column("score", pa.array(scores))
 
     sent = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(deal, schema)
-    return sent.repartition("file").mapInArrow(find, schema).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), *[F.sum(name).alias(name) for name in names[2:6]]).drop("row")
+    return sent.repartition("file").mapInArrow(find, schema).groupBy("slice").applyInArrow(add, result)
