@@ -27,6 +27,7 @@ Very long texts are handled whole; they only take a batch of their own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -244,11 +245,22 @@ def _unsqueezed(data: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The ascending order of rows; columns are folded into one number where they fit."""
+    sizes = [int(column.max()) + 1 for column in keys]
+    if len(keys) == 1 or math.prod(sizes) >= 2**63:
+        return np.lexsort(keys[::-1])
+    folded = keys[0]
+    for column, size in zip(keys[1:], sizes[1:]):
+        folded = folded * size + column
+    return np.argsort(folded)
+
+
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``keys`` in ascending order, each once with the sum of its counts."""
     if not len(counts):
         return keys, counts
-    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+    order = _order(keys)
     keys, counts = keys[:, order], counts[order]
     first = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
     return keys[:, first], np.add.reduceat(counts, first)
@@ -318,7 +330,7 @@ def context_file(keys: np.ndarray, n: np.ndarray, share_alone) -> list[np.ndarra
         return free, (n - DISCOUNT) / np.repeat(total, successors) + np.repeat(free, successors) * shorter
 
     # Pairs: the same rows without the word before the last.
-    order = np.lexsort((token, one))
+    order = _order(np.stack([one, token]))
     pair = _starts(one[order], token[order])
     pair_of = np.empty(len(n), np.int64)
     pair_of[order] = np.repeat(np.arange(len(pair)), np.diff(pair, append=len(n)))
@@ -341,14 +353,18 @@ class Children:
         *pointers, self.words, self.codes = arrays
         self.pointers = Rising(pointers)
 
-    def find(self, parents: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The place of each wanted word among the children of its parent; -1 if missing, or if the parent is."""
-        place = np.full(len(parents), -1, np.int64)
+    def find(self, parents: np.ndarray, wanted: np.ndarray, parent_of: np.ndarray | None = None) -> np.ndarray:
+        """The place of each wanted word among the children of its parent; -1 if missing, or if the parent is.
+
+        With ``parent_of``, the parent of the i-th word is ``parents[parent_of[i]]``.
+        """
+        first = np.zeros(len(parents), np.int64)
+        end = first.copy()
         there = np.flatnonzero(parents >= 0)
-        if len(there):
-            first, end = self.pointers.at(parents[there]), self.pointers.at(parents[there] + 1)
-            place[there] = search(lambda at: self.words[at], first, end, wanted[there])
-        return place
+        first[there], end[there] = self.pointers.at(parents[there]), self.pointers.at(parents[there] + 1)
+        if parent_of is not None:
+            first, end = first[parent_of], end[parent_of]
+        return search(lambda at: self.words[at], first, end, wanted)
 
 
 class Contexts:
@@ -362,18 +378,19 @@ class Contexts:
     def log10(self, keys: np.ndarray, log10_alone) -> np.ndarray:
         """The log-probability of each token after the two words before it."""
         one, two, token = keys
-        word = self.words.find(one.astype(np.uint64))
-        context = self.before.find(word, two)
+        different, word_of = np.unique(one, return_inverse=True)
+        word = self.words.find(different.astype(np.uint64))
+        context = self.before.find(word, two, word_of)
         met = self.after_two.find(context, token)
         result = np.zeros(len(token))
         result[met >= 0] = log10_of(self.after_two.codes[met[met >= 0]])
         rest = np.flatnonzero(met < 0)
         wider = context[rest]
         result[rest[wider >= 0]] = log10_of(self.before.codes[wider[wider >= 0]])
-        pair = self.successors.find(word[rest], token[rest])
+        pair = self.successors.find(word, token[rest], word_of[rest])
         result[rest[pair >= 0]] += log10_of(self.successors.codes[pair[pair >= 0]])
         rest = rest[pair < 0]
-        result[rest] += log10_of(self.free[word[rest]]) + log10_alone(token[rest])
+        result[rest] += log10_of(self.free[word[word_of[rest]]]) + log10_alone(token[rest])
         return result
 
 
