@@ -11,27 +11,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.session import make_importable, new_job_dir
+from starcast.session import limit_batches, make_importable, new_job_dir
 
 #: Most rows of a table of ids or hashes that is sent to every executor (about 20 MB).
 BROADCAST_ROWS = 1_000_000
 
 
-#: Most rows and bytes that are sent to a Python worker at once.
-BATCH_ROWS, BATCH_BYTES = 1_000, 4_000_000
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Send whole texts to Python workers in small batches; smaller limits of the session stay.
-
-    Ten thousand texts, Spark's usual batch, are held several times over by both the executor and its workers.
-    """
-    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
-        now = spark.conf.get(f"spark.sql.execution.arrow.{name}").lower().removesuffix("b")
-        if not now.isdigit() or not 0 < int(now) <= most:
-            spark.conf.set(f"spark.sql.execution.arrow.{name}", str(most))
-
-
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder in the shared storage; from now on Python workers can import this package and get small batches."""
     make_importable(spark)

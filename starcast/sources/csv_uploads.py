@@ -15,12 +15,12 @@ import re
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from starcast.session import make_importable
+from starcast.session import limit_batches, make_importable
 
 # Header of a review CSV file, in the upload format.
 CSV_HEADER = ["Id", "ProductId", "UserId", "ProfileName", "HelpfulnessNumerator",
@@ -35,6 +35,10 @@ RECORD_SCHEMA = StructType(
     [StructField("upload_id", LongType()), StructField("record_no", IntegerType()),
      StructField("n_fields", IntegerType()), StructField("truncated", BooleanType())]
     + [StructField(f"raw_{n}", StringType()) for n in SNAKE_NAMES])
+ARROW_RECORDS = pa.schema([("upload_id", pa.int64()), ("record_no", pa.int32()), ("n_fields", pa.int32()), ("truncated", pa.bool_()),
+                           *[(f"raw_{n}", pa.string()) for n in SNAKE_NAMES]])
+# Characters of CSV text whose records a worker holds before it hands them on.
+HELD_CHARACTERS = 1_000_000
 
 
 def unused_character(text: str) -> str:
@@ -80,21 +84,31 @@ def field_positions(header: list[str]) -> dict[str, int | None]:
     return {snake: header.index(name.lower()) if name.lower() in header else None for name, snake in zip(CSV_HEADER, SNAKE_NAMES)}
 
 
-def _parse_bodies(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in pdfs:
-        out = {f.name: [] for f in RECORD_SCHEMA.fields}
-        for upload_id, body in zip(pdf["upload_id"], pdf["body"]):
-            header, records, truncated = split_records(body or "")
-            position = field_positions(header)
-            for i, rec in enumerate(records):
-                out["upload_id"].append(upload_id)
-                out["record_no"].append(i + 1)
-                out["n_fields"].append(len(rec))
-                out["truncated"].append(truncated and i == len(records) - 1)
-                for snake, j in position.items():
-                    out[f"raw_{snake}"].append(rec[j] if j is not None and j < len(rec) else None)
-        if out["upload_id"]:
-            yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
+def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(values, f.type) for values, f in zip(zip(*rows), ARROW_RECORDS)], schema=ARROW_RECORDS)
+
+
+def parse_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of ``upload_id`` and ``body`` rows.
+
+    They are handed on whenever there are many, so a worker holds one body's records
+    and a bounded number of others, however many files it reads.
+    """
+    rows, size = [], 0
+    for batch in batches:
+        for upload_id, body in zip(batch["upload_id"], batch["body"]):
+            upload_id, body = upload_id.as_py(), body.as_py() or ""
+            header, records, truncated = split_records(body)
+            places = field_positions(header).values()
+            for i, rec in enumerate(records, 1):
+                rows.append((upload_id, i, len(rec), truncated and i == len(records),
+                             *[rec[j] if j is not None and j < len(rec) else None for j in places]))
+            size += len(body)
+            if size >= HELD_CHARACTERS and rows:
+                yield _record_batch(rows)
+                rows, size = [], 0
+    if rows:
+        yield _record_batch(rows)
 
 
 def parse_upload_records(uploads: DataFrame, id_col: str = "upload_id", body_col: str = "body") -> DataFrame:
@@ -105,8 +119,9 @@ def parse_upload_records(uploads: DataFrame, id_col: str = "upload_id", body_col
     column or the record is short).
     """
     make_importable(uploads.sparkSession)
+    limit_batches(uploads.sparkSession)
     src = uploads.select(F.col(id_col).cast("bigint").alias("upload_id"), F.col(body_col).alias("body"))
-    return src.mapInPandas(_parse_bodies, RECORD_SCHEMA)
+    return src.mapInArrow(parse_bodies, RECORD_SCHEMA)
 
 
 def integer_or_null(c: Column, to: str = "bigint") -> Column:

@@ -1,5 +1,6 @@
 """Parsing, validating and exporting review CSV files."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starcast.sources import csv_uploads
@@ -98,3 +99,12 @@ def test_private_use_characters_and_stray_quotes(spark):
     row = csv_uploads.scan_records(records).first()
     assert (row.profile_name, row.summary, row.text) == ("", '5" pipe', "end")
     assert not csv_uploads.file_report(uploads, *csv_uploads.validate_records(records)).first().truncated
+
+
+def test_records_are_handed_on_in_bounded_batches(monkeypatch):
+    # Made-up uploads, all in one batch.
+    monkeypatch.setattr(csv_uploads, "HELD_CHARACTERS", 2_000)
+    bodies = [f"{HEADER}\n{i},P,U,N,0,0,5,10,s,t\n{i},P,U,N,0,0,5,10,s,t" for i in range(500)]
+    out = list(csv_uploads.parse_bodies(iter([pa.record_batch([range(500), bodies], names=["upload_id", "body"])])))
+    assert max(map(len, out)) < 50
+    assert [(r["upload_id"], r["record_no"]) for b in out for r in b.to_pylist()] == [(i, n) for i in range(500) for n in (1, 2)]
