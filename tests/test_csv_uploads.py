@@ -108,3 +108,13 @@ def test_records_are_handed_on_in_bounded_batches(monkeypatch):
     out = list(csv_uploads.parse_bodies(iter([pa.record_batch([range(500), bodies], names=["upload_id", "body"])])))
     assert max(map(len, out)) < 50
     assert [(r["upload_id"], r["record_no"]) for b in out for r in b.to_pylist()] == [(i, n) for i in range(500) for n in (1, 2)]
+
+
+def test_files_of_a_folder_reach_workers_a_few_at_a_time(spark, tmp_path):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.unset(name)
+    (tmp_path / "1.csv").write_text(f"{HEADER}\n1,P,U,N,0,0,5,10,s,t")
+    assert csv_uploads.read_csv_folder(spark, str(tmp_path)).count() == 1
+    assert int(spark.conf.get(name)) <= 4_000_000
+    spark.conf.set(name, before)
