@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, IndexToString, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,20 @@ from starcast.sources.tables import read_if_there
 REGISTRY_SCHEMA = "published_ns bigint, model_path string"
 
 
+def _hashing(terms_cols: list[str], num_buckets: int) -> list[HashingTF]:
+    return [hashing_tf(c, f"__tf{i}", num_buckets) for i, c in enumerate(terms_cols)]
+
+
+def count_terms(df: DataFrame, terms_col: str | list[str] = "stems", num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Put the hashed term counts of a rating model in the place of its token columns.
+
+    Fitting and applying models on such rows, once written, counts no term again.  A fit
+    needs the same ``terms_col`` and ``num_buckets``; its model also takes rows with tokens.
+    """
+    terms_cols = [terms_col] if isinstance(terms_col, str) else list(terms_col)
+    return PipelineModel(stages=_hashing(terms_cols, num_buckets)).transform(df).drop(*terms_cols)
+
+
 @dataclass
 class RatingModel:
     """A fitted pipeline: hashing TF -> IDF -> logistic regression -> label.
@@ -42,8 +56,12 @@ class RatingModel:
         return [s for s in self.pipeline.stages if type(s).__name__ == "IDFModel"]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Adds ``prediction`` (a train label), ``probability`` and ``confidence``."""
-        scored = self.pipeline.transform(df)
+        """Adds ``prediction`` (a train label), ``probability`` and ``confidence``.
+
+        ``df`` has the token columns or the counts that :func:`count_terms` made of them.
+        """
+        stages = [s for s in self.pipeline.stages if not (isinstance(s, HashingTF) and s.getOutputCol() in df.columns)]
+        scored = PipelineModel(stages=stages).transform(df)
         prob = vector_to_array(F.col("__probability"))
         out = scored.withColumn("prediction", F.col("__label").cast("int")) \
                     .withColumn("probability", prob) \
@@ -65,7 +83,7 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
     """Fit IDF and the classifier on ``train`` only.
 
     ``terms_col`` is one token-array column or a list of them (one per text
-    column); each gets its own hashed TF and IDF, and the TF-IDF vectors are
+    column), or what :func:`count_terms` was given; each gets its own hashed TF and IDF, and the TF-IDF vectors are
     concatenated in list order, column i's bucket b at i * num_buckets + b.
     Multinomial, intercept on, standardised features, L2 regularisation by
     ``reg_param``; ``weight_col`` weighs the rows in the classifier's loss.  The
@@ -82,10 +100,9 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
         pairs += [F.lit(lab), F.lit(float(i))]
     indexed = train.filter(F.col(label_col).isNotNull()).withColumn(
         "__index_label", F.element_at(F.create_map(*pairs), F.col(label_col)))
-    stages = []
-    for i, c in enumerate(terms_cols):
-        stages += [hashing_tf(c, f"__tf{i}", num_buckets),
-                   IDF(inputCol=f"__tf{i}", outputCol=f"__tfidf{i}", minDocFreq=0)]
+    hashing = _hashing(terms_cols, num_buckets)
+    counted = PipelineModel(stages=[s for s in hashing if s.getOutputCol() not in train.columns]).transform(indexed)
+    stages = [IDF(inputCol=s.getOutputCol(), outputCol=f"__tfidf{i}", minDocFreq=0) for i, s in enumerate(hashing)]
     features = "__tfidf0"
     if len(terms_cols) > 1:
         features = "__features"
@@ -99,9 +116,9 @@ def fit_rating_model(train: DataFrame, label_col: str = "score", terms_col: str
                            probabilityCol="__probability",
                            **({"weightCol": weight_col} if weight_col else {})),
     ]
-    fitted = Pipeline(stages=stages).fit(indexed)
+    fitted = Pipeline(stages=stages).fit(counted)
     to_label = IndexToString(inputCol="__index", outputCol="__label", labels=[str(x) for x in labels])
-    return RatingModel(PipelineModel(stages=fitted.stages + [to_label]))
+    return RatingModel(PipelineModel(stages=[*hashing, *fitted.stages, to_label]))
 
 
 def publish_model(spark: SparkSession, registry: str, model_path: str) -> None:

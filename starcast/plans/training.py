@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators import features, metrics, sampling
 from starcast.operators.cascade import cascade_with_answers
-from starcast.operators.model import RatingModel, fit_rating_model, newest_model_path, publish_model
+from starcast.operators.model import RatingModel, count_terms, fit_rating_model, newest_model_path, publish_model
 from starcast.operators.text_prep import preprocess
 from starcast.plans.reviews import clean_reviews_frame, current_reviews_view
 from starcast.plans.text import preprocess_reviews, preprocess_reviews_frame
@@ -99,16 +99,23 @@ class TrainedRatingModel:
     scored_test: DataFrame
 
 
+def counted_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The preprocessed reviews with their terms counted, written once for all models fitted on them."""
+    rows = preprocess_reviews_frame(spark, tables_dir).select("review_id", "score", "text", "stems")
+    return write_table(count_terms(rows), new_job_dir(spark, "counted_reviews"))
+
+
 def train_and_score(spark: SparkSession, tables_dir: str, threshold: float = IMBALANCE_THRESHOLD,
-                    stars_only: bool = False) -> TrainedRatingModel:
+                    stars_only: bool = False, counted: DataFrame | None = None) -> TrainedRatingModel:
     """Split, rebalance train, fit on train only, save the model, score and write test.
 
     The model learns from 1 to 5 star reviews.  Stray scores (such as 0, 6 or -1)
     are so rare that rebalancing to them would leave next to nothing to learn
-    from.  Test keeps them, unless ``stars_only`` is set.
+    from.  Test keeps them, unless ``stars_only`` is set.  ``counted`` are the
+    :func:`counted_reviews`, if there are any already.
     """
     job_dir = new_job_dir(spark, "train_rating_model")
-    pre = preprocess_reviews(spark, tables_dir, ["review_id", "score", "text", "stems"])
+    pre = counted_reviews(spark, tables_dir) if counted is None else counted
     stars = F.col("score").isin(*STARS)
     train, test = _split(pre.filter(stars) if stars_only else pre)
     train = sampling.undersample(train.filter(stars), "score", "review_id", threshold, SEED)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import features, sampling
-from starcast.operators.model import RatingModel, fit_rating_model
-from starcast.plans import text
+from starcast.operators.model import RatingModel, count_terms, fit_rating_model
+from starcast.plans import text, training
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +137,30 @@ def test_held_out_accuracy_beats_majority_class(spark, pre):
     accuracy = sum(r.prediction == r.score for r in scored) / len(scored)
     baseline = sum(r.score == majority for r in scored) / len(scored)
     assert accuracy >= baseline - 0.02
+
+
+@pytest.fixture(scope="module")
+def rated_words(spark):
+    # Made-up token lists: bad and good reviews in two columns.
+    rows = [(i, i % 2 * 4 + 1, ["bad" if i % 2 == 0 else "good", f"w{i % 7}"], [f"s{i % 5}"]) for i in range(60)]
+    return spark.createDataFrame(rows, "review_id long, score int, stems array<string>, summary array<string>")
+
+
+@pytest.mark.parametrize("columns", ["stems", ["summary", "stems"]])
+def test_counted_terms_give_the_same_model_as_tokens(spark, rated_words, columns):
+    counted = count_terms(rated_words, columns)
+    assert not {"stems", columns[0]} & set(counted.columns)
+    found = []
+    for train in (rated_words, counted):
+        model = fit_rating_model(train, "score", columns)
+        for rows in (rated_words, counted):
+            found.append({r.review_id: (r.prediction, round(r.confidence, 6)) for r in model.transform(rows).collect()})
+    assert found[0] == found[1] == found[2] == found[3]
+    assert all(found[0][r.review_id][0] == r.score for r in rated_words.collect())
+
+
+def test_training_takes_reviews_counted_earlier(spark, rated_words, monkeypatch):
+    monkeypatch.setattr(training, "preprocess_reviews_frame", None)
+    counted = count_terms(rated_words.selectExpr("review_id", "score", "'t' AS text", "stems"))
+    scored = training.train_and_score(spark, "no folder", counted=counted).scored_test
+    assert scored.count() > 0 and scored.filter("score != prediction").count() == 0
