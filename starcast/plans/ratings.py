@@ -11,7 +11,7 @@ from starcast.operators import cleaning, metrics, sampling
 from starcast.operators.cascade import cascade_with_model, latest_answers
 from starcast.operators.confidence import THRESHOLD, route_column
 from starcast.operators.inference import ModelLoader
-from starcast.operators.model import fit_rating_model
+from starcast.operators.model import count_terms, fit_rating_model
 from starcast.operators.text_prep import normalise_text, preprocess
 from starcast.plans.reviews import current_reviews_view, feed
 from starcast.plans.scoring import RUN_ID, answers, review_labels, run_predictions
@@ -79,9 +79,9 @@ def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     job_dir = new_job_dir(spark, "yearly_backtest")
     times = current_reviews_view(spark, tables_dir, ["time"]).select("review_id", "time")
     year = F.year(F.date_from_unix_date(F.floor(F.col("time") / 86_400).cast("int")))
-    rows = write_table(
+    rows = write_table(count_terms(
         preprocess_reviews_frame(spark, tables_dir).filter(F.col("score").isin(*STARS)).join(times, "review_id")
-        .select("review_id", "score", "stems", year.alias("year")).filter("year IS NOT NULL"), f"{job_dir}/reviews")
+        .select("review_id", "score", "stems", year.alias("year")).filter("year IS NOT NULL")), f"{job_dir}/reviews", ["year"])
     counts = {}
     for r in rows.groupBy("year", "score").count().collect():
         counts.setdefault(r["year"], {})[r["score"]] = r["count"]

@@ -43,11 +43,13 @@ def merge_new_rows(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, folders_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
+    Reads that filter by the columns ``folders_by`` skip the other rows' files.
+
     Reading back cuts the lineage, so later stages restart from the written
     files and not from the original sources if an executor is lost.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=folders_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path) if folders_by else df.sparkSession.read.parquet(path)
