@@ -228,9 +228,10 @@ def tune_rating_model(spark: SparkSession, tables_dir: str, folds: int = 3) -> D
     """
     job_dir = new_job_dir(spark, "tune_rating_model")
     fold = F.floor(sampling.unit_hash("review_id", f"{SEED}:fold:") * folds)
-    rows = write_table(preprocess_reviews_frame(spark, tables_dir).filter(F.col("score").isin(*STARS)).select(
-        "review_id", "score", "stems", fold.alias("fold")), f"{job_dir}/reviews")
-    train, test = _split(rows)
+    rows = count_terms(preprocess_reviews_frame(spark, tables_dir).filter(F.col("score").isin(*STARS)).select(
+        "review_id", "score", "stems", sampling.split_column("review_id", RATIO, SEED).alias("split"), fold.alias("fold")))
+    rows = write_table(rows, f"{job_dir}/reviews", ["split", "fold"])
+    train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
     settings = [(b, r) for b in ("none", "undersample", "weights") for r in (0.0, 0.1)]
     for balancing, regularisation in settings:
         for k in range(folds):

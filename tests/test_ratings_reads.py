@@ -40,6 +40,12 @@ def test_backtest_counts_terms_once(spark, reviews, hashed):
     assert len(hashed) == 1
 
 
+def test_tuning_counts_terms_once(spark, reviews, hashed):
+    rows = training.tune_rating_model(spark, reviews).collect()
+    assert len(rows) == 6 and len({r.rows for r in rows}) == 1 and [r.test_weighted_f1 for r in rows if r.chosen] == [1.0]
+    assert len(hashed) == 1
+
+
 def test_filtered_reads_skip_other_rows_files(spark, tmp_path):
     rows = spark.range(40).selectExpr("id", "cast(id % 4 AS int) AS year")
     table = write_table(rows, f"{tmp_path}/t", ["year"])
