@@ -13,6 +13,8 @@ _PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 #: Most rows and bytes that are sent to a Python worker at once.
 BATCH_ROWS, BATCH_BYTES = 1_000, 4_000_000
+#: Most tasks that look up the files of a read.
+LISTING_TASKS = 64
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -68,3 +70,12 @@ def limit_batches(spark: SparkSession) -> None:
         now = spark.conf.get(f"spark.sql.execution.arrow.{name}").lower().removesuffix("b")
         if not now.isdigit() or not 0 < int(now) <= most:
             spark.conf.set(f"spark.sql.execution.arrow.{name}", str(most))
+
+
+def limit_listing(spark: SparkSession) -> None:
+    """Look up thousands of small files with a few tasks; a smaller limit of the session stays.
+
+    Spark's usual task for each file takes many times longer than the look-up itself.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(name, str(min(int(spark.conf.get(name)), LISTING_TASKS)))

@@ -21,6 +21,7 @@ from starcast.operators.confidence import THRESHOLD, route_column, with_predicti
 from starcast.operators.inference import ModelLoader
 from starcast.operators.model import RatingModel, newest_model_path
 from starcast.operators.reports import MICROS_PER_DAY, review_day
+from starcast.session import limit_listing
 from starcast.sources import csv_uploads
 from starcast.streaming.sinks import write_batch, write_latest
 
@@ -190,6 +191,7 @@ def start_ingest_uploads(file_stream: DataFrame, valid_path: str, quarantine_pat
     file's path in ``_metadata.file_path``; the upload id is taken from the
     path with ``upload_id_pattern``.
     """
+    limit_listing(file_stream.sparkSession)
     files = file_stream.select(
         F.regexp_extract(F.col("_metadata.file_path"), upload_id_pattern, 1).cast("bigint").alias("upload_id"),
         F.col("value").alias("body"))

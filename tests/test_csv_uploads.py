@@ -3,7 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from starcast.session import LISTING_TASKS
 from starcast.sources import csv_uploads
+from starcast.streaming.jobs import start_ingest_uploads
 
 HEADER = "Id,ProductId,UserId,ProfileName,HelpfulnessNumerator,HelpfulnessDenominator,Score,Time,Summary,Text"
 
@@ -118,3 +120,16 @@ def test_files_of_a_folder_reach_workers_a_few_at_a_time(spark, tmp_path):
     assert csv_uploads.read_csv_folder(spark, str(tmp_path)).count() == 1
     assert int(spark.conf.get(name)) <= 4_000_000
     spark.conf.set(name, before)
+
+
+def test_a_stream_looks_up_many_upload_files_with_few_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(100):  # made-up uploads of one record each
+        (tmp_path / "in" / f"{i}.csv").write_text(f"Id,Time\n{i},1")
+    files = spark.readStream.format("text").option("wholetext", True).load(f"{tmp_path}/in")
+    query = start_ingest_uploads(files, f"{tmp_path}/valid", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint", r"(\d+)\.csv$")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 100
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(query.runId) for s in status.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= LISTING_TASKS
