@@ -2,7 +2,8 @@
 
 The first level holds every word of the training texts with its count, as one
 rising sequence of hashes a file in Elias-Fano form: the upper bits in unary,
-the lower bits as they are.  A word's place in it is its number.
+the lower bits as they are.  Words are numbered by falling frequency, so the
+numbers of most words in a text are small and compress well.
 
 The other levels are dealt to files by the word before the one to predict, so
 a prediction needs one file.  There, monotone pointers in Elias-Fano form lead
@@ -157,20 +158,28 @@ def search(value_at, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Level:
-    """The files of words; entry i of file f has the number first[f] + i."""
+    """The files of words; the word with the r-th largest count of file f, from 0, has the number r * len(files) + f."""
 
     files: tuple[str, ...]
-    first: tuple[int, ...]
-
-    @property
-    def size(self) -> int:
-        return self.first[-1]
+    #: Different words.
+    size: int
+    #: Above the largest number.
+    limit: int
 
 
 @lru_cache(maxsize=2)
-def _opened(level: Level) -> list[tuple[Rising, np.ndarray]]:
+def _opened(level: Level) -> list[tuple[Rising, np.ndarray, np.ndarray]]:
+    """Each file's words, their ranks, and the counts by rank."""
     files = [parted(map_file(uri)) for uri in level.files]
-    return [(Rising(keys), counts) for *keys, counts in files]
+    return [(Rising(keys), ranks, counts) for *keys, ranks, counts in files]
+
+
+def word_file(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Ascending hashes of words and their counts, for ``_opened``."""
+    falling = np.argsort(-counts, kind="stable")
+    ranks = np.empty(len(keys), np.uint32)
+    ranks[falling] = np.arange(len(keys))
+    return [*rising(keys), ranks, counts[falling].astype(np.uint32 if counts.max(initial=0) < 2**32 else np.uint64)]
 
 
 def file_of(keys: np.ndarray, files: int) -> np.ndarray:
@@ -189,20 +198,20 @@ def look_up(level: Level, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     numbers, counts = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
     if level.size and len(keys):
         for i, own in by_file(file_of(keys, len(level.files)), len(level.files)):
-            part, values = _opened(level)[i]
+            part, ranks, values = _opened(level)[i]
             place = part.find(keys[own])
-            own, place = own[place >= 0], place[place >= 0]
-            numbers[own], counts[own] = place + level.first[i], values[place]
+            own, rank = own[place >= 0], ranks[place[place >= 0]].astype(np.int64)
+            numbers[own], counts[own] = rank * len(level.files) + i, values[rank]
     return numbers, counts
 
 
 def counts_of(level: Level, numbers: np.ndarray) -> np.ndarray:
     """The counts of words by their numbers; 0 for numbers beyond the last."""
     counts = np.zeros(len(numbers), np.int64)
-    known = np.flatnonzero(numbers < level.size)
+    known = np.flatnonzero(numbers < level.limit)
     if len(known):
-        for i, own in by_file(np.searchsorted(level.first, numbers[known], side="right") - 1, len(level.files)):
-            counts[known[own]] = _opened(level)[i][1][numbers[known[own]] - level.first[i]]
+        for i, own in by_file(numbers[known] % len(level.files), len(level.files)):
+            counts[known[own]] = _opened(level)[i][2][numbers[known[own]] // len(level.files)]
     return counts
 
 
@@ -220,17 +229,17 @@ def known_tokens(column: pa.Array, level: Level) -> tuple[np.ndarray, np.ndarray
     return numbers[place], counts[place], bounds
 
 
-def in_context(numbers: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def in_context(numbers: np.ndarray, bounds: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens that follow a known word: their places, and rows of (word before, word before that, token).
 
-    ``size`` stands for the start of the text, and ``size`` + 1 for an unknown word.
+    ``limit`` stands for the start of the text, and ``limit`` + 1 for an unknown word.
     """
-    numbers = np.where(numbers < 0, size + 1, numbers)
-    one, two = np.r_[size + 1, numbers[:-1]], np.r_[size + 1, size + 1, numbers[:-2]][: len(numbers)]
-    one[bounds[:-1]] = size
+    numbers = np.where(numbers < 0, limit + 1, numbers)
+    one, two = np.r_[limit + 1, numbers[:-1]], np.r_[limit + 1, limit + 1, numbers[:-2]][: len(numbers)]
+    one[bounds[:-1]] = limit
     second = bounds[:-1] + 1
-    two[second[second < bounds[1:]]] = size
-    places = np.flatnonzero(one < size)
+    two[second[second < bounds[1:]]] = limit
+    places = np.flatnonzero(one < limit)
     return places, np.stack([one[places], two[places], numbers[places]])
 
 
@@ -245,6 +254,21 @@ def _unsqueezed(data: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
 
+def squeezed_rows(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Three keys and a value a row, ascending by the first two keys, of which only the differences are kept."""
+    one, two, token = keys
+    first = np.diff(one, prepend=-1) != 0
+    return _squeezed(np.diff(one, prepend=0), np.where(first, two, np.diff(two, prepend=0)), token, values)
+
+
+def unsqueezed_rows(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    one, two, token, values = _unsqueezed(data, 4)
+    first = np.flatnonzero(np.r_[True, one[1:] != 0])
+    sums = np.cumsum(two)
+    two = sums - np.repeat((sums - two)[first], np.diff(first, append=len(two)))
+    return np.stack([np.cumsum(one), two, token]), values
+
+
 def _order(keys: np.ndarray) -> np.ndarray:
     """The ascending order of rows; columns are folded into one number where they fit."""
     sizes = [int(column.max()) + 1 for column in keys]
@@ -304,9 +328,9 @@ def _count_contexts(level: Level, files: int):
         for batch in batches:
             for start, end in slices(batch["text"]):
                 numbers, _, bounds = known_tokens(batch["text"].slice(start, end - start), level)
-                keys = in_context(numbers, bounds, level.size)[1]
+                keys = in_context(numbers, bounds, level.limit)[1]
                 keys, n = _added(keys, np.ones(keys.shape[1], np.int64))
-                yield _parts([(i, _squeezed(*keys[:, own], n[own])) for i, own in by_file(file_of(keys[0], files), files)]
+                yield _parts([(i, squeezed_rows(keys[:, own], n[own])) for i, own in by_file(file_of(keys[0], files), files)]
                              if len(n) else [])
 
     return count
@@ -418,18 +442,18 @@ def _write_words(texts: DataFrame, files: int, folder: str) -> tuple[Level, int]
         parts = [_unsqueezed(part, 2) for part in table["counts"].to_pylist()]
         keys, counts = _merged([(np.cumsum(k.view(np.uint64), dtype=np.uint64)[None], n) for k, n in parts])
         return pa.table({"file": table["file"][:1], "entries": [len(counts)], "total": [int(counts.sum())],
-                         "uri": [write_file(folder, joined([*rising(keys[0]), counts.astype(np.uint64)]))]})
+                         "uri": [write_file(folder, joined(word_file(keys[0], counts)))]})
 
     found = stored(texts.mapInArrow(_count_words(files), "file bigint, counts binary").groupBy("file").applyInArrow(
         write, "file bigint, entries bigint, total bigint, uri string"), f"{folder}-index")
     rows = {row["file"]: row for row in found.collect()}  # one row a file
     if not rows:
-        return Level((), (0,)), 0
-    none = joined([*rising(np.zeros(0, np.uint64)), np.zeros(0, np.uint64)])
+        return Level((), 0, 0), 0
+    none = joined(word_file(np.zeros(0, np.uint64), np.zeros(0, np.int64)))
     empty = write_file(folder, none) if len(rows) < files else ""
-    entries = [rows[i]["entries"] if i in rows else 0 for i in range(files)]
-    return (Level(tuple(rows[i]["uri"] if i in rows else empty for i in range(files)),
-                  tuple(np.cumsum([0, *entries]).tolist())), sum(row["total"] for row in rows.values()))
+    entries = [row["entries"] for row in rows.values()]
+    return (Level(tuple(rows[i]["uri"] if i in rows else empty for i in range(files)), sum(entries), max(entries) * files),
+            sum(row["total"] for row in rows.values()))
 
 
 def train_ngram_model(texts: DataFrame, files: int | None = None) -> NgramModel:
@@ -445,8 +469,7 @@ def train_ngram_model(texts: DataFrame, files: int | None = None) -> NgramModel:
     files = files or max(least, total // FILE_TOKENS)
 
     def write(table: pa.Table) -> pa.Table:
-        parts = [_unsqueezed(part, 4) for part in table["counts"].to_pylist()]
-        keys, n = _merged([(part[:3], part[3]) for part in parts])
+        keys, n = _merged([unsqueezed_rows(part) for part in table["counts"].to_pylist()])
         levels = context_file(keys, n, lambda numbers: alone.share_alone(counts_of(vocabulary, numbers)))
         return pa.table({"file": table["file"][:1], "uri": [write_file(f"{folder}/contexts", joined(levels))]})
 
@@ -481,7 +504,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
                 n, ids, number = len(part), part["doc_id"].type, part["row"][0].as_py()
                 numbers, counts, bounds = known_tokens(part["text"], model.words)
                 alone = np.log10(model.share_alone(counts))
-                places, keys = in_context(numbers, bounds, model.words.size)
+                places, keys = in_context(numbers, bounds, model.words.limit)
                 sums = lambda x: np.add.reduceat(x, bounds[:-1])
                 first = alone.copy()
                 first[places] = 0
@@ -489,8 +512,9 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
                               base_score=sums(alone), score=sums(first), slice=np.full(n, number), place=np.arange(n),
                               file=-1 - number - np.arange(n))
                 if len(places):
-                    owner = np.searchsorted(bounds, places, side="right") - 1
-                    sent = [(i, _squeezed(owner[own], *keys[:, own]))
+                    order = _order(keys[:2])
+                    keys, owner = keys[:, order], np.searchsorted(bounds, places[order], side="right") - 1
+                    sent = [(i, squeezed_rows(keys[:, own], owner[own]))
                             for i, own in by_file(file_of(keys[0], len(model.contexts)), len(model.contexts))]
                     yield rows_of(len(sent), ids, slice=[number] * len(sent), file=[i for i, _ in sent], data=[d for _, d in sent])
 
@@ -501,10 +525,10 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
             yield batch.filter(batch["data"].is_null())
             asked, sums = batch.filter(sent), []
             for file, data in zip(asked["file"].to_pylist(), asked["data"]):
-                owner, *keys = _unsqueezed(data.as_py(), 4)  # owners ascend
-                first = _starts(owner)
-                scores = np.add.reduceat(_contexts(model.contexts[file]).log10(np.stack(keys), log10_alone), first)
-                sums.append(_squeezed(owner[first], scores.view(np.int64)))
+                keys, owner = unsqueezed_rows(data.as_py())
+                owners = np.flatnonzero(np.bincount(owner))
+                scores = np.bincount(owner, _contexts(model.contexts[file]).log10(keys, log10_alone))[owners]
+                sums.append(_squeezed(owners, scores.view(np.int64)))
             yield rows_of(len(sums), batch["doc_id"].type, slice=asked["slice"], data=sums)
 
     def add(table: pa.Table) -> pa.Table:

@@ -7,6 +7,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,23 @@ def test_rising_sequences_are_read_and_searched_where_they_lie():
     assert (ngram_trie.Rising(ngram_trie.rising(repeated)).at(np.arange(2000)) == repeated.astype(np.int64)).all()
 
 
+def test_frequent_words_have_small_numbers_and_packed_rows_come_back(spark, docs):
+    model = ngram_trie.train_ngram_model(docs, files=3)
+    texts = pa.array([r.text for r in docs.collect()])
+    numbers, counts = ngram_trie.look_up(model.words, np.unique(ngram_trie.tokens(texts)[0]))
+    for file in range(3):
+        own = np.argsort(numbers)[np.sort(numbers) % 3 == file]
+        assert (np.diff(counts[own]) <= 0).all()
+    assert (ngram_trie.counts_of(model.words, numbers) == counts).all()
+
+    keys = np.random.default_rng(5).zipf(1.5, (3, 5000)) % 70_000
+    keys = keys[:, np.lexsort(keys[1::-1])]
+    values = np.arange(5000) % 7
+    sent = ngram_trie.squeezed_rows(keys, values)
+    found = ngram_trie.unsqueezed_rows(sent)
+    assert (found[0] == keys).all() and (found[1] == values).all()
+
+
 def test_ngram_scores_equal_a_plain_model(spark, docs, rows, empty):
     model = ngram_trie.train_ngram_model(docs, files=3)
     share, likelihood = plain.ngram_model([t for _, t in rows[0]])
