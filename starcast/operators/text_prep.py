@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.stemming import stem_tokens
+from starcast.functions.stemming import stem_texts
 from starcast.functions.text import lowercase, remove_stop_words, tokenize, trim_spaces
 
 MIN_TOKENS = 20
@@ -35,7 +35,7 @@ def preprocess(df: DataFrame, text_col: str = "text", min_tokens: int | None = M
     if min_tokens is not None:
         out = min_token_filter(out, tokens, min_tokens)
     out = out.withColumn(clean, remove_stop_words(tokens))
-    return stem_tokens(out, clean, stems)
+    return stem_texts(out, text_col, stems)
 
 
 def preprocess_columns(df: DataFrame, text_cols: list[str], min_tokens: int | None = MIN_TOKENS) -> DataFrame:
@@ -54,7 +54,7 @@ def preprocess_columns(df: DataFrame, text_cols: list[str], min_tokens: int | No
             out = min_token_filter(out, f"{c}_tokens", min_tokens)
     for c in text_cols:
         out = out.withColumn(f"{c}_tokens_clean", remove_stop_words(f"{c}_tokens"))
-        out = stem_tokens(out, f"{c}_tokens_clean", f"{c}_tokens_stemmed")
+        out = stem_texts(out, c, f"{c}_tokens_stemmed")
     return out
 
 

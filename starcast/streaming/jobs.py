@@ -226,11 +226,13 @@ def start_score_new_reviews(feed_stream: DataFrame, registry: str, path: str,
         if model_path not in loaded:
             loaded.clear()
             loaded[model_path] = RatingModel.load(model_path)
-        prepared = text_prep.preprocess(batch.select("review_id", "loaded_at", "text"), "text", None)
+        prepared = text_prep.preprocess(batch, "text", None)
         scored = loaded[model_path].transform(prepared).select(
             "review_id", "loaded_at", "prediction", "confidence",
             F.lit(model_path).alias("model_path"))
         write_batch(scored, batch_id, path)
 
-    return (distinct_deliveries(feed_stream).writeStream.foreachBatch(sink)
+    # A micro-batch is planned before the sink is called, so unused columns have to go here.
+    deliveries = distinct_deliveries(feed_stream.select("review_id", "loaded_at", "text"))
+    return (deliveries.writeStream.foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start())

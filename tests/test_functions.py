@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions import scores, text
 from starcast.functions.porter import stem
-from starcast.functions.stemming import stem_tokens
+from starcast.functions.stemming import stem_texts, stem_tokens
+from starcast.operators.text_prep import preprocess
 
 
 def one_col(spark, values, dtype="string"):
@@ -102,6 +103,21 @@ def test_stem_tokens_udf_keeps_length_and_nulls_become_empty(spark):
     assert got == [["caress", "poni", "hop", "relat", "poni"], [], []]
 
 
+ODD_TEXTS = ["", None, " ", "one", "The cats' running_shoes; the DOGS", "caf\u00e9s \u0130stanbul 5\u212ags", "a-b-c-d", "\nx\ty\0z  ", "ponies " * 30,
+             "!" * 50_000, "word, " * 20_000]
+
+
+def test_stems_of_whole_texts_equal_those_of_their_tokens(spark):
+    df = one_col(spark, ODD_TEXTS).withColumn("v", text.lowercase("v"))
+    df = stem_texts(stem_tokens(df.withColumn("t", text.remove_stop_words(text.tokenize("v"))), "t", "a"), "v", "b")
+    assert column(df, "a") == column(df, "b")
+
+
+def test_stems_alone_need_no_token_arrays(spark):
+    plan = preprocess(one_col(spark, ODD_TEXTS), "v", None).select("stems")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan
+
+
 def test_hashing_buckets(spark):
     df = spark.createDataFrame([(0, ["a", "ab", "abc", "good", "a"])], "i int, v array<string>")
     vec = HashingTF(inputCol="v", outputCol="tf", numFeatures=2000).transform(df).first()["tf"]
