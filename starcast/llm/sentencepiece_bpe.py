@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,9 @@ CACHE_BYTES = 100_000_000
 WORD_BYTES = 150
 #: Bytes of text encoded at once: the arrays made on the way take about a hundred times as much.
 SLICE_BYTES = 1_000_000
+#: Places for remembered pairs of pieces, as a power of two; each takes eight bytes.
+PAIR_BITS = 21
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary:
@@ -76,33 +79,40 @@ class Vocabulary:
         for row, (p, _) in zip(rows, usable):
             row[: len(p)] = self.letters[[ord(c) for c in p]]
         self.piece_letters = rows
-        self.pairs = np.array([-1], np.int64)
-        self.allowed = np.array([False])
-
-    def merged(self, text: str) -> list[str]:
-        """Byte-pair merging of a short text: the best pair first, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == np.inf:
-                break
+        #: Twice the number of a pair of pieces, and one more if they may follow each other.
+        self.pairs = np.full(2**PAIR_BITS, -1, np.int64)
+
+    def stay_apart(self, before: str, after: str) -> bool:
+        """Whether byte-pair merging of the joint text (best pair first, leftmost of equals) gives these two pieces."""
+        parts, edge, rank = [*before, *after], len(before), self.rank.get
+        ranks = [rank(a + b, np.inf) for a, b in pairwise(parts)]
+        while (best := min(ranks)) < np.inf:
             i = ranks.index(best)
+            if i == edge - 1:
+                return False
+            edge -= i < edge
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], np.inf)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], np.inf)
+        return len(parts) == 2
 
     def may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """For each pair of pieces, whether merging leaves them apart; answers are remembered."""
+        """For each pair of pieces, whether merging leaves them apart.
+
+        Answers are remembered in a table with one place for each hash; a newer pair takes an older one's.
+        """
         wanted = before * len(self.texts) + after
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        if len(new := np.unique(wanted[self.pairs[at] != wanted])):
+        place = (wanted.astype(np.uint64) * _SPREAD >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        found = self.pairs[place]
+        if len(unknown := np.flatnonzero(found >> 1 != wanted)):
+            new, which = np.unique(wanted[unknown], return_inverse=True)
             texts = [(self.texts[p // len(self.texts)], self.texts[p % len(self.texts)]) for p in new.tolist()]
-            answers = np.array([self.merged(a + b) == [a, b] for a, b in texts])
-            pairs = np.concatenate([self.pairs, new])
-            order = np.argsort(pairs)
-            self.pairs, self.allowed = pairs[order], np.concatenate([self.allowed, answers])[order]
-            at = np.searchsorted(self.pairs, wanted)
-        return self.allowed[at]
+            answers = new * 2 + np.array([self.stay_apart(a, b) for a, b in texts])
+            self.pairs[place[unknown]] = found[unknown] = answers[which]
+        return (found & 1).astype(bool)
 
 
 @lru_cache(maxsize=2)
@@ -205,6 +215,14 @@ def encode_words(letters: np.ndarray, bounds: np.ndarray, vocab: Vocabulary) ->
     return pieces, counts
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordCache:
     """The pieces of the words that a Python worker has met, on end, for use in later batches."""
 
@@ -213,7 +231,7 @@ class WordCache:
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = Numbers()
         self.pieces = np.zeros(0, np.int32)
         self.first = np.zeros(1, np.int64)
         self.size = 0
@@ -223,7 +241,7 @@ class WordCache:
         if self.size > CACHE_BYTES:
             self.clear()
         known, numbers = len(self.numbers), self.numbers
-        found = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in zip(cuts, cuts[1:])], np.int64)
+        found = np.array([numbers[text[a:b]] for a, b in pairwise(cuts)], np.int64)
         if new := list(islice(numbers, known, None)):
             self._add(new)
         return found

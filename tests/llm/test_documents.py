@@ -189,6 +189,18 @@ def test_pieces_equal_the_library_and_decode_exactly(docs, empty):
     assert sentencepiece_bpe.encode_texts(empty, model).count() == 0
 
 
+def test_pieces_stay_right_when_remembered_pairs_replace_each_other(monkeypatch):
+    import sentencepiece
+    monkeypatch.setattr(sentencepiece_bpe, "PAIR_BITS", 4)
+    model = queries.piece_model()
+    rng = random.Random(5)  # for invented words
+    texts = [" ".join("".join(rng.choices("aeinorst", k=rng.randint(1, 12))) for _ in range(40)) for _ in range(50)]
+    cache = sentencepiece_bpe.WordCache(sentencepiece_bpe.Vocabulary(model))
+    found = sentencepiece_bpe.encode(pa.array(texts), cache).to_pylist()
+    assert found == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    assert len(cache.vocab.pairs) == 16
+
+
 def test_byte_pairs_equal_the_library(spark, docs, empty):
     import tiktoken
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
