@@ -42,7 +42,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent
 HASHES = 160
 #: Bytes of text whose shingles are hashed at once; the arrays made on the way take about a hundred times as much.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 #: Largest chance that a linked pair shares no block.
 MISSED = 1e-8
 BLOCK = 16

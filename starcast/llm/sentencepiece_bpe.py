@@ -35,12 +35,12 @@ from starcast.llm.storage import job_dir
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-#: Bytes that the words remembered by a Python worker may take; beyond that it starts anew.
-CACHE_BYTES = 100_000_000
+#: Bytes that the words remembered during a task may take; beyond that it starts anew.
+CACHE_BYTES = 30_000_000
 #: About what a remembered word takes besides its characters.
 WORD_BYTES = 150
 #: Bytes of text encoded at once: the arrays made on the way take about a hundred times as much.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 #: Places for remembered pairs of pieces, as a power of two; each takes eight bytes.
 PAIR_BITS = 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -117,7 +117,7 @@ class Vocabulary:
 
 @lru_cache(maxsize=2)
 def worker_cache(model: bytes) -> WordCache:
-    """The model's vocabulary and the words met so far, kept by each Python worker."""
+    """The model's vocabulary, kept by each Python worker, and room for the words that a task meets."""
     return WordCache(Vocabulary(model))
 
 
@@ -224,7 +224,7 @@ class Numbers(dict):
 
 
 class WordCache:
-    """The pieces of the words that a Python worker has met, on end, for use in later batches."""
+    """The pieces of the words that a task has met, on end, for use in its later batches."""
 
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
@@ -312,6 +312,22 @@ def decode(pieces: pa.ListArray, vocab: Vocabulary) -> pa.Array:
     return pc.if_else(pieces.is_null(), None, texts)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], cache: WordCache, text: str, added: list[str]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task with the ``added`` columns: the pieces, and the decoded texts if there are two.
+
+    Workers outlive their tasks, so the words are forgotten at the end: later steps need the memory.
+    """
+    try:
+        for batch in batches:
+            for start, end in slices(batch[text], SLICE_BYTES):
+                part = batch.slice(start, end - start)
+                pieces = encode(part[text], cache)
+                texts = [decode(pieces, cache.vocab)] if len(added) > 1 else []
+                yield pa.record_batch([*part.columns, pieces, *texts], names=[*part.schema.names, *added])
+    finally:
+        cache.clear()
+
+
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text", decoded: bool = True) -> DataFrame:
     """``docs`` with the columns ``pieces`` (ids) and, if asked for, ``decoded`` (the text that they give again).
 
@@ -324,12 +340,6 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", decoded: boo
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_cache(shared.value)
-        for batch in batches:
-            for start, end in slices(batch[text], SLICE_BYTES):
-                part = batch.slice(start, end - start)
-                pieces = encode(part[text], cache)
-                texts = [decode(pieces, cache.vocab)] if decoded else []
-                yield pa.record_batch([*part.columns, pieces, *texts], names=[*part.schema.names, *added.names])
+        return encoded(batches, worker_cache(shared.value), text, added.names)
 
     return docs.withColumn(text, F.col(text).cast("string")).mapInArrow(run, StructType([*docs.schema.fields, *added]))

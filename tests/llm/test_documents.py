@@ -4,6 +4,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -201,6 +202,34 @@ def test_pieces_stay_right_when_remembered_pairs_replace_each_other(monkeypatch)
     assert len(cache.vocab.pairs) == 16
 
 
+def test_workers_forget_words_after_a_task():
+    cache = sentencepiece_bpe.WordCache(sentencepiece_bpe.Vocabulary(queries.piece_model()))
+    batches = sentencepiece_bpe.encoded(iter([pa.record_batch({"text": ["some words", None]})] * 2), cache, "text", ["pieces"])
+    assert next(batches)["pieces"].to_pylist()[1] is None
+    assert cache.numbers
+    assert len(list(batches)) == 1
+    assert not cache.numbers and not len(cache.pieces)
+
+
+@pytest.mark.parametrize("step", ["describe", "sets", "pieces"])
+def test_workers_take_little_memory_for_large_batches(step):
+    rng = random.Random(9)  # for invented words
+    vocabulary = ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(2_000)]
+    texts = [" ".join(rng.choices(vocabulary, k=500)) for _ in range(700)]  # 2 MB
+    numbers = list(range(len(texts)))
+    batch = pa.record_batch({"doc_id": numbers, "text_hash": numbers, "text": texts})
+    cache = sentencepiece_bpe.WordCache(sentencepiece_bpe.Vocabulary(queries.piece_model()))
+    run = {"describe": near_dedup._describer(near_dedup.band_rows(80)), "sets": near_dedup._sets,
+           "pieces": lambda batches: sentencepiece_bpe.encoded(batches, cache, "text", ["pieces"])}[step]
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in run(iter([batch]))) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 15_000_000
+
+
 def test_byte_pairs_equal_the_library(spark, docs, empty):
     import tiktoken
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
